@@ -1,14 +1,10 @@
-"""Comma- and tab-separated text."""
+"""Comma-separated text with double quotes."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import types as T
-
-# One field and the comma after it. Nothing backtracks, so time is linear in the line's length.
-_QUOTED_FIELD = r'\G([^,"]*+(?:"[^"]*+"[^,"]*+)*+),'
-
-# What stands for a tab, line feed or carriage return inside a tab-separated field, as SQL literals.
-_TAB_ESCAPES = {r"'\t'": r"'\\t'", r"'\n'": r"'\\n'", r"'\r'": r"'\\r'"}
+# Neither pattern backtracks, so their time is linear in the length of a line.
+_FIELD_AND_COMMA = r'\G([^,"]*+(?:"[^"]*+"[^,"]*+)*+),'
+_QUOTES_ENCLOSE_FIELDS = r'^[^"]*+(?:(?<![^,])(?:"[^"]*+")++(?![^,])[^"]*+)*+\z'
 
 
 def without_carriage_return(line: str) -> str:
@@ -23,47 +19,35 @@ def quote_count(text: str) -> str:
 
 def split_outside_quotes(text: str) -> str:
     """The pieces between commas that lie outside double quotes; null if a quote is left open."""
-    return f"""CASE
-        WHEN NOT contains({text}, '"') THEN split({text}, ',')
-        WHEN {quote_count(text)} % 2 = 0
-            THEN regexp_extract_all(concat({text}, ','), r'{_QUOTED_FIELD}', 1)
-    END"""
+    pieces = f"regexp_extract_all(concat({text}, ','), r'{_FIELD_AND_COMMA}', 1)"
+    return f"if({quote_count(text)} % 2 = 0, {pieces}, null)"
 
 
 def unquote(field: str) -> str:
-    """A field without its enclosing quotes and with inner ones undoubled; null if it is empty."""
-    return f"""CASE
-        WHEN {field} IN ('', '""') THEN null
-        WHEN startswith({field}, '"') AND endswith({field}, '"')
-            THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-        ELSE {field}
-    END"""
-
-
-def escape_tab_field(text: str) -> str:
-    """Text with backslash escapes, so that it stays in one field of one line."""
-    escaped = rf"replace({text}, '\\', '\\\\')"
-    for character, escape in _TAB_ESCAPES.items():
-        escaped = f"replace({escaped}, {character}, {escape})"
-    return escaped
-
-
-def unescape_tab_field(field: str) -> str:
-    """The inverse of `escape_tab_field`."""
-    # Escaped backslashes are set aside first, so that none is taken for the start of an escape.
-    text = rf"replace({field}, '\\\\', '\\b')"
-    for character, escape in _TAB_ESCAPES.items():
-        text = f"replace({text}, {escape}, {character})"
-    return rf"if(contains({field}, '\\'), replace({text}, '\\b', '\\'), {field})"
-
-
-def tab_separated(fields: Iterable[T.StructField]) -> str:
-    """The columns as one line. A null is an empty field, so it shifts no other."""
-    texts = (
-        escape_tab_field(field.name)
-        if isinstance(field.dataType, T.StringType)
-        else f"string({field.name})"
-        for field in fields
-    )
-    filled = ", ".join(f"coalesce({text}, '')" for text in texts)
-    return rf"concat_ws('\t', {filled})"
+    """A field without its enclosing quotes, if it has them, and with the inner ones undoubled."""
+    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"') AND endswith({field}, '"'), {inside}, {field})"""
+
+
+def parse_csv(text: str, names: Sequence[str]) -> str:
+    """A struct of a line's leading fields as text; null if the line leaves a quote open.
+
+    Empty and absent fields are null. The struct's `misfit` is null if the line has exactly as many
+    fields as there are names.
+
+    Spark's parser is fast, but it guesses when a quote stands in the middle of a field. The rare
+    lines with such quotes are therefore split by rule and quoted afresh before it sees them.
+    """
+    quoted = f"""concat('"', replace({unquote("piece")}, '"', '""'), '"')"""
+    requoted = f"array_join(transform({split_outside_quotes(text)}, piece -> {quoted}), ',')"
+    is_regular = f"""NOT contains({text}, '"') OR {text} RLIKE r'{_QUOTES_ENCLOSE_FIELDS}'"""
+    schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
+    options = """map('escape', '"', 'columnNameOfCorruptRecord', 'misfit')"""
+    return f"from_csv(if({is_regular}, {text}, {requoted}), '{schema}', {options})"
+
+
+def format_delimited(columns: Sequence[str], separator: str = ",") -> str:
+    """The columns as one record, quoted where needed. A null is an empty field."""
+    options = f"""map('sep', '{separator}', 'escape', '"',
+        'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false')"""
+    return f"to_csv(struct({', '.join(columns)}), {options})"

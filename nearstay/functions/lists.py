@@ -11,5 +11,5 @@ def category_set(text: str) -> str:
 def amenity_set(text: str) -> str:
     """The distinct names in `{Wifi,"Hot water"}`; null if the text is not such a list."""
     pieces = split_outside_quotes(f"substr({text}, 2, length({text}) - 2)")
-    names = f"array_compact(transform({pieces}, piece -> {unquote('piece')}))"
+    names = f"array_remove(transform({pieces}, piece -> {unquote('piece')}), '')"
     return f"if(startswith({text}, '{{') AND endswith({text}, '}}'), array_distinct({names}), null)"

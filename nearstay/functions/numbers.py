@@ -1,5 +1,6 @@
 """Numbers and money read from text. Whatever can't be read is null, never an error."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import types as T
@@ -10,7 +11,7 @@ _INTEGER_TEXT = r"^ *+[+-]?\d++ *+\z"
 
 def double(value: float) -> str:
     """An exact double literal. Spark SQL would read a bare `12.5` as a decimal."""
-    return f"double('{float(value)!r}')"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def is_finite(number: str) -> str:
@@ -20,13 +21,13 @@ def is_finite(number: str) -> str:
 
 def finite(number: str) -> str:
     """The number, or null if it is NaN or infinite."""
-    return f"if({is_finite(number)}, {number}, null)"
+    # The remainder of a division by infinity is the number itself, or NaN if that is infinite too.
+    return f"nanvl({number} % double('inf'), null)"
 
 
 def parse_number(text: str) -> str:
     """Finite decimal text, with optional sign, fraction, exponent and outer spaces."""
-    number = f"try_cast({text} AS double)"
-    return f"if({text} RLIKE r'{_DECIMAL_TEXT}' AND {is_finite(number)}, {number}, null)"
+    return finite(f"try_cast(if({text} RLIKE r'{_DECIMAL_TEXT}', {text}, null) AS double)")
 
 
 def parse_integer(text: str, sql_type: str = "bigint") -> str:

@@ -70,25 +70,19 @@ def in_cells(rows: DataFrame, side: float, prefix: str = "site_") -> DataFrame:
 def in_cells_around(probes: DataFrame, side: float, km: str) -> DataFrame:
     """Copy each positioned probe into the cells that can hold a site within `km` of it.
 
-    Those are the cells that touch both the probe's ball and the Earth's surface: about eleven when
+    Those are the cells that touch both the probe's ball and the Earth's surface: about a dozen when
     the side equals the radius.
     """
-    size, reach, radius = double(side), f"({chord_km(km)} + {MARGIN})", double(EARTH_RADIUS_KM)
-    for a in AXES:
-        span = f"sequence(floor(({a} - {reach}) / {size}), floor(({a} + {reach}) / {size}))"
-        probes = probes.selectExpr("*", f"explode({span}) AS cell_{a}")
-
-    def length(extent: str) -> str:
-        squares = (
-            f"pow({extent.format(at=a, low=f'cell_{a} * {size}', high=f'(cell_{a} + 1) * {size}')}, 2)"
-            for a in AXES
-        )
-        return f"sqrt({' + '.join(squares)})"
-
-    return probes.where(
-        f"""{length("greatest({low} - {at}, {at} - {high}, 0)")} <= {reach}
-        AND {length("least(abs({low}), abs({high}))")} <= {radius} + {MARGIN}
-        AND {length("greatest(abs({low}), abs({high}))")} >= {radius} - {MARGIN}"""
+    size, reach = double(side), f"(({chord_km(km)} + {MARGIN}) / {double(side)})"
+    spans = (
+        f"explode(sequence(floor({a} / {size} - {reach}), floor({a} / {size} + {reach}))) AS cell_{a}"
+        for a in AXES
+    )
+    # Both lengths are in cell sides. No point of a cell is further than 0.87 from its center.
+    to_probe = " + ".join(f"pow(greatest(abs(cell_{a} + .5D - {a} / {size}) - .5D, 0D), 2D)" for a in AXES)
+    to_origin = " + ".join(f"pow(cell_{a} + .5D, 2D)" for a in AXES)
+    return probes.selectExpr("*", *spans).where(
+        f"sqrt({to_probe}) <= {reach} AND abs(sqrt({to_origin}) - {double(EARTH_RADIUS_KM / side)}) < .87D"
     )
 
 

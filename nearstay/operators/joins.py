@@ -17,6 +17,9 @@ BROADCAST_BYTES = 64 * 2**20
 LEFT_PIECE_ROWS = 2**15
 RIGHT_PIECE_ROWS = 2**12
 
+# Hot keys are found in a sample with this many rows per right piece. All rows are joined anyway.
+SAMPLED_PER_PIECE = 64
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -82,11 +85,13 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], cut_right: boo
     sides = left.selectExpr(*keys, "true AS on_left")
     if cut_right:
         sides = sides.union(right.selectExpr(*keys, "false"))
+    share = min(SAMPLED_PER_PIECE / RIGHT_PIECE_ROWS, 1.0)
     return (
-        sides.groupBy(keys)
+        sides.sample(share, seed=0)
+        .groupBy(keys)
         .agg(
-            F.expr(f"count_if(on_left) DIV {LEFT_PIECE_ROWS} + 1 AS left_pieces"),
-            F.expr(f"count_if(NOT on_left) DIV {RIGHT_PIECE_ROWS} + 1 AS right_pieces"),
+            F.expr(f"floor(count_if(on_left) / {share * LEFT_PIECE_ROWS}D) + 1 AS left_pieces"),
+            F.expr(f"floor(count_if(NOT on_left) / {share * RIGHT_PIECE_ROWS}D) + 1 AS right_pieces"),
         )
         .where("left_pieces > 1 OR right_pieces > 1")
         .withColumnsRenamed({key: f"hot_{key}" for key in keys})

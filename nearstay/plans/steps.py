@@ -55,8 +55,8 @@ def write_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line that stands for each business in a staged tab-separated file."""
-    line = delimited.tab_separated(schemas.BUSINESSES)
+    """Each business as one comma-separated record, for systems that take text."""
+    line = delimited.format_delimited(schemas.BUSINESSES.names)
     return inputs.businesses(spark, data_dir).selectExpr("business_id", f"{line} AS line")
 
 

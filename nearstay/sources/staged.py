@@ -1,20 +1,18 @@
 """Cleaned tables, staged so that later jobs needn't clean them again.
 
-The `tsv` format has no header and exactly one line per record: tabs, line breaks and backslashes
-in text are escaped with a backslash, and null is the empty field. Files can therefore be split
-between tasks at any line. The `parquet` format suits tables that only Spark reads.
+The `tsv` format has no header, and quotes text that holds a tab, a line break or a quote. Since such
+a file can't be split between tasks, its length is limited. The `parquet` format is smaller and
+faster, and suits tables that only Spark reads.
 """
 
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from nearstay import schemas
-from nearstay.functions.delimited import tab_separated, unescape_tab_field
 from nearstay.session import concurrently
-from nearstay.sources.raw import computed_once
 
 STAGED_SCHEMAS = {
     "listings": schemas.LISTINGS,
@@ -22,6 +20,16 @@ STAGED_SCHEMAS = {
     "crimes": schemas.CRIMES,
 }
 
+RECORDS_PER_FILE = 500_000
+
+_TSV = {
+    "sep": "\t",
+    "lineSep": "\n",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 class StagedTables(NamedTuple):
     """The three cleaned tables from which neighborhood features are derived."""
@@ -34,7 +42,7 @@ class StagedTables(NamedTuple):
 def write_staged_table(rows: DataFrame, path: str, file_format: str = "tsv") -> None:
     """Write all columns, in order, to a new folder."""
     if file_format == "tsv":
-        rows.selectExpr(f"{tab_separated(rows.schema)} AS value").write.text(path)
+        rows.write.options(**_TSV, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
     else:
         rows.write.save(path, format=file_format)
 
@@ -42,28 +50,18 @@ def write_staged_table(rows: DataFrame, path: str, file_format: str = "tsv") ->
 def read_staged_table(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "tsv"
 ) -> DataFrame:
-    """Read a staged table. Records with too few fields are dropped; further fields are ignored."""
+    """Read a staged table. Records that don't fit the schema, such as cut-off ones, are dropped."""
     if file_format != "tsv":
         return spark.read.load(path, format=file_format, schema=schema)
-    return (
-        computed_once(spark.read.text(path), fields=r"split(value, '\t')")
-        .where(f"size(fields) >= {len(schema)}")
-        .selectExpr(*(_read_field(f"fields[{at}]", field) for at, field in enumerate(schema)))
-    )
-
-
-def _read_field(text: str, field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        value = unescape_tab_field(text)
-    else:
-        value = f"try_cast({text} AS {field.dataType.simpleString()})"
-    return f"if({text} = '', null, {value}) AS {field.name}"
+    # With column pruning, the parser would not notice that a record lacks fields.
+    reader = spark.read.options(**_TSV, multiLine=True, mode="DROPMALFORMED", columnPruning=False)
+    return reader.csv(path, schema)
 
 
 def write_staged_tables(tables: StagedTables, folder: str, file_format: str = "tsv") -> None:
     """Stage the three tables side by side, each in a subfolder of its name."""
     writes = [
-        partial(write_staged_table, rows.select(schema.names), f"{folder}/{name}", file_format)
+        partial(write_staged_table, rows.selectExpr(*schema.names), f"{folder}/{name}", file_format)
         for rows, (name, schema) in zip(tables, STAGED_SCHEMAS.items(), strict=True)
     ]
     concurrently(tables.listings.sparkSession, writes)
