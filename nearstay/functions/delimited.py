@@ -32,20 +32,25 @@ def unquote(field: str) -> str:
 def parse_csv(text: str, names: Sequence[str]) -> str:
     """A struct of a line's leading fields as text; null if the line leaves a quote open.
 
-    Empty and absent fields are null. The struct's `misfit` is null if the line has exactly as many
-    fields as there are names.
-
-    Spark's parser is fast, but it guesses when a quote stands in the middle of a field. The rare
-    lines with such quotes are therefore split by rule and quoted afresh before it sees them.
+    Empty and absent fields are null. Spark's parser is fast, but it guesses when a quote stands in
+    the middle of a field. The rare lines with such quotes are therefore split by rule and quoted
+    afresh before it sees them.
     """
     quoted = f"""concat('"', replace({unquote("piece")}, '"', '""'), '"')"""
     requoted = f"array_join(transform({split_outside_quotes(text)}, piece -> {quoted}), ',')"
-    is_regular = f"""NOT contains({text}, '"') OR {text} RLIKE r'{_QUOTES_ENCLOSE_FIELDS}'"""
+    is_regular = f"""if(contains({text}, '"'), {text} RLIKE r'{_QUOTES_ENCLOSE_FIELDS}', {text} != '')"""
     schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
-    options = """map('escape', '"', 'columnNameOfCorruptRecord', 'misfit')"""
+    options = """map('escape', '"', 'charToEscapeQuoteEscaping', '"',
+        'columnNameOfCorruptRecord', 'misfit')"""
     return f"from_csv(if({is_regular}, {text}, {requoted}), '{schema}', {options})"
 
 
+def field_count(record: str, names: Sequence[str]) -> str:
+    """The number of fields in the line behind a `parse_csv` struct; null if it left a quote open."""
+    counted = f"array_size({split_outside_quotes(f'{record}.misfit')})"
+    return f"if({record} IS NOT NULL AND {record}.misfit IS NULL, {len(names)}, {counted})"
+
+
 def format_delimited(columns: Sequence[str], separator: str = ",") -> str:
     """The columns as one record, quoted where needed. A null is an empty field."""
     options = f"""map('sep', '{separator}', 'escape', '"',

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearstay import schemas
 from nearstay.cleaning.feature_rows import usable_rows
 from nearstay.functions.geo import NEIGHBORHOOD_KM, is_valid_point
 from nearstay.jobs.feature_build import build_features
 from nearstay.models.price_model import PriceModel
 from nearstay.models.saved import LinearWeights, load_model
 from nearstay.neighborhood.features import Neighborhoods
+from nearstay.operators.radius import within_radius
+from nearstay.session import small_table
 from nearstay.sources.lines import RawFiles
 from nearstay.sources.staged import StagedTables, read_staged_tables
 from nearstay.sources.tables import export_results
@@ -33,6 +36,23 @@ class Pricer:
         )
 
 
+def price_one_home(
+    tables: StagedTables,
+    model: PriceModel | LinearWeights,
+    latitude: float,
+    longitude: float,
+    bathrooms: float,
+    bedrooms: float,
+    beds: float,
+    km: float = NEIGHBORHOOD_KM,
+) -> float | None:
+    """The price of a single home. Only the rows near it are indexed."""
+    near = StagedTables(*(within_radius(rows, latitude, longitude, km) for rows in tables))
+    request = (1, None, latitude, longitude, bedrooms, bathrooms, beds)
+    requests = small_table(tables.listings.sparkSession, [request], schemas.PRICE_REQUESTS)
+    return Pricer(near, model, km).quote(requests).first().predicted_price
+
+
 def price_requests(
     requests: DataFrame,
     staged_folder: str,

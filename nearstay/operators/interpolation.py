@@ -24,7 +24,7 @@ from nearstay.operators.joins import measured, spread_join
 from nearstay.operators.ordering import running_totals
 from nearstay.operators.site_index import SiteIndex
 from nearstay.session import shuffle_partitions
-from nearstay.sources.workspace import materialize
+from nearstay.sources.workspace import write_out
 
 BLOCK_UNKNOWNS = 1500
 
@@ -98,7 +98,7 @@ def _conjugate_gradients(system: DataFrame, km: float) -> DataFrame:
     state = system.selectExpr("*", "0D AS estimate", "0D AS direction")
     previous_energy = None
     while True:
-        state = materialize(_solve_blocks(state, km))
+        state = write_out(_solve_blocks(state, km))
         energy, largest_correction, largest_estimate = state.selectExpr(
             "sum(copies * residual * correction)", "max(abs(correction))", "max(abs(estimate))"
         ).first()
@@ -106,7 +106,7 @@ def _conjugate_gradients(system: DataFrame, km: float) -> DataFrame:
             return state.selectExpr(*grid.POINT, "estimate + correction AS estimate")
         momentum = energy / previous_energy if previous_energy else 0.0
         state = state.withColumn("direction", F.expr(f"correction + {double(momentum)} * direction"))
-        state = materialize(_with_effect(state.drop("correction"), km))
+        state = write_out(_with_effect(state.drop("correction"), km))
         step = double(energy / state.selectExpr("sum(copies * direction * effect)").first()[0])
         state = state.withColumns(
             {

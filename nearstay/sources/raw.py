@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearstay import schemas
-from nearstay.functions.delimited import parse_csv, split_outside_quotes, without_carriage_return
+from nearstay.functions.delimited import field_count, parse_csv, without_carriage_return
 from nearstay.functions.json_objects import is_one_object, object_value, parse_object
 from nearstay.functions.numbers import parse_as
 from nearstay.sources.lines import first_record
@@ -33,10 +33,9 @@ def parse_delimited(lines: DataFrame, schema: StructType) -> DataFrame:
     `field_count` is the number of fields that the line really has, null if it leaves a quote open.
     """
     trimmed = lines.selectExpr("*", f"{_TEXT} AS text")
-    counted = f"array_size({split_outside_quotes('record.misfit')})"
     return computed_once(trimmed, record=parse_csv("text", schema.names)).selectExpr(
         *lines.columns,
-        f"if(record IS NOT NULL AND record.misfit IS NULL, {len(schema)}, {counted}) AS field_count",
+        f"{field_count('record', schema.names)} AS field_count",
         *(f"record.{name}" for name in schema.names),
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nearstay import schemas
+from nearstay.functions.delimited import format_delimited
 from nearstay.session import concurrently
 
 STAGED_SCHEMAS = {
@@ -22,12 +23,15 @@ STAGED_SCHEMAS = {
 
 RECORDS_PER_FILE = 500_000
 
-_TSV = {
+_READ_TSV = {
     "sep": "\t",
     "lineSep": "\n",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "mode": "DROPMALFORMED",
+    # With pruning, the parser would not notice that a record lacks a column that nobody selects.
+    "columnPruning": False,
 }
 
 
@@ -42,7 +46,11 @@ class StagedTables(NamedTuple):
 def write_staged_table(rows: DataFrame, path: str, file_format: str = "tsv") -> None:
     """Write all columns, in order, to a new folder."""
     if file_format == "tsv":
-        rows.write.options(**_TSV, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
+        records = rows.selectExpr(format_delimited(rows.columns, "\t") + " AS record")
+        # At the start of a file, an unquoted U+FEFF would be dropped as a byte order mark.
+        quoted = """regexp_replace(record, '^[^\t]*', '"$0"')"""
+        rows = records.selectExpr(f"if(startswith(record, '\ufeff'), {quoted}, record) AS record")
+        rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
     else:
         rows.write.save(path, format=file_format)
 
@@ -53,9 +61,7 @@ def read_staged_table(
     """Read a staged table. Records that don't fit the schema, such as cut-off ones, are dropped."""
     if file_format != "tsv":
         return spark.read.load(path, format=file_format, schema=schema)
-    # With column pruning, the parser would not notice that a record lacks fields.
-    reader = spark.read.options(**_TSV, multiLine=True, mode="DROPMALFORMED", columnPruning=False)
-    return reader.csv(path, schema)
+    return spark.read.options(**_READ_TSV).csv(path, schema)
 
 
 def write_staged_tables(tables: StagedTables, folder: str, file_format: str = "tsv") -> None:

@@ -35,3 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for results that are read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_out(rows: DataFrame) -> DataFrame:
+    """As `materialize`, but through Parquet files, from which Spark learns the true size.
+
+    A checkpoint keeps the optimizer's size estimate. In a loop of joins that estimate is multiplied
+    with itself until merely computing it stalls the planner.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
