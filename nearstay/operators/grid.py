@@ -3,7 +3,7 @@
 Points get x, y and z in kilometers from the Earth's center. The straight line between two points
 grows with their great-circle distance, so a circle on the surface is a ball in space. Cubes are the
 same size everywhere: neither the poles nor the date line need special care, and comparing a pair
-takes a few multiplications instead of trigonometry.
+takes three multiplications instead of trigonometry.
 
 The points that ask are *probes*. The points that they ask about are *sites*, and their position
 columns start with `site_`.
@@ -12,7 +12,6 @@ columns start with `site_`.
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nearstay.functions.geo import EARTH_RADIUS_KM, chord_km, haversine_km, is_valid_point
 from nearstay.functions.numbers import double
@@ -21,20 +20,21 @@ AXES = ("x", "y", "z")
 CELL = ("cell_x", "cell_y", "cell_z")
 POINT = ("latitude", "longitude")
 
-# Far more than the floating-point error of a position. The haversine formula decides pairs that
-# are this close to a boundary.
+# Far more than the floating-point error of a length, in km, and of a product of two, in square km.
 MARGIN = double(1e-8)
+_PRODUCT_MARGIN = double(1e-6)
 
-GAP_KM = f"sqrt({' + '.join(f'({a} - site_{a}) * ({a} - site_{a})' for a in AXES)})"
+# From a probe to a site: through the Earth, and along its surface.
+GAP_KM = "sqrt(pow(x - site_x, 2D) + pow(y - site_y, 2D) + pow(z - site_z, 2D))"
 DISTANCE_KM = haversine_km("latitude", "longitude", "site_latitude", "site_longitude")
 
 
 def cell_side(km: float) -> float:
-    """The side of the cells for searches of this radius: its chord, and at least a meter."""
+    """The side of the cells for searches of this radius: just over its chord, and at least a meter."""
     if not km >= 0:
         raise ValueError(f"A radius must be at least 0 km, not {km}.")
     diameter = 2 * EARTH_RADIUS_KM
-    return max(diameter * math.sin(min(km / diameter, math.pi / 2)), 0.001)
+    return 1.0001 * max(diameter * math.sin(min(km / diameter, math.pi / 2)), 0.001)
 
 
 def clique_side(km: float) -> float:
@@ -45,49 +45,64 @@ def clique_side(km: float) -> float:
 
 
 def is_near(km: str) -> str:
-    """SQL that tells whether a probe and a site are at most `km` apart."""
-    chord = chord_km(km)
-    return f"""({GAP_KM} <= {chord} + {MARGIN}
-        AND ({GAP_KM} < {chord} - {MARGIN} OR {DISTANCE_KM} <= {km}))"""
+    """SQL that tells whether a probe and a site are at most `km` apart.
+
+    Their dot product settles it, except right at the boundary, where the haversine formula does.
+    """
+    product = "x * site_x + y * site_y + z * site_z"
+    boundary = f"{double(EARTH_RADIUS_KM**2)} * cos(least({km} / {double(EARTH_RADIUS_KM)}, pi()))"
+    return f"""({product} >= {boundary} - {_PRODUCT_MARGIN}
+        AND ({product} > {boundary} + {_PRODUCT_MARGIN} OR {DISTANCE_KM} <= {km}))"""
 
 
 def positioned(points: DataFrame, prefix: str = "") -> DataFrame:
     """The rows with a valid point, with x, y and z. All five position columns get the prefix."""
-    radius = double(EARTH_RADIUS_KM)
+    directions = {
+        "x": "cos(radians(latitude)) * cos(radians(longitude))",
+        "y": "cos(radians(latitude)) * sin(radians(longitude))",
+        "z": "sin(radians(latitude))",
+    }
+    renamed = {name: f"{name} AS {prefix}{name}" for name in POINT if prefix}
+    # Once Spark knows that a position is never null, it leaves the null checks out of every join.
     return points.where(is_valid_point()).selectExpr(
-        *(f"{name} AS {prefix}{name}" if prefix and name in POINT else name for name in points.columns),
-        f"{radius} * cos(radians(latitude)) * cos(radians(longitude)) AS {prefix}x",
-        f"{radius} * cos(radians(latitude)) * sin(radians(longitude)) AS {prefix}y",
-        f"{radius} * sin(radians(latitude)) AS {prefix}z",
+        *(renamed.get(name, name) for name in points.columns),
+        *(f"coalesce({double(EARTH_RADIUS_KM)} * {sql}, 0D) AS {prefix}{a}" for a, sql in directions.items()),
     )
 
 
 def in_cells(rows: DataFrame, side: float, prefix: str = "site_") -> DataFrame:
     """Add, or replace, the cell in which each row's position lies."""
-    return rows.withColumns({f"cell_{a}": F.expr(f"floor({prefix}{a} / {double(side)})") for a in AXES})
+    return rows.selectExpr(
+        *(name for name in rows.columns if name not in CELL),
+        *(f"floor({prefix}{a} * {double(1 / side)}) AS cell_{a}" for a in AXES),
+    )
+
+
+def in_cell_order(sites: DataFrame, side: float) -> DataFrame:
+    """Sites with their cell, each cell's rows together, so that a hash join reads them in one run."""
+    return in_cells(sites, side).sortWithinPartitions(*CELL)
 
 
 def in_cells_around(probes: DataFrame, side: float, km: str) -> DataFrame:
-    """Copy each positioned probe into the cells that can hold a site within `km` of it.
+    """Copy each positioned probe into those of the 27 cells around it that can hold a near site.
 
-    Those are the cells that touch both the probe's ball and the Earth's surface: about a dozen when
-    the side equals the radius.
+    Such a cell touches both the probe's ball and the Earth's surface, which about a dozen do.
     """
-    size, reach = double(side), f"(({chord_km(km)} + {MARGIN}) / {double(side)})"
-    spans = (
-        f"explode(sequence(floor({a} / {size} - {reach}), floor({a} / {size} + {reach}))) AS cell_{a}"
-        for a in AXES
+    at = {a: f"{a} * {double(1 / side)}" for a in AXES}
+    around = (
+        f"explode(array(floor({at[a]}) - 1L, floor({at[a]}), floor({at[a]}) + 1L)) AS cell_{a}" for a in AXES
     )
-    # Both lengths are in cell sides. No point of a cell is further than 0.87 from its center.
-    to_probe = " + ".join(f"pow(greatest(abs(cell_{a} + .5D - {a} / {size}) - .5D, 0D), 2D)" for a in AXES)
+    # Lengths are in cell sides here. No part of a cell is further than 0.87 from its center.
+    to_probe = " + ".join(f"pow(greatest(abs(cell_{a} + .5D - {at[a]}) - .5D, 0D), 2D)" for a in AXES)
     to_origin = " + ".join(f"pow(cell_{a} + .5D, 2D)" for a in AXES)
-    return probes.selectExpr("*", *spans).where(
-        f"sqrt({to_probe}) <= {reach} AND abs(sqrt({to_origin}) - {double(EARTH_RADIUS_KM / side)}) < .87D"
+    return probes.selectExpr("*", *around).where(
+        f"""abs(sqrt({to_origin}) - {double(EARTH_RADIUS_KM / side)}) < .87D
+        AND sqrt({to_probe}) <= ({chord_km(km)} + {MARGIN}) / {double(side)}"""
     )
 
 
 def enclosing_ball() -> list[str]:
     """Aggregates for a ball that holds a group's sites: its center, and its radius `spread`."""
-    diagonal = " + ".join(f"pow(max(site_{a}) - min(site_{a}), 2)" for a in AXES)
-    center = [f"(min(site_{a}) + max(site_{a})) / 2 AS site_{a}" for a in AXES]
-    return [*center, f"sqrt({diagonal}) / 2 + {MARGIN} AS spread"]
+    diagonal = " + ".join(f"pow(max(site_{a}) - min(site_{a}), 2D)" for a in AXES)
+    center = [f"coalesce((min(site_{a}) + max(site_{a})) * .5D, 0D) AS site_{a}" for a in AXES]
+    return [*center, f"coalesce(sqrt({diagonal}) * .5D, 0D) + {MARGIN} AS spread"]

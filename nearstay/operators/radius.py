@@ -45,7 +45,7 @@ def radius_join(probes: DataFrame, sites: DataFrame, km: float = NEIGHBORHOOD_KM
     distance along the surface and through it, as `distance_km` and `gap_km`.
     """
     side = grid.cell_side(km)
-    placed = measured(grid.in_cells(grid.positioned(sites, "site_"), side))
+    placed = measured(grid.in_cell_order(grid.positioned(sites, "site_"), side))
     if placed.fits_broadcast():
         # Probes in a dense area cost far more than others, and are often stored together.
         probes = probes.repartition(shuffle_partitions(probes.sparkSession), *probes.columns)

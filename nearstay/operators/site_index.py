@@ -23,7 +23,7 @@ from nearstay.sources.workspace import materialize
 
 # A further level is built when some cell has more sites than CROWDED_SITES. It then takes in every
 # cell with more than LEAF_SITES, cut into SUBDIVISION parts along each axis.
-CROWDED_SITES = 1024
+CROWDED_SITES = 2048
 LEAF_SITES = 128
 SUBDIVISION = 8
 
@@ -50,7 +50,7 @@ class SiteIndex:
 
     def __init__(self, sites: DataFrame, merges: dict[str, str], km: float, by: Sequence[str] = ()):
         self.merges, self.km, self.by = merges, km, list(by)
-        self.sites = materialize(grid.positioned(sites, "site_"))
+        self.sites = materialize(grid.in_cell_order(grid.positioned(sites, "site_"), grid.cell_side(km)))
         self.levels = list(self._build_levels())
 
     @classmethod
@@ -80,17 +80,18 @@ class SiteIndex:
     def matches(self, probes: DataFrame, km: str | None = None) -> list[DataFrame]:
         """Probes beside sites or whole clusters, which together cover each near site exactly once."""
         km = km or double(self.km)
-        chord = chord_km(km)
+        depth = f"{chord_km(km)} - {grid.GAP_KM}"
         frontier = self.enter(probes, km)
         found = []
         for level in self.levels:
             found.append(self.meet(frontier, level.sites).where(grid.is_near(km)))
             if level.clusters:
                 met = self.meet(frontier, level.clusters)
-                inside = f"{grid.GAP_KM} + spread < {chord}"
-                found.append(met.where(inside))
-                on_edge = met.where(f"{grid.GAP_KM} - spread <= {chord} AND NOT {inside}")
-                frontier = self.open(on_edge, probes.columns, level)
+                found.append(met.where(f"{depth} > spread"))
+                frontier = self.open(met.where(f"abs({depth}) <= spread"), probes.columns, level)
+                # This moves no row. It keeps Spark from fusing the joins of all levels into one
+                # generated method, which would be too long for the JVM to compile.
+                frontier = frontier.coalesce(2**31 - 1)
         return found
 
     def enter(self, probes: DataFrame, km: str) -> DataFrame:
@@ -114,15 +115,14 @@ class SiteIndex:
         """Sum up the sites in each part of each cell of this side."""
         parts = grid.in_cells(sites, side / SUBDIVISION).groupBy(*grid.CELL, *self.by)
         balls = parts.agg(*map(F.expr, grid.enclosing_ball()), *_merged(self.merges))
-        return grid.in_cells(balls, side)
+        return grid.in_cell_order(balls, side)
 
     def _build_levels(self) -> Iterator[Level]:
         sites, side = self.sites, grid.cell_side(self.km)
         cell = [*grid.CELL, *self.by]
         while True:
-            placed = grid.in_cells(sites, side)
-            cells = placed.groupBy(cell).agg(
-                F.expr("count(*) AS sites"), F.expr(f"sum({row_bytes(placed)}) AS bytes")
+            cells = sites.groupBy(cell).agg(
+                F.expr("count(*) AS sites"), F.expr(f"sum({row_bytes(sites)}) AS bytes")
             )
             census = cells.selectExpr(
                 "nvl(max(sites), 0) AS most_sites",
@@ -130,11 +130,12 @@ class SiteIndex:
                 f"nvl(sum(bytes) FILTER (WHERE sites <= {LEAF_SITES}), 0) AS sparse_bytes",
             ).first()
             if census.most_sites <= CROWDED_SITES or side < SMALLEST_SIDE_KM:
-                yield Level(side, Measured(placed, census.all_bytes), None)
+                yield Level(side, Measured(sites, census.all_bytes), None)
                 return
             crowded = measured(cells.where(f"sites > {LEAF_SITES}").selectExpr(*cell))
-            sparse = spread_join(placed, crowded, cell, "anti")
-            sites = materialize(spread_join(placed, crowded, cell, "semi"))
+            sparse = spread_join(sites, crowded, cell, "anti")
+            dense = spread_join(sites, crowded, cell, "semi")
+            sites = materialize(grid.in_cell_order(dense, side / SUBDIVISION))
             yield Level(side, Measured(sparse, census.sparse_bytes), measured(self.clusters(sites, side)))
             side /= SUBDIVISION
 

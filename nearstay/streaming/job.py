@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from nearstay.session import small_table
 from nearstay.sources.folders import publish, published
+from nearstay.sources.workspace import materialize
 
 
 class StreamingJob(ABC):
@@ -43,7 +44,7 @@ class StreamingJob(ABC):
         return (
             self.transform(reader.parquet(inbox))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+            .foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
@@ -53,6 +54,11 @@ class StreamingJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(inbox, availableNow=True).awaitTermination()
 
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark saves its state as the batch is computed. That has to happen exactly once, whether
+        # `apply` reads the batch twice or, on a repeat, not at all.
+        self.apply(materialize(batch), batch_id + 1)
+
 
 def first_sightings(arrivals: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Each key once, in the first batch that has it, however late its copies come.
