@@ -13,7 +13,6 @@ from nearstay.operators.grid import POINT
 from nearstay.operators.radius import per_place
 from nearstay.operators.site_index import SiteIndex, combine
 from nearstay.operators.versions import classify_changes, latest_per_key
-from nearstay.session import concurrently
 from nearstay.sources.keyed_table import KeyedTable
 from nearstay.sources.workspace import materialize
 

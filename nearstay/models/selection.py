@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.functions.numbers import double
+from nearstay.models.evaluation import mean_squared_error
 from nearstay.models.price_model import KINDS, PriceModel
 from nearstay.models.trees import leaf_paths, read_trees
 from nearstay.operators.joins import measured, spread_join
@@ -64,9 +65,9 @@ def tune_depth(
 
     model = PriceModel.fit(train, "tree", maxDepth=chosen)
     model.save(model_path)
-    test_mse = model.predict(rows.where("split = 'test'")).selectExpr("avg(pow(price - prediction, 2))").first()[0]
+    test_mse = {chosen: mean_squared_error(model.predict(rows.where("split = 'test'"))).first().split_mse}
     findings = [
-        (depth, fold, sizes[fold], of_fold[depth], cv_mse[depth], depth == chosen, test_mse if depth == chosen else None)
+        (depth, fold, sizes[fold], of_fold[depth], cv_mse[depth], depth == chosen, test_mse.get(depth))
         for depth in depths
         for fold, of_fold in zip(numbers, errors)
     ]
@@ -83,13 +84,13 @@ def _errors_by_depth(train: DataFrame, fold: int, depths: Sequence[int]) -> dict
     paths = leaf_paths(tree)
     held_out = model.pipeline.transform(train.where(f"fold = {fold}"))
     leaves = held_out.groupBy("leaf").agg(F.count("*"), F.avg("price"), F.var_pop("price")).collect()
-    return {
-        depth: fmean(
-            [variance + (mean - tree[paths[int(leaf)][: depth + 1][-1]].mean) ** 2 for leaf, _, mean, variance in leaves],
-            weights=[count for _, count, _, _ in leaves],
-        )
-        for depth in depths
-    }
+
+    def error_at(depth: int) -> float:
+        predictions = [tree[path[min(depth, len(path) - 1)]].mean for path in paths]
+        errors = [variance + (mean - predictions[int(leaf)]) ** 2 for leaf, _, mean, variance in leaves]
+        return fmean(errors, weights=[count for _, count, _, _ in leaves])
+
+    return {depth: error_at(depth) for depth in depths}
 
 
 def compare_with_details(listings: DataFrame) -> DataFrame:

@@ -7,14 +7,11 @@ from nearstay.cleaning.businesses import DEFAULT_SCOPE, Scope
 from nearstay.functions.geo import NEIGHBORHOOD_KM, is_valid_point
 from nearstay.operators import grid
 from nearstay.operators.grid import POINT
-from nearstay.operators.nearest import nearest, nearest_within
+from nearstay.operators.nearest import FIRST_LOOK_KM, nearest, nearest_within
 from nearstay.operators.radius import per_place, radius_join
 from nearstay.operators.site_index import SiteIndex, combine
 from nearstay.sources.workspace import materialize
 
-# How far the search for the closest businesses looks at first. It affects speed, not the result.
-FIRST_LOOK_KM = 1.0
-
 
 def business_pairs(listings: DataFrame, businesses: DataFrame, km: float = NEIGHBORHOOD_KM) -> DataFrame:
     """Every listing and business that are near each other, with their distance."""

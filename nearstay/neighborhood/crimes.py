@@ -26,19 +26,20 @@ def crime_mix(listings: DataFrame, crimes: DataFrame, km: float = NEIGHBORHOOD_K
     index = SiteIndex.of_points(points, {"crimes": "sum"}, km, by=["mci", "offence"])
 
     def per_group(probes: DataFrame) -> DataFrame:
-        all_near = f"sum(crime_count) OVER (PARTITION BY {', '.join(probes.columns)})"
+        place = ", ".join(probes.columns)
         return (
             index.totals(probes)
-            .groupBy(*probes.columns, "mci")
-            .agg(
-                F.expr("sum(crimes) AS crime_count"),
-                F.expr("min(struct(-crimes, offence)).offence AS top_offence"),
+            .selectExpr(
+                "*",
+                f"row_number() OVER (PARTITION BY {place}, mci ORDER BY crimes DESC, offence) AS standing",
+                f"sum(crimes) OVER (PARTITION BY {place}, mci) AS crime_count",
             )
-            .selectExpr("*", f"crime_count / {all_near} AS crime_share")
+            .where("standing = 1")
+            .selectExpr("*", f"crime_count / sum(crime_count) OVER (PARTITION BY {place}) AS crime_share")
         )
 
     mix = per_place(listings.select("id", *POINT), "id", per_group, how="inner")
-    return mix.select("id", "mci", "crime_count", "crime_share", "top_offence")
+    return mix.selectExpr("id", "mci", "crime_count", "crime_share", "offence AS top_offence")
 
 
 def crime_trend(

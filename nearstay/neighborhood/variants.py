@@ -11,8 +11,7 @@ from nearstay.functions.numbers import double
 from nearstay.neighborhood.features import Neighborhoods
 from nearstay.operators import grid
 from nearstay.operators.grid import POINT
-from nearstay.operators.joins import union_all
-from nearstay.operators.nearest import nearest
+from nearstay.operators.nearest import FIRST_LOOK_KM, nearest
 from nearstay.operators.radius import per_place, radius_join
 from nearstay.operators.site_index import SiteIndex
 from nearstay.sources.staged import StagedTables
@@ -30,30 +29,29 @@ def isolation_report(tables: StagedTables, km: float = NEIGHBORHOOD_KM) -> DataF
     points = tables.businesses.selectExpr(*POINT, "true AS is_business").union(
         tables.crimes.selectExpr(*POINT, "false")
     )
-    index = SiteIndex(points.distinct(), {}, km, by=["is_business"])
-
-    def of_isolated(probes: DataFrame) -> DataFrame:
-        place = probes.columns
-        probes = materialize(probes)
-        kinds_near = union_all(part.select(*place, "is_business").distinct() for part in index.matches(probes))
-        served = kinds_near.groupBy(place).agg(F.expr("min(is_business) < max(is_business) AS has_both"))
-        isolated = probes.join(served.where("has_both"), place, "anti")
-        asking = materialize(isolated.selectExpr("*", "explode(array(true, false)) AS is_business"))
-        closest = nearest(index, asking).groupBy(place).agg(
-            F.expr("min(distance_km) FILTER (WHERE is_business) AS nearest_business_km"),
-            F.expr("min(distance_km) FILTER (WHERE NOT is_business) AS nearest_crime_km"),
+    index = SiteIndex(points.distinct(), {}, FIRST_LOOK_KM, by=["is_business"])
+
+    def closest_of_each_kind(probes: DataFrame) -> DataFrame:
+        asking = materialize(probes.selectExpr("*", "explode(array(true, false)) AS is_business"))
+        return (
+            nearest(index, asking)
+            .groupBy(probes.columns)
+            .agg(
+                F.expr("min(distance_km) FILTER (WHERE is_business) AS nearest_business_km"),
+                F.expr("min(distance_km) FILTER (WHERE NOT is_business) AS nearest_crime_km"),
+            )
         )
-        return asking.where("is_business").selectExpr(*place, "true AS isolated").join(closest, place, "left")
 
+    has_business, has_crime = (f"nearest_{kind}_km <= {double(km)}" for kind in ("business", "crime"))
     return (
-        per_place(tables.listings.select("id", *POINT), "id", of_isolated)
-        .where(f"isolated OR NOT {is_valid_point()}")
+        per_place(tables.listings.select("id", *POINT), "id", closest_of_each_kind)
+        .where(f"({has_business} AND {has_crime}) IS NOT TRUE")
         .selectExpr(
             "id",
             f"""CASE
                 WHEN NOT {is_valid_point()} THEN 'invalid_point'
-                WHEN nearest_business_km <= {double(km)} THEN 'no_crime'
-                WHEN nearest_crime_km <= {double(km)} THEN 'no_business'
+                WHEN {has_business} THEN 'no_crime'
+                WHEN {has_crime} THEN 'no_business'
                 ELSE 'neither'
             END AS reason""",
             "nearest_business_km",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from nearstay.sources.workspace import materialize
+from nearstay.sources.workspace import for_summing, materialize
 
 # The most that is ever broadcast. Setting spark.sql.autoBroadcastJoinThreshold to -1 makes it 0.
 BROADCAST_BYTES = 64 * 2**20
@@ -52,7 +52,7 @@ def row_bytes(rows: DataFrame) -> str:
 def measured(rows: DataFrame) -> Measured:
     """Compute the rows once and add up their size."""
     rows = materialize(rows)
-    return Measured(rows, rows.selectExpr(f"sum({row_bytes(rows)})").first()[0] or 0)
+    return Measured(rows, for_summing(rows).selectExpr(f"sum({row_bytes(rows)})").first()[0] or 0)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

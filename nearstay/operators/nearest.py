@@ -20,6 +20,9 @@ from nearstay.operators.site_index import SUBDIVISION, Level, SiteIndex
 from nearstay.session import shuffle_partitions
 from nearstay.sources.workspace import materialize
 
+# A radius for the index that suits cities. It affects the speed of `nearest`, not its result.
+FIRST_LOOK_KM = 1.6
+
 
 def nearest_within(index: SiteIndex, probes: DataFrame, k: int = 1, ties: Sequence[str] = ()) -> DataFrame:
     """Each distinct probe's first k sites within the radius of the index.
@@ -71,10 +74,11 @@ def _descend(
     ties: Sequence[str],
 ) -> DataFrame:
     """The sites that can be among a probe's first k, with their distances."""
-    # Every cluster holds a site, so k sites lie within the k-th nearest far edge.
-    kth_far_edge = f"""nth_value(gap + spread, {k}) OVER (
-        PARTITION BY {", ".join(probe)} ORDER BY gap + spread
+    # At least k sites lie within the far edge of any k clusters, or of one with k members.
+    all_met = f"""OVER (PARTITION BY {", ".join(probe)} ORDER BY gap + spread
         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    tighter = f"""least(bound, nth_value(gap + spread, {k}) {all_met},
+        min(if(members >= {k}, gap + spread, null)) {all_met})"""
     found = []
     for level in levels:
         if level.sites:
@@ -85,7 +89,7 @@ def _descend(
                 index.meet(frontier, level.clusters)
                 .withColumn("gap", F.expr(grid.GAP_KM))
                 .where("gap - spread <= bound")
-                .withColumn("bound", F.expr(f"least(bound, {kth_far_edge})"))
+                .withColumn("bound", F.expr(tighter))
                 .where("gap - spread <= bound")
             )
             frontier = index.open(promising, [*probe, "bound"], level)

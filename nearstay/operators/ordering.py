@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.functions.numbers import double
-from nearstay.sources.workspace import materialize
+from nearstay.sources.workspace import is_one_partition, materialize
 
 # Up to this many distinct values, a group's histogram may be held in one aggregation buffer.
 HISTOGRAM_VALUES = 200_000
@@ -26,9 +26,19 @@ def _over(groups: Sequence[str], order: Sequence[str] = ()) -> str:
     return f"OVER ({partition} ORDER BY {', '.join(order)} {earlier})"
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `range_id`, which never falls along the order. Stored, since its bounds are sampled."""
-    return materialize(rows.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id()))
+def _in_ranges(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], aggregate: str, values: Sequence[str]
+) -> DataFrame:
+    """Add `range_id`, and each value's aggregate over the group's earlier ranges and over all."""
+    # The bounds of the ranges are sampled, so the rows are stored to make every reader agree on them.
+    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("range_id", F.spark_partition_id()))
+    totals = [f"{aggregate}({name}) {_over(groups)} AS {name}_total" for name in values]
+    if is_one_partition(ranged):
+        return ranged.coalesce(1).selectExpr("*", *(f"null AS {name}_carried" for name in values), *totals)
+    piece = [*groups, "range_id"]
+    carried = [f"{aggregate}({name}) {_over(groups, ['range_id'])} AS {name}_carried" for name in values]
+    pieces = ranged.groupBy(piece).agg(*(F.expr(f"{aggregate}({name}) AS {name}") for name in values))
+    return ranged.join(pieces.selectExpr(*piece, *carried, *totals), piece)
 
 
 def running_totals(
@@ -38,38 +48,19 @@ def running_totals(
 
     The new columns end in `_before` and `_total`. Group columns must not be null.
     """
-    ranged = _in_ranges(rows, [*groups, *order])
-    piece = [*groups, "range_id"]
-    carried = (
-        ranged.groupBy(piece)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))
-        .selectExpr(
-            *piece,
-            *(f"sum({name}) {_over(groups, ['range_id'])} AS {name}_carried" for name in amounts),
-            *(f"sum({name}) {_over(groups)} AS {name}_total" for name in amounts),
-        )
-    )
-    return ranged.join(carried, piece).selectExpr(
+    earlier = _over([*groups, "range_id"], order)
+    return _in_ranges(rows, groups, order, "sum", amounts).selectExpr(
         *rows.columns,
-        *(
-            f"nvl({name}_carried, 0) + nvl(sum({name}) {_over(piece, order)}, 0) AS {name}_before"
-            for name in amounts
-        ),
+        *(f"nvl({name}_carried, 0) + nvl(sum({name}) {earlier}, 0) AS {name}_before" for name in amounts),
         *(f"{name}_total" for name in amounts),
     )
 
 
 def running_max(rows: DataFrame, groups: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Add `<value>_before`, the greatest non-null value among the group's earlier rows."""
-    ranged = _in_ranges(rows, [*groups, *order])
-    piece = [*groups, "range_id"]
-    carried = (
-        ranged.groupBy(piece)
-        .agg(F.max(value).alias(value))
-        .selectExpr(*piece, f"max({value}) {_over(groups, ['range_id'])} AS carried")
-    )
-    return ranged.join(carried, piece).selectExpr(
-        *rows.columns, f"greatest(carried, max({value}) {_over(piece, order)}) AS {value}_before"
+    earlier = _over([*groups, "range_id"], order)
+    return _in_ranges(rows, groups, order, "max", [value]).selectExpr(
+        *rows.columns, f"greatest({value}_carried, max({value}) {earlier}) AS {value}_before"
     )
 
 

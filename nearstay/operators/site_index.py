@@ -19,7 +19,7 @@ from nearstay.functions.numbers import double
 from nearstay.operators import grid
 from nearstay.operators.joins import Measured, measured, row_bytes, spread_join, union_all
 from nearstay.operators.radius import per_place
-from nearstay.sources.workspace import materialize
+from nearstay.sources.workspace import for_summing, materialize
 
 # A further level is built when some cell has more sites than CROWDED_SITES. It then takes in every
 # cell with more than LEAF_SITES, cut into SUBDIVISION parts along each axis.
@@ -114,14 +114,14 @@ class SiteIndex:
     def clusters(self, sites: DataFrame, side: float) -> DataFrame:
         """Sum up the sites in each part of each cell of this side."""
         parts = grid.in_cells(sites, side / SUBDIVISION).groupBy(*grid.CELL, *self.by)
-        balls = parts.agg(*map(F.expr, grid.enclosing_ball()), *_merged(self.merges))
+        balls = parts.agg(*map(F.expr, [*grid.enclosing_ball(), "count(*) AS members"]), *_merged(self.merges))
         return grid.in_cell_order(balls, side)
 
     def _build_levels(self) -> Iterator[Level]:
         sites, side = self.sites, grid.cell_side(self.km)
         cell = [*grid.CELL, *self.by]
         while True:
-            cells = sites.groupBy(cell).agg(
+            cells = for_summing(sites).groupBy(cell).agg(
                 F.expr("count(*) AS sites"), F.expr(f"sum({row_bytes(sites)}) AS bytes")
             )
             census = cells.selectExpr(

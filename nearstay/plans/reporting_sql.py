@@ -43,7 +43,9 @@ def _coordinate_quality(table: str) -> str:
     LEFT JOIN (FROM points ORDER BY copies DESC, latitude, longitude LIMIT 1) ON true)"""
 
 
-COORDINATE_QUALITY = " UNION ALL ".join(map(_coordinate_quality, ("listings", "businesses", "crimes", "price_requests")))
+COORDINATE_QUALITY = " UNION ALL ".join(
+    _coordinate_quality(table) for table in ("listings", "businesses", "crimes", "price_requests")
+)
 
 PROFILE_FEATURES = f"""
 SELECT feature, count(value) AS row_count, min(value) AS min_value, max(value) AS max_value,

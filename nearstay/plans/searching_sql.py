@@ -6,7 +6,8 @@ from nearstay.plans.pricing_sql import SCORE_SAVED_MODEL
 
 
 def _passes(name: str, column: str) -> str:
-    return f"coalesce(min_{name} < {column} AND {column} < max_{name} AND NOT isnan(max_{name}), false)"
+    # NaN sorts above all numbers. It is told by its text, as Parquet statistics can mislead isnan.
+    return f"coalesce(min_{name} < {column} AND {column} < max_{name} AND max_{name}::TEXT NOT LIKE '%nan', false)"
 
 
 _CRIME = _passes("crime", "num_crimes_in_neighborhood")

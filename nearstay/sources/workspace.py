@@ -37,6 +37,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def is_one_partition(stored: DataFrame) -> bool:
+    """Whether materialized rows were few enough for Spark to put them in a single partition."""
+    return stored.rdd.getNumPartitions() <= 1
+
+
+def for_summing(stored: DataFrame) -> DataFrame:
+    """Materialized rows, such that aggregating them takes no shuffle if they are one partition."""
+    return stored.coalesce(1) if is_one_partition(stored) else stored
+
+
 def write_out(rows: DataFrame) -> DataFrame:
     """As `materialize`, but through Parquet files, from which Spark learns the true size.
 

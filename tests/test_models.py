@@ -129,7 +129,8 @@ def test_cross_validation_equals_fitting_each_depth_anew(run, rows, examples):
     tuning = run("tune_tree_depth", ["max_depth", "fold"])
     train = examples.where("split = 'train'")
     model = PriceModel.fit(train.where("fold != 2"), "tree", maxDepth=4)
-    mse, count = model.predict(train.where("fold = 2")).selectExpr("avg(pow(price - prediction, 2))", "count(*)").first()
+    held_out = model.predict(train.where("fold = 2"))
+    mse, count = held_out.selectExpr("avg(pow(price - prediction, 2))", "count(*)").first()
     assert list(tuning.loc[(4, 2), ["fold_mse", "fold_rows"]]) == pytest.approx([mse, count])
 
     chosen = tuning[tuning.chosen]
@@ -229,7 +230,8 @@ def test_an_area_gets_no_errors_if_too_few_rows_lie_outside(spark):
         longitude=[0.0] * 30,
     )
     found = linear_studies.errors_on_unseen_areas(homes).orderBy("area_row").collect()
-    assert [(area.row_count, area.mse is None, area.bias is None) for area in found] == [(23, True, True), (6, False, False)]
+    assert [area.row_count for area in found] == [23, 6]
+    assert [(area.mse is None, area.bias is None) for area in found] == [(True, True), (False, False)]
 
 
 @pytest.mark.parametrize("count", [5, 14])
@@ -268,7 +270,8 @@ def test_only_models_of_the_right_width_with_finite_numbers_are_usable(spark):
         {"intercept": -math.inf},
         {"intercept": None},
     ]
-    models = table(spark, schemas.SAVED_MODELS, *(good | flaw | {"model_id": at} for at, flaw in enumerate([{}, {}, *flaws])))
+    records = (good | flaw | {"model_id": at} for at, flaw in enumerate([{}, {}, *flaws]))
+    models = table(spark, schemas.SAVED_MODELS, *records)
     assert newest_usable(models).model_id == 1
     assert newest_usable(models.where("model_id > 1")).weights is None
 

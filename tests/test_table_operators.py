@@ -63,7 +63,8 @@ def test_quantiles_are_exact(spark, too_big_to_broadcast, few_values):
 
 
 def test_the_latest_row_is_kept_whole(spark):
-    rows = small_table(spark, [(1, 1, "old"), (1, 3, None), (1, 3, None), (2, 2, "only")], "id int, at int, note string")
+    versions = [(1, 1, "old"), (1, 3, None), (1, 3, None), (2, 2, "only")]
+    rows = small_table(spark, versions, "id int, at int, note string")
     assert_rows(latest_per_key(rows, ["id"], "at"), [(1, 3, None), (2, 2, "only")])
 
 
