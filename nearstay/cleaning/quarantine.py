@@ -13,28 +13,33 @@ from nearstay.sources import raw
 SOURCES = ("listing_lines", "business_lines", "crime_lines", "feature_lines")
 
 
-def judge_lines(
+def rejected_lines(
     deliveries: Mapping[str, DataFrame], scope: businesses.Scope = businesses.DEFAULT_SCOPE
 ) -> DataFrame:
-    """The lines of any of the `SOURCES`, each with its `source` and, if it is dropped, a `reason`."""
+    """The lines that cleaning drops from any of the `SOURCES`, with their `source` and `reason`."""
     rules = {
         "listing_lines": (raw.scan_listings, listings.REJECTIONS),
         "business_lines": (raw.scan_businesses, businesses.rejections(scope)),
         "crime_lines": (raw.scan_crimes, crimes.REJECTIONS),
         "feature_lines": (raw.scan_features, feature_rows.REJECTIONS),
     }
-    judged = []
+    checked = []
     for source, lines in deliveries.items():
         scan, rejections = rules[source]
-        verdict = {"source": F.lit(source), "reason": _first_that_applies(rejections)}
-        judged.append(scan(lines).withColumns(verdict).select(*schemas.LINES.names, *verdict))
-    return union_all(judged).select("source", "line_id", "file_name", "reason", "line")
-
-
-def count_per_file(judged: DataFrame) -> DataFrame:
-    """How many lines of each file were kept and how many rejected."""
-    return judged.groupBy("source", "file_name").agg(
-        F.expr("count_if(reason IS NULL) AS kept"), F.expr("count(reason) AS rejected")
+        finding = {"source": F.lit(source), "reason": _first_that_applies(rejections)}
+        checked.append(scan(lines).withColumns(finding).select(*schemas.LINES.names, *finding))
+    return union_all(checked).where("reason IS NOT NULL").select("source", "line_id", "file_name", "reason", "line")
+
+
+def count_per_file(deliveries: Mapping[str, DataFrame], rejected: DataFrame) -> DataFrame:
+    """How many lines of each file were kept and how many rejected. No line is parsed for this."""
+    tallies = [
+        lines.select(F.lit(source).alias("source"), "file_name", "line_id") for source, lines in deliveries.items()
+    ]
+    return (
+        union_all([*tallies, rejected.select("source", "file_name", "reason")])
+        .groupBy("source", "file_name")
+        .agg(F.expr("count(line_id) - count(reason) AS kept"), F.expr("count(reason) AS rejected"))
     )
 
 

@@ -38,48 +38,41 @@ class CrimeLedger:
 
     def apply(self, lines: DataFrame) -> DataFrame:
         """Merge a delivery. Returns each listing's count before and after, and its gains and losses."""
-        version = self.counts.version()
-        if self.crimes.version() > version:
-            # An earlier run stopped between the two tables.
-            self._recount(self.crimes.changes(version + 1), version + 1)
-            version += 1
+        if self.crimes.version() > self.counts.version():
+            # An earlier run stopped after it had stored the crimes, and before the counts.
+            self._merge(self.crimes.changes(self.crimes.version()))
         delivered = latest_per_key(clean_crimes(lines).where("object_id IS NOT NULL"), ["object_id"], "line_id")
-        classified = classify_changes(self.crimes.read(version), delivered, "object_id")
-        changes = materialize(classified.where("change_type != 'unchanged'"))
-        if changes.isEmpty():
-            moves = self.counts.read(version).selectExpr("*", "0L AS gained", "0L AS lost")
-        else:
-            self.crimes.commit(changes, version + 1)
-            moves = self._recount(changes, version + 1)
-        return moves.selectExpr(
+        return self._merge(delivered).selectExpr(
             "id", "crime_count - gained + lost AS crimes_before", "gained", "lost", "crime_count AS crimes_after"
         )
 
-    def _recount(self, changes: DataFrame, version: int) -> DataFrame:
-        """Store this version of the counts, from the crimes that it changes and no others."""
-        before = self.crimes.read(version - 1).where(is_valid_point())
-        origins = before.selectExpr("object_id", "latitude AS from_latitude", "longitude AS from_longitude")
-        # A crime that moves leaves one point and arrives at another, where it remembers its origin.
-        ends = f"""inline(array(
-            struct(latitude, longitude, nvl(from_latitude, {_NOWHERE}) AS from_latitude,
-                nvl(from_longitude, {_NOWHERE}) AS from_longitude, 1L AS arrived, 0L AS departed),
-            struct(from_latitude AS latitude, from_longitude AS longitude, {_NOWHERE} AS from_latitude,
-                {_NOWHERE} AS from_longitude, 0L AS arrived, 1L AS departed)))"""
-        points = (
-            changes.join(origins, "object_id", "left")
-            .where("NOT (latitude <=> from_latitude AND longitude <=> from_longitude)")
-            .selectExpr(ends)
-        )
-        index = SiteIndex.of_points(
-            points, {"arrived": "sum", "departed": "sum"}, self.km, by=["from_latitude", "from_longitude"]
-        )
-        moves = materialize(
-            per_place(self.counts.read(version - 1), "id", partial(_gains_and_losses, index))
+    def _merge(self, delivered: DataFrame) -> DataFrame:
+        """Store the next version of both tables, unless the delivered crimes change nothing."""
+        version = self.counts.version()
+        counts = self.counts.read(version)
+        classified = classify_changes(self.crimes.read(version), delivered, "object_id")
+        changes = materialize(classified.where("change_type != 'unchanged'"))
+        if changes.isEmpty():
+            return counts.selectExpr("*", "0L AS gained", "0L AS lost")
+        self.crimes.commit(changes, version + 1)
+        counts = materialize(
+            per_place(counts, "id", partial(_gains_and_losses, _index_moves(changes, self.km)))
             .fillna(0, ["gained", "lost"])
             .selectExpr("id", *POINT, "crime_count + gained - lost AS crime_count", "gained", "lost")
         )
-        self.counts.commit(moves.where("gained != lost"), version)
-        return moves
+        self.counts.commit(counts.where("gained != lost"), version + 1)
+        return counts
+
+
+def _index_moves(changes: DataFrame, km: float) -> SiteIndex:
+    """A new or moved crime departs from its old point, and arrives at its new one with its origin."""
+    moved = changes.where("NOT (latitude <=> stored.latitude AND longitude <=> stored.longitude)")
+    had_point = is_valid_point("stored.latitude", "stored.longitude")
+    origin = (f"if({had_point}, stored.{name}, {_NOWHERE}) AS from_{name}" for name in POINT)
+    arrivals = moved.selectExpr(*POINT, *origin, "1L AS arrived", "0L AS departed")
+    departures = moved.selectExpr("stored.latitude", "stored.longitude", _NOWHERE, _NOWHERE, "0L", "1L")
+    merges = {"arrived": "sum", "departed": "sum"}
+    return SiteIndex.of_points(arrivals.union(departures), merges, km, by=["from_latitude", "from_longitude"])
 
 
 def _gains_and_losses(index: SiteIndex, probes: DataFrame) -> DataFrame:

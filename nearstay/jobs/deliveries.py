@@ -4,7 +4,6 @@ Every merge can be stopped and run again, and merging the same delivery twice ch
 """
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +11,8 @@ from pyspark.sql import functions as F
 from nearstay import schemas
 from nearstay.cleaning.businesses import DEFAULT_SCOPE, Scope, business_changes
 from nearstay.cleaning.listings import clean_listings, one_row_per_listing
-from nearstay.cleaning.quarantine import count_per_file, judge_lines
+from nearstay.cleaning.quarantine import count_per_file, rejected_lines
 from nearstay.operators.versions import classify_changes
-from nearstay.session import concurrently
 from nearstay.sources.keyed_table import KeyedTable
 from nearstay.sources.lines import read_lines
 from nearstay.sources.workspace import materialize
@@ -25,11 +23,12 @@ def quarantine(spark: SparkSession, deliveries: Mapping[str, str], output: str)
 
     They go to `output/rejected`, by source. `output/counts` tells how each file fared.
     """
-    judged = judge_lines({source: read_lines(spark, path) for source, path in deliveries.items()})
-    rejected = judged.where("reason IS NOT NULL").write.partitionBy("source")
-    counts = count_per_file(judged).write
-    concurrently(spark, [partial(rejected.parquet, f"{output}/rejected"), partial(counts.parquet, f"{output}/counts")])
-    return spark.read.schema(judged.schema).parquet(f"{output}/rejected").select(judged.columns)
+    lines = {source: read_lines(spark, path) for source, path in deliveries.items()}
+    rejected = rejected_lines(lines)
+    rejected.write.partitionBy("source").parquet(f"{output}/rejected")
+    written = spark.read.schema(rejected.schema).parquet(f"{output}/rejected").select(rejected.columns)
+    count_per_file(lines, written).write.parquet(f"{output}/counts")
+    return written
 
 
 def listings_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -55,7 +54,7 @@ def merge_businesses(table: KeyedTable, lines: DataFrame, scope: Scope = DEFAULT
 def merge(table: KeyedTable, delivered: DataFrame) -> DataFrame:
     """Store the delivered rows that change something. Returns the table with `change_type`."""
     [key] = table.keys
-    classified = materialize(classify_changes(table.read(), delivered, key))
+    classified = materialize(classify_changes(table.read(), delivered, key).drop("stored"))
     table.commit(classified.where("change_type != if(deleted, 'inserted', 'unchanged')"))
     merged = table.read().join(classified.select(key, "change_type"), key, "left")
     return merged.fillna("not_delivered", ["change_type"])

@@ -1,5 +1,9 @@
 """Pricing homes of which only the location and the rooms are known."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,20 +12,26 @@ from nearstay.cleaning.feature_rows import usable_rows
 from nearstay.functions.geo import NEIGHBORHOOD_KM, is_valid_point
 from nearstay.jobs.feature_build import build_features
 from nearstay.models.price_model import PriceModel
-from nearstay.models.saved import LinearWeights, load_model
+from nearstay.models.saved import LinearWeights, Model, load_model
 from nearstay.neighborhood.features import Neighborhoods
 from nearstay.operators.radius import within_radius
-from nearstay.session import small_table
+from nearstay.session import concurrently, small_table
 from nearstay.sources.lines import RawFiles
 from nearstay.sources.staged import StagedTables, read_staged_tables
 from nearstay.sources.tables import export_results
 
 
+@dataclass(frozen=True)
 class Pricer:
     """A model together with the neighborhoods from which a new home's features are derived."""
 
-    def __init__(self, tables: StagedTables, model: PriceModel | LinearWeights, km: float = NEIGHBORHOOD_KM):
-        self.neighborhoods, self.model = Neighborhoods(*tables, km), model
+    neighborhoods: Neighborhoods
+    model: Model
+
+    @classmethod
+    def prepare(cls, tables: StagedTables, get_model: Callable[[], Model], km: float = NEIGHBORHOOD_KM) -> "Pricer":
+        """Index the neighborhoods while the model is being loaded or trained."""
+        return cls(*concurrently(tables.listings.sparkSession, [partial(Neighborhoods, *tables, km), get_model]))
 
     def quote(self, homes: DataFrame, key: str = "request_id") -> DataFrame:
         """Add `model_id` and `predicted_price` to homes with a point, bathrooms, bedrooms and beds.
@@ -38,7 +48,7 @@ class Pricer:
 
 def price_one_home(
     tables: StagedTables,
-    model: PriceModel | LinearWeights,
+    model: Model,
     latitude: float,
     longitude: float,
     bathrooms: float,
@@ -47,10 +57,10 @@ def price_one_home(
     km: float = NEIGHBORHOOD_KM,
 ) -> float | None:
     """The price of a single home. Only the rows near it are indexed."""
-    near = StagedTables(*(within_radius(rows, latitude, longitude, km) for rows in tables))
+    near = (within_radius(rows, latitude, longitude, km) for rows in tables)
     request = (1, None, latitude, longitude, bedrooms, bathrooms, beds)
     requests = small_table(tables.listings.sparkSession, [request], schemas.PRICE_REQUESTS)
-    return Pricer(near, model, km).quote(requests).first().predicted_price
+    return Pricer(Neighborhoods(*near, km), model).quote(requests).first().predicted_price
 
 
 def price_requests(
@@ -63,7 +73,8 @@ def price_requests(
 ) -> DataFrame:
     """Price every request with a saved model, and write and return the answers (CSV)."""
     spark = requests.sparkSession
-    pricer = Pricer(read_staged_tables(spark, staged_folder, staged_format), load_model(spark, model_path), km)
+    tables = read_staged_tables(spark, staged_folder, staged_format)
+    pricer = Pricer.prepare(tables, partial(load_model, spark, model_path), km)
     return export_results(pricer.quote(requests).select("request_id", "model_id", "predicted_price"), output)
 
 
@@ -76,18 +87,19 @@ def quotes_from_raw_files(
     """
     training = usable_rows(build_features(spark, raw, output, km))
     training_rows = training.count()
-    model = LinearWeights()
-    if training_rows:
+
+    def fit_and_reload() -> Model:
+        if not training_rows:
+            return LinearWeights()
         PriceModel.fit(training, "linear").save(f"{output}/model")
-        model = PriceModel.load(f"{output}/model")
-    quotes = Pricer(read_staged_tables(spark, f"{output}/staged"), model, km).quote(requests)
+        return PriceModel.load(f"{output}/model")
+
+    quotes = Pricer.prepare(read_staged_tables(spark, f"{output}/staged"), fit_and_reload, km).quote(requests)
     answers = quotes.selectExpr("request_id", f"{training_rows}L AS training_rows", "predicted_price")
     return export_results(answers, f"{output}/quotes")
 
 
-def location_values(
-    tables: StagedTables, model: PriceModel | LinearWeights, cells_per_degree: int = 128
-) -> DataFrame:
+def location_values(tables: StagedTables, model: Model, cells_per_degree: int = 128) -> DataFrame:
     """The price of one standard home at the center of each map cell that holds a listing."""
     cells = (
         tables.listings.where(is_valid_point())
@@ -103,4 +115,5 @@ def location_values(
         f"(cell_col + 0.5D) / {cells_per_degree} AS longitude",
         *(f"1D AS {room}" for room in ("bathrooms", "bedrooms", "beds")),
     )
-    return Pricer(tables, model).quote(standard_homes, "cell_col").select(*cells.columns, "predicted_price")
+    pricer = Pricer(Neighborhoods(*tables), model)
+    return pricer.quote(standard_homes, "cell_col").select(*cells.columns, "predicted_price")

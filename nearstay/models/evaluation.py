@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.functions.numbers import double
-from nearstay.models.price_model import PriceModel
-from nearstay.models.saved import IS_USABLE, LinearWeights
+from nearstay.models.saved import IS_USABLE, Model
 from nearstay.operators.joins import union_all
 from nearstay.schemas import FEATURES
 from nearstay.session import small_table
@@ -23,7 +22,7 @@ _ERRORS = (
 )
 
 
-def score_table(rows: DataFrame, model: PriceModel | LinearWeights) -> DataFrame:
+def score_table(rows: DataFrame, model: Model) -> DataFrame:
     """The rows that the model can price, with `model_id`, `prediction` and `residual`."""
     columns = {"model_id": F.lit(model.model_id).cast("long"), "residual": F.expr("price - prediction")}
     return model.predict(rows).where("prediction IS NOT NULL").withColumns(columns)

@@ -31,13 +31,16 @@ class LinearWeights:
         return homes.selectExpr("*", f"if({HAS_ALL_FEATURES}, {formula}, null) AS prediction")
 
 
+Model = PriceModel | LinearWeights
+
+
 def newest_usable(models: DataFrame) -> LinearWeights:
     """The model with the greatest id among those of the right width and with finite numbers."""
     newest = models.where(IS_USABLE).orderBy(F.desc("model_id")).first()
     return LinearWeights(newest.weights, newest.intercept, newest.model_id) if newest else LinearWeights()
 
 
-def load_model(spark: SparkSession, path: str) -> PriceModel | LinearWeights:
+def load_model(spark: SparkSession, path: str) -> Model:
     """A trained model from its folder, or the newest usable one from a `.parquet` table of weights."""
     if path.rstrip("/").endswith(".parquet"):
         return newest_usable(spark.read.schema(schemas.SAVED_MODELS).parquet(path))

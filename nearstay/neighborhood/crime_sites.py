@@ -9,7 +9,7 @@ from nearstay.operators.components import connected_components
 from nearstay.operators.grid import POINT
 from nearstay.operators.radius import radius_join
 from nearstay.operators.site_index import SiteIndex
-from nearstay.session import shuffle_partitions
+from nearstay.session import spread_out
 from nearstay.sources.workspace import materialize
 
 
@@ -32,7 +32,7 @@ def _with_nearby_crimes(crimes: DataFrame, km: float) -> DataFrame:
     """The sites with `nearby_crimes`, their own included."""
     sites = materialize(crime_sites(crimes))
     index = SiteIndex(sites.selectExpr(*POINT, "crime_count AS nearby_crimes"), {"nearby_crimes": "sum"}, km)
-    return materialize(index.totals(sites.repartition(shuffle_partitions(sites.sparkSession), "site_id")))
+    return materialize(index.totals(spread_out(sites, "site_id")))
 
 
 def hotspots(crimes: DataFrame, km: float = NEIGHBORHOOD_KM) -> DataFrame:

@@ -40,7 +40,7 @@ def review_gap(listings: DataFrame, km: float = NEIGHBORHOOD_KM) -> DataFrame:
 
 def filled_ratings(listings: DataFrame, km: float = NEIGHBORHOOD_KM) -> DataFrame:
     """Each listing's rating: its own, one estimated from its neighbors, or none."""
-    rated = materialize(listings.selectExpr("id", *POINT, "review_scores_rating AS own"))
+    rated = listings.selectExpr("id", *POINT, "review_scores_rating AS own")
     return fill_from_neighbors(rated, "id", "own", km).selectExpr(
         "id",
         "CASE WHEN own IS NOT NULL THEN 'own' WHEN estimate IS NOT NULL THEN 'estimated' ELSE 'none' END AS origin",

@@ -7,14 +7,14 @@ pass, which uses larger tiles, so a chain across a continent takes three or four
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.operators import grid
 from nearstay.operators.joins import measured, spread_join, union_all
 from nearstay.operators.site_index import SiteIndex
-from nearstay.session import shuffle_partitions
+from nearstay.session import spread_out
 from nearstay.sources.workspace import materialize
 
 # The side of a first tile, in nodes, and by how much tiles grow from pass to pass.
@@ -38,44 +38,36 @@ def connected_components(points: DataFrame, key: str, km: float) -> DataFrame:
 
 def _links(members: DataFrame, km: float) -> DataFrame:
     """The pairs of nodes that have two points within `km`, each in the tile of its greater node."""
-    sites = members.select(*grid.POINT, *grid.CELL, "node").toDF(*grid.POINT, *_TILE, "node").distinct()
+    tile = (f"{cell} DIV {TILE_NODES} AS {name}" for cell, name in zip(grid.CELL, _TILE))
+    sites = members.selectExpr(*grid.POINT, *tile, "node").distinct()
     index = SiteIndex(sites.selectExpr(*grid.POINT, "node AS other"), {}, km, by=["other"])
-    probes = _in_larger_tiles(sites, TILE_NODES).repartition(
-        shuffle_partitions(members.sparkSession), *grid.POINT
-    )
     return union_all(
         part.where("node > other").select(*_TILE, "node", "other").distinct()
-        for part in index.matches(probes)
+        for part in index.matches(spread_out(sites, *grid.POINT))
     )
 
 
-def _in_larger_tiles(rows: DataFrame, factor: int) -> DataFrame:
-    # DIV truncates toward zero, so in the end the tiles on both sides of an axis meet.
-    return rows.withColumns({name: F.expr(f"{name} DIV {factor}") for name in _TILE})
-
-
 def _roots(links: DataFrame) -> DataFrame:
     """Each linked node with `root`, the smallest node that it is connected to."""
-    local = materialize(
-        links.groupBy(*_TILE).applyInPandas(_merge_tile, links.withColumnRenamed("other", "root").schema)
-    )
-    # A node shows up only in the few tiles around it. Where they gave it different roots, those
-    # roots belong together.
-    compared = local.selectExpr("*", "min(root) OVER (PARTITION BY node) AS smallest")
-    seams = compared.where("root > smallest").selectExpr(*_TILE, "root AS node", "smallest AS other")
-    seams = materialize(_in_larger_tiles(seams, TILE_GROWTH).distinct())
+    schema = links.withColumnRenamed("other", "root").schema
+    local = materialize(spread_out(links, *_TILE).groupBy(*_TILE).applyInArrow(_merge_tile, schema))
     roots = local.groupBy("node").agg(F.min("root").alias("root"))
+    # A node shows up only in the few tiles around it. Where they gave it different roots, those
+    # belong together. DIV truncates toward zero, so in the end even tiles of opposite sign meet.
+    seams = materialize(
+        local.selectExpr("*", "min(root) OVER (PARTITION BY node) AS smallest")
+        .where("root > smallest")
+        .selectExpr(*(f"{name} DIV {TILE_GROWTH} AS {name}" for name in _TILE), "root AS node", "smallest AS other")
+    )
     if seams.isEmpty():
         return roots
     merged = measured(_roots(seams).selectExpr("node AS root", "root AS merged_root"))
-    return spread_join(roots, merged, ["root"], "left").selectExpr(
-        "node", "coalesce(merged_root, root) AS root"
-    )
+    return spread_join(roots, merged, ["root"], "left").selectExpr("node", "coalesce(merged_root, root) AS root")
 
 
-def _merge_tile(tile: tuple, links: pd.DataFrame) -> pd.DataFrame:
+def _merge_tile(tile: tuple, links: pa.Table) -> pa.Table:
     """Point every node of one tile's links at the smallest node that those links lead to."""
-    nodes, ends = np.unique(links[["node", "other"]].to_numpy(), return_inverse=True)
+    nodes, ends = np.unique(np.column_stack([links["node"], links["other"]]), return_inverse=True)
     ends = ends.reshape(-1, 2)
     root = np.arange(len(nodes))
     while len(ends):
@@ -84,4 +76,5 @@ def _merge_tile(tile: tuple, links: pd.DataFrame) -> pd.DataFrame:
             root = root[root]
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    return pd.DataFrame({**dict(zip(_TILE, tile)), "node": nodes, "root": nodes[root]})
+    place = {name: pa.repeat(value, len(nodes)) for name, value in zip(_TILE, tile)}
+    return pa.table(place | {"node": nodes, "root": nodes[root]})

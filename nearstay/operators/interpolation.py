@@ -11,7 +11,7 @@ conjugate gradients, with the direct solution of each block as the preconditione
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +23,8 @@ from nearstay.operators.components import connected_components
 from nearstay.operators.joins import measured, spread_join
 from nearstay.operators.ordering import running_totals
 from nearstay.operators.site_index import SiteIndex
-from nearstay.session import shuffle_partitions
-from nearstay.sources.workspace import write_out
+from nearstay.session import spread_out
+from nearstay.sources.workspace import for_summing, materialize, write_out
 
 BLOCK_UNKNOWNS = 1500
 
@@ -34,6 +34,7 @@ TOLERANCE = 1e-11
 
 def fill_from_neighbors(rows: DataFrame, key: str, value: str, km: float) -> DataFrame:
     """Add `estimate` to rows that lack the value but are chained to one that has it; else null."""
+    rows = materialize(rows)
     unknowns = connected_components(_unknowns(rows, key, value, km), key, km)
     solvable = measured(
         unknowns.groupBy("component")
@@ -47,6 +48,9 @@ def fill_from_neighbors(rows: DataFrame, key: str, value: str, km: float) -> Dat
     estimates = _solve_blocks(small, km).selectExpr(*grid.POINT, "correction AS estimate")
     if not solvable.rows.where("is_large").isEmpty():
         estimates = estimates.union(_conjugate_gradients(_in_blocks(system.where("is_large"), km), km))
+    # Floating-point error must not take a mean past the values that it is the mean of.
+    lowest, highest = for_summing(rows).select(F.min(value), F.max(value)).first()
+    estimates = estimates.withColumn("estimate", F.least(F.greatest("estimate", F.lit(lowest)), F.lit(highest)))
     return spread_join(rows, measured(estimates), grid.POINT, "left").selectExpr(
         *rows.columns, f"if({value} IS NULL, estimate, null) AS estimate"
     )
@@ -58,10 +62,9 @@ def _unknowns(rows: DataFrame, key: str, value: str, km: float) -> DataFrame:
         rows.where(f"{value} IS NULL AND {is_valid_point()}")
         .groupBy(*grid.POINT)
         .agg(F.min(key).alias(key), F.count("*").alias("copies"))
-        .repartition(shuffle_partitions(rows.sparkSession), key)
     )
     values = rows.selectExpr(*grid.POINT, "1L AS neighbors", f"{value} AS known_sum")
-    return SiteIndex.of_points(values, {"neighbors": "sum", "known_sum": "sum"}, km).totals(points)
+    return SiteIndex.of_points(values, {"neighbors": "sum", "known_sum": "sum"}, km).totals(spread_out(points, key))
 
 
 def _in_blocks(system: DataFrame, km: float) -> DataFrame:
@@ -77,7 +80,7 @@ def _in_blocks(system: DataFrame, km: float) -> DataFrame:
 def _solve_blocks(system: DataFrame, km: float) -> DataFrame:
     """Add `correction`: the change that would clear the residual if other blocks held still."""
 
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
+    def solve(block: pa.Table) -> pa.Table:
         lat, lon = block["latitude"].to_numpy(), block["longitude"].to_numpy()
         across = np.outer(np.cos(np.radians(lat)), np.cos(np.radians(lat)))
         half_chord = np.sqrt(
@@ -85,12 +88,11 @@ def _solve_blocks(system: DataFrame, km: float) -> DataFrame:
             + across * np.sin(np.radians(lon[:, None] - lon) / 2) ** 2
         )
         near = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half_chord, 1)) <= km
-        matrix = np.diag(block["neighbors"].to_numpy(float)) - near * block["copies"].to_numpy()
-        return block.assign(correction=np.linalg.solve(matrix, block["residual"].to_numpy()))
+        matrix = np.diag(block["neighbors"].to_numpy()) - near * block["copies"].to_numpy()
+        return block.append_column("correction", [np.linalg.solve(matrix, block["residual"].to_numpy())])
 
     solved = schemas.schema(*system.schema, correction=schemas.DOUBLE)
-    spread = system.repartition(shuffle_partitions(system.sparkSession), "block")
-    return spread.groupBy("block").applyInPandas(solve, solved)
+    return spread_out(system, "block").groupBy("block").applyInArrow(solve, solved)
 
 
 def _conjugate_gradients(system: DataFrame, km: float) -> DataFrame:

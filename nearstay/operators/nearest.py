@@ -17,7 +17,7 @@ from nearstay.functions.numbers import double
 from nearstay.operators import grid
 from nearstay.operators.joins import Measured, measured, union_all
 from nearstay.operators.site_index import SUBDIVISION, Level, SiteIndex
-from nearstay.session import shuffle_partitions
+from nearstay.session import spread_out
 from nearstay.sources.workspace import materialize
 
 # A radius for the index that suits cities. It affects the speed of `nearest`, not its result.
@@ -44,7 +44,7 @@ def nearest(index: SiteIndex, probes: DataFrame, k: int = 1, ties: Sequence[str]
     if remote.isEmpty():
         return close
     levels = [*_levels_above(index), *index.levels]
-    remote = grid.positioned(remote.repartition(shuffle_partitions(remote.sparkSession), *probe))
+    remote = grid.positioned(spread_out(remote, *probe))
     everywhere = double(math.inf)
     frontier = grid.in_cells_around(remote, levels[0].side, everywhere)
     candidates = _descend(index, levels, frontier.selectExpr("*", f"{everywhere} AS bound"), probe, k, ties)

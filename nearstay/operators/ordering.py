@@ -34,7 +34,7 @@ def _in_ranges(
     ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("range_id", F.spark_partition_id()))
     totals = [f"{aggregate}({name}) {_over(groups)} AS {name}_total" for name in values]
     if is_one_partition(ranged):
-        return ranged.coalesce(1).selectExpr("*", *(f"null AS {name}_carried" for name in values), *totals)
+        return ranged.selectExpr("*", *(f"null AS {name}_carried" for name in values), *totals)
     piece = [*groups, "range_id"]
     carried = [f"{aggregate}({name}) {_over(groups, ['range_id'])} AS {name}_carried" for name in values]
     pieces = ranged.groupBy(piece).agg(*(F.expr(f"{aggregate}({name}) AS {name}") for name in values))

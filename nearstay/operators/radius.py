@@ -10,7 +10,7 @@ from nearstay.functions.geo import EARTH_RADIUS_KM, NEIGHBORHOOD_KM, haversine_k
 from nearstay.functions.numbers import double
 from nearstay.operators import grid
 from nearstay.operators.joins import measured, spread_join
-from nearstay.session import shuffle_partitions
+from nearstay.session import shuffle_partitions, spread_out
 
 
 def within_radius(
@@ -48,7 +48,7 @@ def radius_join(probes: DataFrame, sites: DataFrame, km: float = NEIGHBORHOOD_KM
     placed = measured(grid.in_cell_order(grid.positioned(sites, "site_"), side))
     if placed.fits_broadcast():
         # Probes in a dense area cost far more than others, and are often stored together.
-        probes = probes.repartition(shuffle_partitions(probes.sparkSession), *probes.columns)
+        probes = spread_out(probes, *probes.columns)
     reaching = grid.in_cells_around(grid.positioned(probes), side, double(km))
     return (
         spread_join(reaching, placed, grid.CELL)
@@ -90,10 +90,9 @@ def per_place(
     out over the tasks: the question is asked a few times for all of them, and no task has to join
     them all.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
     place = [*grid.POINT, *also, "salt"]
-    salted = rows.selectExpr("*", f"pmod(xxhash64({key}), {4 * tasks}) AS salt")
-    probes = salted.selectExpr(*place).where(is_valid_point()).repartition(tasks, *place).distinct()
+    salted = rows.selectExpr("*", f"pmod(xxhash64({key}), {4 * shuffle_partitions(rows.sparkSession)}) AS salt")
+    probes = spread_out(salted.selectExpr(*place).where(is_valid_point()), *place).distinct()
     answers = answer(probes)
     findings = [name for name in answers.columns if name not in place]
     return salted.join(answers, place, how).selectExpr(*rows.columns, *findings)

@@ -9,12 +9,12 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.operators.joins import measured, spread_join
-from nearstay.session import shuffle_partitions
+from nearstay.session import spread_out
 from nearstay.sources.workspace import materialize
 
 BLOCK_ROWS = 50_000
@@ -28,14 +28,14 @@ def skyline(rows: DataFrame, group: str, lower: Sequence[str], higher: Sequence[
     """
     values = [group, *lower, *higher]
 
-    def unbeaten(block: pd.DataFrame) -> pd.DataFrame:
-        ranks = block[[*lower, *higher]].rank(method="dense")
-        costs = ranks.to_numpy(np.int32) * np.int32([1] * len(lower) + [-1] * len(higher))
-        return block.iloc[_unbeaten_positions(costs)]
+    def unbeaten(block: pa.Table) -> pa.Table:
+        costs = [block[name].to_numpy() for name in (*lower, *higher)]
+        ranks = np.array([np.unique(cost, return_inverse=True)[1] for cost in costs], np.int32)
+        ranks[len(lower) :] *= -1
+        return block.take(_unbeaten_positions(ranks.T))
 
     def within(blocks: DataFrame, *keys: str) -> DataFrame:
-        spread = blocks.repartition(shuffle_partitions(rows.sparkSession), group, *keys)
-        return spread.groupBy(group, *keys).applyInPandas(unbeaten, blocks.schema)
+        return spread_out(blocks, group, *keys).groupBy(group, *keys).applyInArrow(unbeaten, blocks.schema)
 
     rows = materialize(rows)
     survivors, before, count = rows.select(values).distinct(), math.inf, rows.count()

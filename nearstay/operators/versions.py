@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearstay.operators.joins import measured
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the greatest `order`, whole. Rows that tie must be copies.
@@ -20,10 +22,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
 
 
 def classify_changes(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """The delivered rows with `change_type`: inserted, updated or unchanged. Null equals null."""
+    """The delivered rows with the `stored` row of their key, as a struct, and `change_type`.
+
+    That is inserted, updated or unchanged, where null equals null. The stored table is first cut
+    down to the delivered keys, so that a small delivery doesn't make Spark shuffle all of it.
+    """
+    delivery = measured(delivered)
+    if delivery.fits_broadcast():
+        stored = stored.join(delivery.hinted().select(key), key, "semi")
     record = f"struct({', '.join(stored.columns)})"
-    return delivered.join(stored.selectExpr(key, f"{record} AS stored"), key, "left").selectExpr(
+    return delivery.rows.join(stored.selectExpr(key, f"{record} AS stored"), key, "left").selectExpr(
         *delivered.columns,
+        "stored",
         f"""CASE
             WHEN stored IS NULL THEN 'inserted'
             WHEN stored <=> {record} THEN 'unchanged'

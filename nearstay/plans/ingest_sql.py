@@ -15,7 +15,7 @@ def typed_fields(layout: dict) -> str:
     return ", ".join(f"{typed(f'fields[{at + 1}]', kind)} AS {name}" for at, (name, kind) in layout.items())
 
 
-def _judged_listings(lines: str) -> str:
+def _checked_listings(lines: str) -> str:
     return f"""
     SELECT *, {typed_fields(schemas.LISTING_LAYOUT)},
         CASE
@@ -32,12 +32,12 @@ def _kept_listings(lines: str, leading: str) -> str:
     SELECT {leading}, {LISTING_COLUMNS}
     FROM (
         SELECT * REPLACE (if(fields[62] IS NULL, 0, reviews_per_month) AS reviews_per_month)
-        FROM ({_judged_listings(lines)})
+        FROM ({_checked_listings(lines)})
     )
     WHERE reason IS NULL"""
 
 
-JUDGED_LISTING_LINES = _judged_listings("listing_lines")
+CHECKED_LISTING_LINES = _checked_listings("listing_lines")
 
 CLEAN_LISTING_FILES = _kept_listings("listing_lines", "line_id")
 
@@ -80,7 +80,7 @@ IN_CATEGORY = f"coalesce(list_has_any(string_split(categories, ', '), {WANTED_CA
 CATEGORY_SET = "list_sort(list_distinct([c FOR c IN string_split(categories, ', ') IF c != '']))"
 NORMALIZED = f"* REPLACE ('TNT' AS city, array_to_string({CATEGORY_SET}, ', ') AS categories)"
 
-JUDGED_BUSINESS_LINES = f"""
+CHECKED_BUSINESS_LINES = f"""
 SELECT *, {", ".join(_json_value(field.name, field.dataType) for field in schemas.BUSINESSES)},
     CASE
         WHEN record IS NULL THEN 'malformed'
@@ -94,9 +94,9 @@ FROM (
 
 CLEAN_BUSINESS_FILES = f"""
 SELECT {NORMALIZED}
-FROM (SELECT line_id, {BUSINESS_COLUMNS} FROM ({JUDGED_BUSINESS_LINES}) WHERE reason IS NULL)"""
+FROM (SELECT line_id, {BUSINESS_COLUMNS} FROM ({CHECKED_BUSINESS_LINES}) WHERE reason IS NULL)"""
 
-JUDGED_CRIME_LINES = f"""
+CHECKED_CRIME_LINES = f"""
 SELECT *, {typed_fields(schemas.CRIME_LAYOUT)},
     CASE
         WHEN {_TEXT} = (SELECT arg_min({_TEXT}, line_id) FROM crime_lines) THEN 'header'
@@ -105,12 +105,12 @@ SELECT *, {typed_fields(schemas.CRIME_LAYOUT)},
     END AS reason
 FROM (SELECT *, {csv_fields(_TEXT)} AS fields FROM crime_lines)"""
 
-CLEAN_CRIME_FILES = f"SELECT line_id, {CRIME_COLUMNS} FROM ({JUDGED_CRIME_LINES}) WHERE reason IS NULL"
+CLEAN_CRIME_FILES = f"SELECT line_id, {CRIME_COLUMNS} FROM ({CHECKED_CRIME_LINES}) WHERE reason IS NULL"
 
 _FEATURE_LAYOUT = {at: (field.name, field.dataType) for at, field in enumerate(schemas.FEATURE_TABLE)}
 HAS_NULL_FEATURE = f"({' OR '.join(f'{name} IS NULL' for name in schemas.FEATURE_TABLE.names)})"
 
-JUDGED_FEATURE_LINES = f"""
+CHECKED_FEATURE_LINES = f"""
 SELECT *, {typed_fields(_FEATURE_LAYOUT)},
     CASE
         WHEN len(fields) != 12 THEN 'malformed'
@@ -120,15 +120,15 @@ SELECT *, {typed_fields(_FEATURE_LAYOUT)},
     END AS reason
 FROM (SELECT *, string_split({_TEXT}, ',') AS fields FROM feature_lines)"""
 
-VALID_FEATURE_ROWS = f"SELECT line_id, {FEATURE_COLUMNS} FROM ({JUDGED_FEATURE_LINES}) WHERE reason IS NULL"
+VALID_FEATURE_ROWS = f"SELECT line_id, {FEATURE_COLUMNS} FROM ({CHECKED_FEATURE_LINES}) WHERE reason IS NULL"
 
 QUARANTINE_REJECTED_LINES = " UNION ALL ".join(
-    f"SELECT '{source}' AS source, line_id, file_name, reason, line FROM ({judged}) WHERE reason IS NOT NULL"
-    for source, judged in {
-        "listing_lines": JUDGED_LISTING_LINES,
-        "business_lines": JUDGED_BUSINESS_LINES,
-        "crime_lines": JUDGED_CRIME_LINES,
-        "feature_lines": JUDGED_FEATURE_LINES,
+    f"SELECT '{source}' AS source, line_id, file_name, reason, line FROM ({checked}) WHERE reason IS NOT NULL"
+    for source, checked in {
+        "listing_lines": CHECKED_LISTING_LINES,
+        "business_lines": CHECKED_BUSINESS_LINES,
+        "crime_lines": CHECKED_CRIME_LINES,
+        "feature_lines": CHECKED_FEATURE_LINES,
     }.items()
 )
 
@@ -191,9 +191,9 @@ UPSERT_BUSINESS_DELIVERY = _merged(
     f"""SELECT {_present_columns(schemas.BUSINESSES)}
     FROM ({CLEAN_BUSINESS_FILES})
     WHERE line_id IN (
-        SELECT max(line_id) FROM ({JUDGED_BUSINESS_LINES}) WHERE business_id IS NOT NULL GROUP BY business_id
+        SELECT max(line_id) FROM ({CHECKED_BUSINESS_LINES}) WHERE business_id IS NOT NULL GROUP BY business_id
     )""",
-    f"({JUDGED_BUSINESS_LINES})",
+    f"({CHECKED_BUSINESS_LINES})",
     "business_id",
 )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nearstay.jobs import pricing, training
 from nearstay.models import evaluation, scaling
 from nearstay.models.price_model import NoTrainingRows, PriceModel
-from nearstay.models.saved import LinearWeights
+from nearstay.models.saved import LinearWeights, Model
 from nearstay.plans import inputs
 from nearstay.sources.staged import write_staged_tables
 from nearstay.sources.tables import export_results, read_table, table_path
@@ -34,12 +34,15 @@ def raw_files_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_with_trained_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for every request, from the tree that the training job saves."""
     folder = scratch_folder(spark)
-    try:
-        training.train(spark, table_path(data_dir, "feature_lines"), f"{folder}/model", "tree")
-        model = PriceModel.load(f"{folder}/model")
-    except NoTrainingRows:
-        model = LinearWeights()
-    pricer = pricing.Pricer(inputs.tables(spark, data_dir), model)
+
+    def train_and_reload() -> Model:
+        try:
+            training.train(spark, table_path(data_dir, "feature_lines"), f"{folder}/model", "tree")
+        except NoTrainingRows:
+            return LinearWeights()
+        return PriceModel.load(f"{folder}/model")
+
+    pricer = pricing.Pricer.prepare(inputs.tables(spark, data_dir), train_and_reload)
     quotes = pricer.quote(read_table(spark, data_dir, "price_requests"))
     answers = quotes.selectExpr("request_id", "predicted_price IS NOT NULL AS priced", "predicted_price")
     return export_results(answers, f"{folder}/quotes")

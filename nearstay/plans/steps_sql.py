@@ -16,37 +16,37 @@ def _text_fields(schema: StructType) -> str:
 
 SCAN_LISTINGS_CSV = f"""
 SELECT {_text_fields(schemas.RAW_LISTINGS)}, fields[1] IS NOT DISTINCT FROM 'id' AS is_header
-FROM ({ingest.JUDGED_LISTING_LINES})"""
+FROM ({ingest.CHECKED_LISTING_LINES})"""
 
 SCAN_CRIMES_CSV = f"""
 SELECT {_text_fields(schemas.RAW_CRIMES)}, reason IS NOT DISTINCT FROM 'header' AS is_header
-FROM ({ingest.JUDGED_CRIME_LINES})"""
+FROM ({ingest.CHECKED_CRIME_LINES})"""
 
 SCAN_BUSINESSES_JSON = f"""
 SELECT line_id, file_name, record IS NOT NULL AS is_object, {ingest.BUSINESS_COLUMNS}
-FROM ({ingest.JUDGED_BUSINESS_LINES})"""
+FROM ({ingest.CHECKED_BUSINESS_LINES})"""
 
 SCAN_FEATURE_TABLE = f"""
 SELECT line_id, file_name, len(fields)::INT AS field_count, list_contains(fields, '') AS has_empty_field,
     {ingest.FEATURE_COLUMNS}
-FROM ({ingest.JUDGED_FEATURE_LINES})"""
+FROM ({ingest.CHECKED_FEATURE_LINES})"""
 
 FIRST_RECORD = "SELECT line_id, file_name, line FROM crime_lines ORDER BY line_id LIMIT 1"
 
 WRITE_FEATURE_TABLE = f"SELECT {ingest.FEATURE_COLUMNS} FROM ({ingest.VALID_FEATURE_ROWS})"
 
-DROP_MALFORMED_RECORDS = f"SELECT line_id, file_name, line FROM ({ingest.JUDGED_LISTING_LINES}) WHERE len(fields) = 62"
+DROP_MALFORMED_RECORDS = f"SELECT line_id, file_name, line FROM ({ingest.CHECKED_LISTING_LINES}) WHERE len(fields) = 62"
 
 DROP_HEADER_ROWS = f"""
-SELECT line_id, file_name, line FROM ({ingest.JUDGED_CRIME_LINES}) WHERE reason IS DISTINCT FROM 'header'"""
+SELECT line_id, file_name, line FROM ({ingest.CHECKED_CRIME_LINES}) WHERE reason IS DISTINCT FROM 'header'"""
 
 PROJECT_LISTINGS = f"""
-SELECT line_id, {ingest.LISTING_COLUMNS} FROM ({ingest.JUDGED_LISTING_LINES}) WHERE len(fields) = 62"""
+SELECT line_id, {ingest.LISTING_COLUMNS} FROM ({ingest.CHECKED_LISTING_LINES}) WHERE len(fields) = 62"""
 
 PROJECT_BUSINESSES = f"""
-SELECT line_id, {ingest.BUSINESS_COLUMNS} FROM ({ingest.JUDGED_BUSINESS_LINES}) WHERE record IS NOT NULL"""
+SELECT line_id, {ingest.BUSINESS_COLUMNS} FROM ({ingest.CHECKED_BUSINESS_LINES}) WHERE record IS NOT NULL"""
 
-PROJECT_CRIMES = f"SELECT line_id, {ingest.CRIME_COLUMNS} FROM ({ingest.JUDGED_CRIME_LINES}) WHERE len(fields) >= 29"
+PROJECT_CRIMES = f"SELECT line_id, {ingest.CRIME_COLUMNS} FROM ({ingest.CHECKED_CRIME_LINES}) WHERE len(fields) >= 29"
 
 ONE_ROW_PER_LISTING = ingest.LATEST_LISTING_LINES
 

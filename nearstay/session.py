@@ -36,6 +36,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows to all tasks by key.
+
+    Adaptive execution sizes tasks by bytes. It would leave a few megabytes of rows in one task,
+    even if each of those rows is about to cause much work.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

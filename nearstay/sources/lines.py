@@ -1,6 +1,6 @@
 """Delivered text files as a table of numbered lines.
 
-Cleaning judges every line alone and lets later versions of a record win, so it starts from lines
+Cleaning looks at every line alone and lets later versions of a record win, so it starts from lines
 that know their place in the delivery.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nearstay import schemas
 from nearstay.operators.joins import measured, spread_join
 from nearstay.operators.ordering import running_totals
+from nearstay.sources.workspace import write_out
 
 
 class RawFiles(NamedTuple):
@@ -32,16 +33,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def number_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFrame:
     """Number the lines of text files consecutively, in order of file path and position.
 
-    Files are read in splits, twice: once to count each split's lines and once to number them. No
+    Files are read in splits, and each split's numbers start after the lines of those before it. No
     task sees a whole file, and the numbers don't depend on where the splits fall.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    scanned = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         "_metadata.file_name",
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("scan_position"),
     )
+    # Splits follow the number of executors, which may have changed by the time of a second scan.
+    lines = write_out(scanned)
     split = ["file_path", "file_block_start"]
     splits = lines.groupBy(split).agg(
         F.min("scan_position").alias("first_position"), F.count("*").alias("lines")

@@ -14,11 +14,15 @@ from nearstay.sources.folders import hadoop_path
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder. Only a local session may do without one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        location, file_system = hadoop_path(spark, configured)
+        if not (current or "").startswith(f"{file_system.makeQualified(location)}/"):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="nearstay-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="nearstay-"))
     return context.getCheckpointDir()
 
 
@@ -48,10 +52,10 @@ def for_summing(stored: DataFrame) -> DataFrame:
 
 
 def write_out(rows: DataFrame) -> DataFrame:
-    """As `materialize`, but through Parquet files, from which Spark learns the true size.
+    """As `materialize`, but through Parquet: slower to start, yet better for bulk and for loops.
 
-    A checkpoint keeps the optimizer's size estimate. In a loop of joins that estimate is multiplied
-    with itself until merely computing it stalls the planner.
+    Readers skip the columns that they don't need, and Spark learns the true size. A checkpoint keeps
+    the old estimate, which a loop of joins multiplies with itself until the planner stalls on it.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)

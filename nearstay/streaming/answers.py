@@ -1,9 +1,12 @@
 """Answers that are given once and never taken back: price quotes and search alerts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from nearstay import schemas
 from nearstay.cleaning.feature_rows import clean_feature_rows
+from nearstay.functions.geo import NEIGHBORHOOD_KM
 from nearstay.jobs.pricing import Pricer
 from nearstay.models.saved import load_model
 from nearstay.search import SavedSearches
@@ -17,9 +20,9 @@ class PriceQuotes(StreamingJob):
     input_schema = schemas.PRICE_REQUESTS
     output_mode = "append"
 
-    def __init__(self, tables: StagedTables, model_path: str, folder: str):
+    def __init__(self, tables: StagedTables, model_path: str, folder: str, km: float = NEIGHBORHOOD_KM):
         super().__init__(tables.listings.sparkSession, folder)
-        self.pricer = Pricer(tables, load_model(self.spark, model_path))
+        self.pricer = Pricer.prepare(tables, partial(load_model, self.spark, model_path), km)
         schema = "request_id long, requested_on date, model_id long, predicted_price double"
         self.quotes = BatchLog(self.spark, f"{folder}/quotes", schema)
 

@@ -13,6 +13,7 @@ from nearstay.jobs.crime_refresh import CrimeLedger
 from nearstay.jobs.feature_build import ResumableBuild
 from nearstay.jobs.pricing import Pricer, quotes_from_raw_files
 from nearstay.models.saved import LinearWeights
+from nearstay.neighborhood.features import Neighborhoods
 from nearstay.sources.lines import RawFiles
 from nearstay.sources.staged import read_staged_tables
 from tests.helpers import (
@@ -131,7 +132,8 @@ def test_a_request_needs_reviews_and_businesses_near_but_no_crime(spark, built):
     places = [(43.7, -79.4), (43.6, -79.55), (43.8, -79.2), (None, None)]
     requests = [{"request_id": at, "latitude": lat, "longitude": lon, **ROOMS} for at, (lat, lon) in enumerate(places)]
     requests.append(requests[0] | {"request_id": 4, "beds": float("inf")})
-    pricer = Pricer(read_staged_tables(spark, f"{built}/staged"), LinearWeights([1.0] * 8, 0.5, model_id=7))
+    neighborhoods = Neighborhoods(*read_staged_tables(spark, f"{built}/staged"))
+    pricer = Pricer(neighborhoods, LinearWeights([1.0] * 8, 0.5, model_id=7))
     quotes = pricer.quote(table(spark, schemas.PRICE_REQUESTS, *requests))
     prices = [3.5 + 94 + 9 + 2 + 3 + 4.5, 3.5 + 70 + 6 + 1 + 0 + 3, None, None, None]
     assert_rows(quotes.select("request_id", "model_id", "predicted_price"), [(at, 7, p) for at, p in enumerate(prices)])
