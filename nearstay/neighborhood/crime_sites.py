@@ -3,23 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearstay.functions.geo import NEIGHBORHOOD_KM, is_valid_point
+from nearstay.functions.geo import NEIGHBORHOOD_KM
 from nearstay.operators import grid
 from nearstay.operators.components import connected_components
 from nearstay.operators.grid import POINT
 from nearstay.operators.radius import radius_join
-from nearstay.operators.site_index import SiteIndex
+from nearstay.operators.site_index import SiteIndex, per_point
 from nearstay.session import spread_out
 from nearstay.sources.workspace import materialize
 
 
 def crime_sites(crimes: DataFrame) -> DataFrame:
     """The distinct valid points, each with its smallest `object_id` and its number of crimes."""
-    return (
-        crimes.where(is_valid_point())
-        .groupBy(*POINT)
-        .agg(F.min("object_id").alias("site_id"), F.count("*").alias("crime_count"))
-    )
+    return per_point(crimes, "min(object_id) AS site_id", "count(*) AS crime_count")
 
 
 def site_pairs(listings: DataFrame, crimes: DataFrame, km: float = NEIGHBORHOOD_KM) -> DataFrame:

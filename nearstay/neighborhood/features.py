@@ -11,7 +11,7 @@ from nearstay.functions.numbers import parse_price
 from nearstay.operators.grid import POINT
 from nearstay.operators.joins import union_all
 from nearstay.operators.radius import per_place, within_radius
-from nearstay.operators.site_index import SiteIndex
+from nearstay.operators.site_index import SiteIndex, per_point
 from nearstay.sources.staged import StagedTables
 
 # Each feature in terms of the totals near a home, and a total that only its source provides.
@@ -30,6 +30,22 @@ def filter_reviewed_listings(listings: DataFrame) -> DataFrame:
     return listings.where("review_scores_rating IS NOT NULL AND review_scores_location IS NOT NULL")
 
 
+def review_totals(listings: DataFrame) -> DataFrame:
+    """The reviewed listings at each point, and the sums of their two scores."""
+    scores = ["sum(review_scores_rating) AS rating_sum", "sum(review_scores_location) AS location_sum"]
+    return per_point(filter_reviewed_listings(listings), "count(*) AS reviewed", *scores)
+
+
+def business_totals(businesses: DataFrame) -> DataFrame:
+    """The businesses at each point, how many of them are rated, and the sum of their stars."""
+    return per_point(businesses, "count(*) AS businesses", "count(stars) AS rated", "sum(stars) AS star_sum")
+
+
+def crime_totals(crimes: DataFrame) -> DataFrame:
+    """The crimes at each point."""
+    return per_point(crimes, "count(*) AS crimes")
+
+
 class Neighborhoods:
     """Counts and means around any place, from whichever of the three sources are given.
 
@@ -43,18 +59,10 @@ class Neighborhoods:
         crimes: DataFrame | None = None,
         km: float = NEIGHBORHOOD_KM,
     ):
-        sources = []
-        if listings is not None:
-            scores = ["review_scores_rating AS rating_sum", "review_scores_location AS location_sum"]
-            sources.append(filter_reviewed_listings(listings).selectExpr(*POINT, "1L AS reviewed", *scores))
-        if businesses is not None:
-            stars = ["bigint(stars IS NOT NULL) AS rated", "stars AS star_sum"]
-            sources.append(businesses.selectExpr(*POINT, "1L AS businesses", *stars))
-        if crimes is not None:
-            sources.append(crimes.selectExpr(*POINT, "1L AS crimes"))
-        points = union_all(sources)
-        totals = [name for name in points.columns if name not in POINT]
-        self._index = SiteIndex.of_points(points, dict.fromkeys(totals, "sum"), km)
+        sources = [(listings, review_totals), (businesses, business_totals), (crimes, crime_totals)]
+        sites = union_all(totals_of(rows) for rows, totals_of in sources if rows is not None)
+        totals = [name for name in sites.columns if name not in POINT]
+        self._index = SiteIndex(sites, dict.fromkeys(totals, "sum"), km)
         self._features = [f"{sql} AS {name}" for name, (sql, needs) in _FEATURES.items() if needs in totals]
 
     def describe(self, homes: DataFrame, key: str) -> DataFrame:

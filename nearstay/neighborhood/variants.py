@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from nearstay.functions.geo import NEIGHBORHOOD_KM, arc_km, is_valid_point
 from nearstay.functions.numbers import double
-from nearstay.neighborhood.features import Neighborhoods
+from nearstay.neighborhood.features import Neighborhoods, business_totals, crime_totals
 from nearstay.operators import grid
 from nearstay.operators.grid import POINT
+from nearstay.operators.joins import union_all
 from nearstay.operators.nearest import FIRST_LOOK_KM, nearest
 from nearstay.operators.radius import per_place, radius_join
-from nearstay.operators.site_index import SiteIndex
+from nearstay.operators.site_index import SiteIndex, per_point
 from nearstay.sources.staged import StagedTables
 from nearstay.sources.workspace import materialize
 
@@ -26,10 +27,9 @@ def features_by_radius(tables: StagedTables, radii_m: Sequence[int] = (500, 1000
 
 def isolation_report(tables: StagedTables, km: float = NEIGHBORHOOD_KM) -> DataFrame:
     """The listings without a business or a crime near, and how far the closest of each kind is."""
-    points = tables.businesses.selectExpr(*POINT, "true AS is_business").union(
-        tables.crimes.selectExpr(*POINT, "false")
-    )
-    index = SiteIndex(points.distinct(), {}, FIRST_LOOK_KM, by=["is_business"])
+    kinds = {True: business_totals(tables.businesses), False: crime_totals(tables.crimes)}
+    sites = union_all(rows.select(*POINT, F.lit(kind).alias("is_business")) for kind, rows in kinds.items())
+    index = SiteIndex(sites, {}, FIRST_LOOK_KM, by=["is_business"])
 
     def closest_of_each_kind(probes: DataFrame) -> DataFrame:
         asking = materialize(probes.selectExpr("*", "explode(array(true, false)) AS is_business"))
@@ -67,15 +67,14 @@ def weighted_features(tables: StagedTables, km: float = NEIGHBORHOOD_KM) -> Data
     Each distance matters here, so every near site is visited, though no pair is stored.
     """
     reviews = "if(stars IS NOT NULL AND review_count > 0, double(review_count), 0)"
-    open_businesses = tables.businesses.where("is_open = 1").selectExpr(
-        *POINT, "0L AS crimes", "1L AS businesses", f"{reviews} AS reviews", f"{reviews} * nvl(stars, 0) AS stars"
+    open_businesses = per_point(
+        tables.businesses.where("is_open = 1"),
+        "count(*) AS businesses",
+        f"sum({reviews}) AS reviews",
+        f"sum({reviews} * stars) AS stars",
     )
+    sites = union_all([open_businesses, crime_totals(tables.crimes)])
     amounts = ["crimes", "businesses", "reviews", "stars"]
-    sites = (
-        open_businesses.union(tables.crimes.selectExpr(*POINT, "1L", "0L", "0D", "0D"))
-        .groupBy(*POINT)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in amounts))
-    )
 
     def weighted_sums(probes: DataFrame) -> DataFrame:
         return (
@@ -99,9 +98,7 @@ def blurred_counts(tables: StagedTables, km: float = NEIGHBORHOOD_KM, blur_km: f
     Points are moved to the middle of those in the same small cell, which is less than `blur_km`
     away. A listing then has a fixed number of cells to look at, however dense the data are.
     """
-    points = tables.businesses.selectExpr(*POINT, "1L AS businesses", "0L AS crimes").union(
-        tables.crimes.selectExpr(*POINT, "0L", "1L")
-    )
+    points = union_all([business_totals(tables.businesses), crime_totals(tables.crimes)])
     side = 0.99 * 2 * blur_km / math.sqrt(3)
     moved = (
         grid.in_cells(grid.positioned(points, "site_"), side)

@@ -11,7 +11,7 @@ this is a single equi-join.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.functions.geo import NEIGHBORHOOD_KM, chord_km, is_valid_point
@@ -62,8 +62,7 @@ class SiteIndex:
         by: Sequence[str] = (),
     ) -> "SiteIndex":
         """Index rows of which many may share a point. They are merged before they are shuffled."""
-        sites = points.where(is_valid_point()).groupBy(*grid.POINT, *by).agg(*_merged(merges))
-        return cls(sites, merges, km, by)
+        return cls(per_point(points, *_merged(merges), by=by), merges, km, by)
 
     def attach(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows with the totals near each, null where nothing is near."""
@@ -114,7 +113,7 @@ class SiteIndex:
     def clusters(self, sites: DataFrame, side: float) -> DataFrame:
         """Sum up the sites in each part of each cell of this side."""
         parts = grid.in_cells(sites, side / SUBDIVISION).groupBy(*grid.CELL, *self.by)
-        balls = parts.agg(*map(F.expr, [*grid.enclosing_ball(), "count(*) AS members"]), *_merged(self.merges))
+        balls = parts.agg(*map(F.expr, [*grid.enclosing_ball(), "count(*) AS members", *_merged(self.merges)]))
         return grid.in_cell_order(balls, side)
 
     def _build_levels(self) -> Iterator[Level]:
@@ -140,11 +139,17 @@ class SiteIndex:
             side /= SUBDIVISION
 
 
+def per_point(rows: DataFrame, *aggregates: str, by: Sequence[str] = ()) -> DataFrame:
+    """Merge the rows at each valid point into a site with the given aggregates."""
+    return rows.where(is_valid_point()).groupBy(*grid.POINT, *by).agg(*map(F.expr, aggregates))
+
+
 def combine(parts: Sequence[DataFrame], groups: Sequence[str], merges: dict[str, str]) -> DataFrame:
     """Total the parts per group. Each is reduced in the stage that finds it, so no pair is stored."""
-    totals = [part.groupBy(*groups).agg(*_merged(merges)) for part in parts]
-    return totals[0] if len(totals) == 1 else union_all(totals).groupBy(*groups).agg(*_merged(merges))
+    aggregates = [F.expr(aggregate) for aggregate in _merged(merges)]
+    totals = [part.groupBy(*groups).agg(*aggregates) for part in parts]
+    return totals[0] if len(totals) == 1 else union_all(totals).groupBy(*groups).agg(*aggregates)
 
 
-def _merged(merges: dict[str, str]) -> list[Column]:
-    return [F.expr(f"{merge}({name}) AS {name}") for name, merge in merges.items()]
+def _merged(merges: dict[str, str]) -> list[str]:
+    return [f"{merge}({name}) AS {name}" for name, merge in merges.items()]

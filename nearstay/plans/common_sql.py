@@ -16,6 +16,11 @@ def number(text: str) -> str:
         AND isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END"""
 
 
+def is_nan(value: str) -> str:
+    """Whether a double is NaN. `isnan` can be misled by Parquet statistics, which leave NaN out."""
+    return f"({value}::TEXT LIKE '%nan')"
+
+
 def amount(text: str) -> str:
     """Money text as a double."""
     return number(f"regexp_replace({text}, '[$,]', '', 'g')")

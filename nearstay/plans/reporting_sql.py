@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from nearstay.plans.common_sql import amount, csv_fields
+from nearstay.plans.common_sql import amount, csv_fields, is_nan
 from nearstay.plans.features_sql import DESCRIBED_REQUESTS
 from nearstay.plans.ingest_sql import PARSE_LISTING_PRICES, STAGE_LISTINGS, VALID_FEATURE_ROWS
 from nearstay.plans.searching_sql import LATEST_FEATURE_ROWS
@@ -21,7 +21,8 @@ def _coordinate_quality(table: str) -> str:
     WITH classed AS (
         SELECT latitude, longitude,
             CASE
-                WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude) THEN 'missing'
+                WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
+                WHEN {is_nan("latitude")} OR {is_nan("longitude")} THEN 'missing'
                 WHEN abs(latitude) > 90 OR abs(longitude) > 180 THEN 'out_of_range'
                 WHEN latitude = 0 AND longitude = 0 THEN 'at_origin'
                 ELSE 'plausible'

@@ -1,13 +1,13 @@
 """What the queries of `searching` return, in DuckDB SQL."""
 
+from nearstay.plans.common_sql import is_nan
 from nearstay.plans.features_sql import BUILD_FEATURE_TABLE
 from nearstay.plans.ingest_sql import FEATURE_COLUMNS, HAS_NULL_FEATURE, VALID_FEATURE_ROWS
 from nearstay.plans.pricing_sql import SCORE_SAVED_MODEL
 
 
 def _passes(name: str, column: str) -> str:
-    # NaN sorts above all numbers. It is told by its text, as Parquet statistics can mislead isnan.
-    return f"coalesce(min_{name} < {column} AND {column} < max_{name} AND max_{name}::TEXT NOT LIKE '%nan', false)"
+    return f"coalesce(min_{name} < {column} AND {column} < max_{name} AND NOT {is_nan(f'max_{name}')}, false)"
 
 
 _CRIME = _passes("crime", "num_crimes_in_neighborhood")

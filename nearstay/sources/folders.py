@@ -39,4 +39,4 @@ def publish(spark: SparkSession, output: str, write: Callable[[str], object]) ->
     write(folder)
     mark, file_system = hadoop_path(spark, f"{folder}/{_MARK}")
     file_system.createNewFile(mark)
-    return mark.getParent().toString()
+    return file_system.makeQualified(mark.getParent()).toString()

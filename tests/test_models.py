@@ -13,7 +13,7 @@ from nearstay.models.price_model import NoTrainingRows, PriceModel
 from nearstay.models.saved import newest_usable
 from nearstay.models.scaling import DIVISORS
 from nearstay.operators.sampling import with_fold, with_split
-from nearstay.plans import features_sql, inputs, pricing_sql
+from nearstay.plans import features_sql, ingest_sql, inputs, pricing_sql
 from nearstay.plans.catalog import QUERIES
 from nearstay.sources.workspace import materialize
 from tests.helpers import assert_matches_sql, duck, table, write_data_dir
@@ -110,6 +110,19 @@ def test_requests_are_priced_by_the_same_tree(run, data_dir):
     np.testing.assert_allclose(quotes.predicted_price[complete], expected)
 
 
+def test_quotes_from_raw_files_follow_the_fit_to_the_built_features(run, data_dir):
+    connection = duck(data_dir)
+    training = connection.sql(features_sql.BUILD_FEATURE_TABLE).df().dropna().query("price < 1000")
+    scored = features_sql.with_borrowed_scores("FROM price_requests", ingest_sql.LATEST_LISTING_LINES)
+    sources = (ingest_sql.CLEAN_BUSINESS_FILES, ingest_sql.CLEAN_CRIME_FILES)
+    requests = connection.sql(features_sql.with_counts(scored, "request_id", *sources)).order("request_id").df()
+    expected = requests[FEATURES].replace([np.inf, -np.inf], np.nan) @ least_squares(training)
+
+    quotes = run("raw_files_to_quotes", "request_id")
+    assert set(quotes.training_rows) == {len(training)}
+    np.testing.assert_allclose(quotes.predicted_price, expected, rtol=1e-8)
+
+
 def test_a_model_does_not_depend_on_the_layout_of_its_rows(run, examples):
     shuffled = examples.where("split = 'train'").repartition(5)
     predicted = PriceModel.fit(shuffled, "forest").predict(examples).orderBy("line_id").toPandas().prediction

@@ -1,5 +1,6 @@
 """Named queries against their SQL, or against the laws that they promise where no SQL fits."""
 
+import csv
 import importlib
 import math
 
@@ -64,6 +65,13 @@ def test_versions_are_reduced_before_the_shuffle(spark, tiny_data_dir, capsys):
     assert "amenities" not in below_the_shuffle
 
 
+def test_formatted_businesses_read_back(run, ask):
+    records = list(csv.reader(run("format_delimited", "business_id").line))
+    businesses = ask(ingest_sql.STAGE_BUSINESSES, "business_id")
+    assert {len(record) for record in records} == {10}
+    assert [record[1] for record in records] == list(businesses.name.fillna(""))
+
+
 def test_a_sample_is_a_tenth_of_the_listings(run, ask):
     sample, listings = run("sample_listings", "id"), ask(ingest_sql.STAGE_LISTINGS, "id")
     assert abs(len(sample) - len(listings) / 10) <= 1.5 * math.sqrt(len(listings)) + 1
