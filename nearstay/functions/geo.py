@@ -29,9 +29,10 @@ def chord_km(arc: str) -> str:
 
 
 def arc_km(chord: str) -> str:
-    """The inverse of `chord_km`."""
+    """The inverse of `chord_km`. Up to 3 km, two terms of its series are as exact and much faster."""
     diameter = double(2 * EARTH_RADIUS_KM)
-    return f"({diameter} * asin(least({chord} / {diameter}, 1)))"
+    series = f"{chord} * (1D + {chord} * {chord} * {double(1 / (24 * EARTH_RADIUS_KM**2))})"
+    return f"if({chord} < 3D, {series}, {diameter} * asin(least({chord} / {diameter}, 1D)))"
 
 
 def map_tile_x(longitude: str, zoom: str) -> str:

@@ -87,7 +87,7 @@ class PriceModel:
 
 
 def in_fixed_order(rows: DataFrame, extra_inputs: Sequence[str] = ()) -> DataFrame:
-    """Lay the training rows out by their content alone.
+    """Lay the training rows out by their line numbers, or else their ids, and nothing else.
 
     Spark ML draws its samples partition by partition. With this layout the same rows give the same
     model, however their files were split and whatever the size of the cluster.
@@ -96,5 +96,6 @@ def in_fixed_order(rows: DataFrame, extra_inputs: Sequence[str] = ()) -> DataFra
     if not count:
         raise NoTrainingRows
     tasks = max(min(math.ceil(count / 25_000), 64), math.ceil(count / 1_000_000))
-    inputs = ["id", *FEATURES, *extra_inputs]
-    return rows.selectExpr(*inputs, "price").repartition(tasks, *inputs).sortWithinPartitions(*inputs, "price")
+    key = "line_id" if "line_id" in rows.columns else "id"
+    columns = [key, *FEATURES, *extra_inputs, "price"]
+    return rows.selectExpr(*columns).repartition(tasks, key).sortWithinPartitions(*columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.cleaning.businesses import DEFAULT_SCOPE, Scope
-from nearstay.functions.geo import NEIGHBORHOOD_KM, is_valid_point
+from nearstay.functions.geo import NEIGHBORHOOD_KM, arc_km, is_valid_point
 from nearstay.operators import grid
 from nearstay.operators.grid import POINT
 from nearstay.operators.nearest import FIRST_LOOK_KM, nearest, nearest_within
@@ -52,8 +52,8 @@ def business_mix(
         groups = [*probes.columns, "category"]
         if len(index.levels) == 1:
             # With no cluster in the index, counting visits every site and can note the closest.
-            pairs = [part.selectExpr("*", f"{grid.DISTANCE_KM} AS distance_km") for part in index.matches(probes)]
-            return combine(pairs, groups, sums | {"distance_km": "min"})
+            pairs = [part.selectExpr("*", f"{grid.GAP_KM} AS gap") for part in index.matches(probes)]
+            return combine(pairs, groups, sums | {"gap": "min"}).selectExpr("*", f"{arc_km('gap')} AS distance_km")
         totals = materialize(index.totals(probes))
         return totals.join(nearest_within(index, totals.select(groups)), groups)
 

@@ -113,8 +113,10 @@ def incident_estimates(listings: DataFrame, crimes: DataFrame, km: float = NEIGH
 
     def index_scattered() -> SiteIndex:
         scattered = measured(incidents.where("scattered").select("event_id"))
+        # A shuffle would send all copies of an offence to one task; a broadcast leaves them in place.
+        candidates = offences if scattered.fits_broadcast() else offences.distinct()
         sites = (
-            spread_join(offences, scattered, ["event_id"], "semi")
+            spread_join(candidates, scattered, ["event_id"], "semi")
             .groupBy(*POINT)
             .agg(F.hll_sketch_agg("event_id", SKETCH_BITS).alias("sketch"))
         )

@@ -65,8 +65,8 @@ def spread_join(left: DataFrame, right: Measured, keys: Sequence[str], how: str
 
     A small right side is broadcast. Otherwise each hot key is salted: its rows are dealt into
     pieces on both sides, and each pair of pieces is joined under a key of its own. For any but an
-    inner join, the right side should have few rows per key. A stream's keys can't be counted
-    ahead, so it is joined without salt.
+    inner join, the right side should have few rows per key. Exact copies of a row stay in one
+    piece, so merge them first. A stream's keys can't be counted ahead, and it gets no salt.
     """
     keys = list(keys)
     if right.fits_broadcast() or left.isStreaming:

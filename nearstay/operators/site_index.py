@@ -21,9 +21,11 @@ from nearstay.operators.joins import Measured, measured, row_bytes, spread_join,
 from nearstay.operators.radius import per_place
 from nearstay.sources.workspace import for_summing, materialize
 
-# A further level is built when some cell has more sites than CROWDED_SITES. It then takes in every
-# cell with more than LEAF_SITES, cut into SUBDIVISION parts along each axis.
-CROWDED_SITES = 2048
+# A level costs a few stages, so one is added only when the cells with more than CROWDED_SITES hold
+# more than WORTHWHILE_PAIRS pairs of sites. It then takes in every cell with more than LEAF_SITES,
+# cut into SUBDIVISION parts along each axis.
+CROWDED_SITES = 512
+WORTHWHILE_PAIRS = 2**25
 LEAF_SITES = 128
 SUBDIVISION = 8
 
@@ -124,11 +126,11 @@ class SiteIndex:
                 F.expr("count(*) AS sites"), F.expr(f"sum({row_bytes(sites)}) AS bytes")
             )
             census = cells.selectExpr(
-                "nvl(max(sites), 0) AS most_sites",
+                f"nvl(sum(pow(sites, 2)) FILTER (WHERE sites > {CROWDED_SITES}), 0) AS crowded_pairs",
                 "nvl(sum(bytes), 0) AS all_bytes",
                 f"nvl(sum(bytes) FILTER (WHERE sites <= {LEAF_SITES}), 0) AS sparse_bytes",
             ).first()
-            if census.most_sites <= CROWDED_SITES or side < SMALLEST_SIDE_KM:
+            if census.crowded_pairs <= WORTHWHILE_PAIRS or side < SMALLEST_SIDE_KM:
                 yield Level(side, Measured(sites, census.all_bytes), None)
                 return
             crowded = measured(cells.where(f"sites > {LEAF_SITES}").selectExpr(*cell))

@@ -1,7 +1,8 @@
 """Session defaults, and helpers for running work in a session."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -31,6 +32,19 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session doesn't make itself."""
+    added = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in added.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

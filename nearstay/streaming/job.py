@@ -1,5 +1,6 @@
 """What all streaming jobs share: saved progress, and batches that are applied exactly once."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -8,10 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from nearstay.session import small_table
+from nearstay.session import small_table, unless_configured
 from nearstay.sources.folders import publish, published
 from nearstay.sources.workspace import materialize
 
+# With no watermark, state has an entry for every id ever seen. It belongs on disk, not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamingJob(ABC):
     """A job that follows an inbox of Parquet files and keeps its progress and results in `folder`.
@@ -41,14 +50,16 @@ class StreamingJob(ABC):
     def start(self, inbox: str, max_files_per_batch: int = 10_000, **trigger) -> StreamingQuery:
         """Continue from the saved progress. `trigger` is that of `DataStreamWriter.trigger`."""
         reader = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", max_files_per_batch)
-        return (
+        writer = (
             self.transform(reader.parquet(inbox))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._take_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
-            .start()
         )
+        # A query takes its own copy of the settings when it starts.
+        with unless_configured(self.spark, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, inbox: str) -> None:
         """Process everything that has arrived, then stop."""
@@ -57,7 +68,15 @@ class StreamingJob(ABC):
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark saves its state as the batch is computed. That has to happen exactly once, whether
         # `apply` reads the batch twice or, on a repeat, not at all.
-        self.apply(materialize(batch), batch_id + 1)
+        stored = materialize(batch)
+        # The batch belongs to the stream's own session, which has no adaptive execution and would
+        # write one small file per shuffle partition. A global view carries it over to ours.
+        view = f"batch_{uuid.uuid4().hex}"
+        stored.createGlobalTempView(view)
+        try:
+            self.apply(self.spark.table(f"global_temp.{view}"), batch_id + 1)
+        finally:
+            self.spark.catalog.dropGlobalTempView(view)
 
 
 def first_sightings(arrivals: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:

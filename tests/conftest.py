@@ -44,6 +44,7 @@ def configure(spark):
 def crowded(monkeypatch):
     """Make a few dozen points count as a crowd, and a few kilometers as a large area."""
     monkeypatch.setattr(site_index, "CROWDED_SITES", 24)
+    monkeypatch.setattr(site_index, "WORTHWHILE_PAIRS", 0)
     monkeypatch.setattr(site_index, "LEAF_SITES", 6)
     monkeypatch.setattr(components, "TILE_NODES", 4)
 
