@@ -7,20 +7,25 @@ from pyspark.sql import SparkSession
 
 from nearstay import schemas
 from nearstay.cleaning.businesses import DEFAULT_SCOPE, Scope
+from nearstay.cleaning.quarantine import SOURCES
 from nearstay.functions.geo import NEIGHBORHOOD_KM
-from nearstay.jobs import feature_build, pricing, recommending, training
+from nearstay.jobs import deliveries, feature_build, pricing, recommending, training
 from nearstay.models.evaluation import mean_squared_error
 from nearstay.models.price_model import KINDS
 from nearstay.models.saved import load_model
 from nearstay.plans.catalog import QUERIES
 from nearstay.search import Search
 from nearstay.session import get_session
-from nearstay.sources.lines import RawFiles
+from nearstay.sources.lines import RawFiles, read_lines
 from nearstay.sources.staged import read_staged_tables
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
 _HOME = ("latitude", "longitude", "bathrooms", "bedrooms", "beds")
+_MERGES = {
+    "listings": (deliveries.listings_table, deliveries.merge_listings),
+    "businesses": (deliveries.businesses_table, deliveries.merge_businesses),
+}
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,6 +70,19 @@ def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     recommending.answer_search(spark, args.features, search, args.output)
 
 
+def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the lines of a delivery that cleaning would drop, and print how many by reason."""
+    rejected = deliveries.quarantine(spark, {args.source: args.delivery}, args.output)
+    rejected.groupBy("reason").count().show()
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a delivery into a stored table, which may be new, and print what became of its rows."""
+    open_table, merge_into = _MERGES[args.kind]
+    merged = merge_into(open_table(spark, args.table), read_lines(spark, args.delivery))
+    merged.groupBy("change_type").count().show()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query over a data folder and write its result as Parquet."""
     QUERIES[args.name](spark, args.data).write.parquet(args.output)
@@ -104,6 +122,10 @@ def _parser() -> argparse.ArgumentParser:
         flag = f"--{name.replace('_', '-')}"
         options.add_argument(flag, type=float, nargs=2, default=bounds, metavar=("MIN", "MAX"))
 
+    command(quarantine, "delivery", "output").add_argument("source", choices=SOURCES)
+
+    command(merge, "delivery", "table").add_argument("kind", choices=_MERGES)
+
     command(query, "data", "output").add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser
 

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -22,6 +22,9 @@ TREE_MODELS = {
 }
 _SHARED_SETTINGS = {"labelCol": "price", "impurity": "variance", "maxBins": 32, "seed": 11}
 
+# A bootstrap sample of fewer rows may be empty, and a tree grown on nothing predicts a price of 0.
+_MIN_BOOTSTRAP_ROWS = 30
+
 # From the simplest to the most elaborate. `mean` predicts the mean price, as a yardstick.
 KINDS = ("mean", "linear", *TREE_MODELS)
 
@@ -56,9 +59,9 @@ class PriceModel:
             raise ValueError(f"Unknown kind of model {kind!r}; choose from {', '.join(KINDS)}.")
         scaling = scaler(divisors)
         if kind in TREE_MODELS:
-            estimator, defaults = TREE_MODELS[kind]
-            stages = [scaling, assembler(extra_inputs), estimator(**_SHARED_SETTINGS | defaults | settings)]
-            return cls(Pipeline(stages=stages).fit(in_fixed_order(rows, extra_inputs)))
+            count = rows.count()
+            stages = [scaling, assembler(extra_inputs), _tree_estimator(kind, count, settings)]
+            return cls(Pipeline(stages=stages).fit(in_fixed_order(rows, count, extra_inputs)))
         if kind == "linear":
             count, sums = moments(scaling.transform(rows), [*SCALED, "price"])
             formula = weighted_sum(SCALED, fit_weights(sums)[0])
@@ -86,13 +89,19 @@ class PriceModel:
         )
 
 
-def in_fixed_order(rows: DataFrame, extra_inputs: Sequence[str] = ()) -> DataFrame:
-    """Lay the training rows out by their line numbers, or else their ids, and nothing else.
+def _tree_estimator(kind: str, count: int, settings: dict) -> Estimator:
+    estimator, defaults = TREE_MODELS[kind]
+    if kind == "forest":
+        defaults = defaults | {"bootstrap": count >= _MIN_BOOTSTRAP_ROWS}
+    return estimator(**_SHARED_SETTINGS | defaults | settings)
+
+
+def in_fixed_order(rows: DataFrame, count: int, extra_inputs: Sequence[str] = ()) -> DataFrame:
+    """Lay `count` training rows out by their line numbers, or else their ids, and nothing else.
 
     Spark ML draws its samples partition by partition. With this layout the same rows give the same
     model, however their files were split and whatever the size of the cluster.
     """
-    count = rows.count()
     if not count:
         raise NoTrainingRows
     tasks = max(min(math.ceil(count / 25_000), 64), math.ceil(count / 1_000_000))

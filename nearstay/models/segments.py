@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearstay.models.price_model import NoTrainingRows, in_fixed_order
+from nearstay.models.price_model import in_fixed_order
 from nearstay.models.scaling import SCALED, assemble_features
 from nearstay.session import concurrently
 from nearstay.sources.workspace import materialize
@@ -18,10 +18,10 @@ def with_segments(homes: DataFrame, segments: int = 8, starts: int = 3) -> DataF
     K-means can settle on a poor answer, so it is started several times and the best run is kept.
     """
     homes = materialize(homes)
-    try:
-        vectors = assemble_features(in_fixed_order(homes)).select("features")
-    except NoTrainingRows:
+    count = homes.count()
+    if not count:
         return homes.selectExpr("*", "0 AS segment", "0D AS squared_distance")
+    vectors = assemble_features(in_fixed_order(homes, count)).select("features")
     runs = (KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment") for seed in range(starts))
     models = concurrently(homes.sparkSession, (partial(run.fit, vectors) for run in runs))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -175,6 +175,20 @@ def test_every_dropped_line_is_quarantined_with_its_reason(spark, raw, tmp_path)
     assert_rows(counts, [("first.csv", 3, 3), ("second.csv", 2, 3), ("all.json", 4, 3), ("all.csv", 5, 4)])
 
 
+def test_a_delivery_is_checked_and_merged_from_the_command_line(spark, raw, tmp_path, capsys):
+    cli.main(["quarantine", "listing_lines", f"--delivery={raw.listings}", f"--output={tmp_path}/rejected"])
+    assert "unpriced" in capsys.readouterr().out
+    cli.main(["merge", "listings", f"--delivery={raw.listings}", f"--table={tmp_path}/listings"])
+    assert "inserted" in capsys.readouterr().out
+    stored = deliveries.listings_table(spark, f"{tmp_path}/listings").read().select("id", "price")
+    assert_rows(stored, [(1, "$100.00"), (2, "$1,200.00"), (3, "$80.00"), (4, "$60.00")])
+
+
+def test_a_named_query_runs_from_the_command_line(spark, tiny_data_dir, tmp_path):
+    cli.main(["query", "profile_features", f"--data={tiny_data_dir}", f"--output={tmp_path}/profile"])
+    assert spark.read.parquet(f"{tmp_path}/profile").count() == 9
+
+
 def test_only_an_empty_review_rate_becomes_zero(spark):
     rates = ["", '""', "NaN", "1.5\r"]
     cleaned = clean_listings(lines_table(spark, *(listing_line(reviews_per_month=rate) for rate in rates)))
