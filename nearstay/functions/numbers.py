@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 _DECIMAL_TEXT = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _INTEGER_TEXT = r"^ *+[+-]?\d++ *+\z"
+_PLAIN_FIELDS = r"^[-.\d]++(?:,[-.\d]++)*+\z"
 
 
 def double(value: float) -> str:
@@ -25,14 +26,22 @@ def finite(number: str) -> str:
     return f"nanvl({number} % double('inf'), null)"
 
 
-def parse_number(text: str) -> str:
+def is_plain(line: str) -> str:
+    """Whether every comma-separated field is made of digits, dots and minus signs, and is not empty.
+
+    A cast misreads no such field, so one test of the line spares the parsers a test of each field.
+    """
+    return f"({line} RLIKE r'{_PLAIN_FIELDS}')"
+
+
+def parse_number(text: str, plain: str = "false") -> str:
     """Finite decimal text, with optional sign, fraction, exponent and outer spaces."""
-    return finite(f"try_cast(if({text} RLIKE r'{_DECIMAL_TEXT}', {text}, null) AS double)")
+    return finite(f"try_cast(if({plain} OR {text} RLIKE r'{_DECIMAL_TEXT}', {text}, null) AS double)")
 
 
-def parse_integer(text: str, sql_type: str = "bigint") -> str:
+def parse_integer(text: str, sql_type: str = "bigint", plain: str = "false") -> str:
     """Digits with optional sign and outer spaces, if they fit the type."""
-    return f"if({text} RLIKE r'{_INTEGER_TEXT}', try_cast({text} AS {sql_type}), null)"
+    return f"if({plain} OR {text} RLIKE r'{_INTEGER_TEXT}', try_cast({text} AS {sql_type}), null)"
 
 
 def parse_price(text: str) -> str:
@@ -40,14 +49,14 @@ def parse_price(text: str) -> str:
     return parse_number(f"replace(replace({text}, '$'), ',')")
 
 
-def parse_as(text: str, data_type: T.DataType) -> str:
-    """The text read as a value of the given type."""
+def parse_as(text: str, data_type: T.DataType, plain: str = "false") -> str:
+    """The text read as a value of the given type. `plain` may tell that its line `is_plain`."""
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.DoubleType):
-        return parse_number(text)
+        return parse_number(text, plain)
     if isinstance(data_type, T.IntegralType):
-        return parse_integer(text, data_type.simpleString())
+        return parse_integer(text, data_type.simpleString(), plain)
     return f"try_cast({text} AS {data_type.simpleString()})"
 
 

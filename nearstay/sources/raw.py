@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from nearstay import schemas
 from nearstay.functions.delimited import field_count, parse_csv, without_carriage_return
 from nearstay.functions.json_objects import is_one_object, object_value, parse_object
-from nearstay.functions.numbers import parse_as
+from nearstay.functions.numbers import is_plain, parse_as
 from nearstay.sources.lines import first_record
 
 _TEXT = without_carriage_return("line")
@@ -62,9 +62,9 @@ def scan_businesses(lines: DataFrame) -> DataFrame:
 
 def scan_features(lines: DataFrame) -> DataFrame:
     """Feature lines, which know no quoting, with their 12 numbers; an unreadable one is null."""
-    split = computed_once(lines, fields=f"split({_TEXT}, ',')")
+    split = computed_once(lines, fields=f"split({_TEXT}, ',')", plain=is_plain(_TEXT))
     numbers = {
-        field.name: parse_as(f"get(fields, {at})", field.dataType)
+        field.name: parse_as(f"get(fields, {at})", field.dataType, "plain")
         for at, field in enumerate(schemas.FEATURE_TABLE)
     }
     return computed_once(split, **numbers).selectExpr(

@@ -2,6 +2,7 @@
 
 import json
 import math
+from itertools import product
 from random import Random
 
 import pytest
@@ -32,6 +33,16 @@ def test_integers_have_no_fraction_and_fit_their_type(spark):
     assert evaluate(spark, lambda text: numbers.parse_as(text, schemas.INT), narrow) == narrow
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("data_type", [schemas.DOUBLE, schemas.LONG])
+def test_the_shortcut_for_plain_text_changes_no_number(spark, configure, ansi, data_type):
+    configure("spark.sql.ansi.enabled", ansi)
+    texts = ["".join(letters) for length in range(5) for letters in product("-.07d ", repeat=length)]
+    texts += ["9" * 19, "9" * 400]
+    quick = evaluate(spark, lambda text: numbers.parse_as(text, data_type, numbers.is_plain(text)), texts)
+    assert quick == evaluate(spark, lambda text: numbers.parse_as(text, data_type), texts)
+
+
 def test_prices(spark):
     expected = {"$85.00": 85, "85.00": 85, "$1,200.00": 1200, " $ 74.99 ": 74.99, "-$5": -5}
     expected |= dict.fromkeys(["N/A", "", "€90", "ask", "$", None])
