@@ -28,10 +28,13 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
-def sized(rows: DataFrame) -> Measured:
-    """Store the rows and add up their size, so that a join may broadcast them if they are few."""
+def sized(rows: DataFrame, row_size: str | None = None) -> Measured:
+    """Store the rows and add up their size, so that a join may broadcast them if they are few.
+
+    Rows with nested columns need `row_size`, the SQL for one row's bytes.
+    """
     rows = stored(rows)
-    return Measured(rows, rows.selectExpr(f"sum({row_bytes(rows)})").first()[0] or 0)
+    return Measured(rows, rows.selectExpr(f"sum({row_size or row_bytes(rows)})").first()[0] or 0)
 
 
 def texts(docs: DataFrame) -> DataFrame:
@@ -39,23 +42,21 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
 
 
-def one_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Leave out rows with a null key, and keep the greatest of those that share one.
+def one_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Leave out rows with a null key. Of those that share one, keep the greatest by `order`, then as JSON.
 
-    Repeats are found from the keys alone, so the other rows are not shuffled for them.
+    Repeats are found from the keys alone, so the other rows are not shuffled for a few of them.
     """
     rows = rows.where(F.col(key).isNotNull())
     repeated = sized(rows.groupBy(key).count().where("count > 1").select(key))
     if repeated.size_bytes == 0:
         return rows
+    packed = rows.select(key, F.struct("*").alias("row"), F.struct(*order).alias("precedence"))
+    greatest = F.expr("max_by(row, struct(precedence, to_json(row))) AS row")
     if not repeated.fits_broadcast():
-        return _greatest(rows, key)
-    affected, others = (rows.join(repeated.hinted(), key, how) for how in ("left_semi", "left_anti"))
-    return others.unionByName(_greatest(affected, key))
-
-
-def _greatest(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+        return packed.groupBy(key).agg(greatest).select("row.*")
+    affected, others = (packed.join(repeated.hinted(), key, how) for how in ("left_semi", "left_anti"))
+    return others.select("row.*").union(affected.groupBy(key).agg(greatest).select("row.*"))
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
     A row without an id takes no part. Rows that share an id are one document, with the greatest text.
     """
-    return one_per_id(texts(docs), "doc_id")
+    return one_per_id(texts(docs), "doc_id", "text")
 
 
 @dataclass(frozen=True)

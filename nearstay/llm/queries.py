@@ -2,10 +2,13 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nearstay.llm import packing, token_files, top_k
+from nearstay.llm import packing, repeats, token_files, top_k
 from nearstay.llm.corpus import read, stored
+from nearstay.llm.language_model import LanguageModel
+from nearstay.llm.near_duplicates import near_duplicate_classes
 from nearstay.llm.tokenizing import Encoder
 from nearstay.sources.workspace import scratch_folder
 
@@ -17,6 +20,26 @@ def byte_bpe(spark: SparkSession, end_id: int, tokenizer_dir: str | None = None)
     return Encoder(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), end_id)
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a row is in the one of `folds` parts, by `doc_id`, that models don't learn from."""
+    return F.expr(f"crc32(CAST(doc_id AS STRING)) % {folds} <=> 2").alias("held_out")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by a bigram model of six sevenths of them, beside a unigram baseline."""
+    docs = read(spark, data_dir, "documents")
+    model = LanguageModel.fit(docs.where(~is_held_out(7)))
+    train_tokens = F.lit(model.totals.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", is_held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its class of exact and near copies, named after the first of them."""
+    return near_duplicate_classes(read(spark, data_dir, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest quantized inner product."""
     vectors = stored(top_k.quantized_vectors(read(spark, data_dir, "embeddings")))
@@ -37,3 +60,14 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(read(spark, data_dir, "documents"), folder, byte_bpe(spark, end_id=0))
     written = token_files.read_token_files(spark, folder)
     return written.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses of 100-byte strings that occur earlier, and a digest of what it keeps."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )

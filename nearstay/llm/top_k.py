@@ -78,7 +78,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     lists = (f"CAST({name} AS ARRAY<BIGINT>) AS {name}" for name in ("terms", "weights"))
     typed = vectors.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", *lists)
     is_whole = "size(terms) = size(weights) AND forall(concat(terms, weights), x -> x IS NOT NULL)"
-    return one_per_id(typed.where(is_whole), "vec_id")
+    return one_per_id(typed.where(is_whole), "vec_id", "terms", "weights")
 
 
 def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
