@@ -4,7 +4,7 @@ Lists of numbers travel through Spark as binary values. In a task, a column of t
 with `bounds`: row i holds the values from bounds[i] up to bounds[i + 1].
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,11 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
             yield batch.slice(start, end - start)
 
 
+def by_blocks(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Compute a value for each of at least one text, a block at a time."""
+    return pa.concat_arrays([compute(block["text"]) for block in blocks([pa.record_batch({"text": texts})])])
+
+
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of a string or binary column without nulls."""
     if isinstance(column, pa.ChunkedArray):

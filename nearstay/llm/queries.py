@@ -5,14 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearstay.llm import packing, repeats, token_files, top_k
+from nearstay.llm import packing, quality, repeats, token_files, top_k
 from nearstay.llm.corpus import read, stored
+from nearstay.llm.domains import DomainClassifier
 from nearstay.llm.language_model import LanguageModel
+from nearstay.llm.mixing import Mixture
 from nearstay.llm.near_duplicates import near_duplicate_classes
+from nearstay.llm.secret_scan import PATTERNS, SecretScanner
 from nearstay.llm.tokenizing import Encoder
 from nearstay.sources.workspace import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+QUALITY_THRESHOLD = 0.7
 
 
 def byte_bpe(spark: SparkSession, end_id: int, tokenizer_dir: str | None = None) -> Encoder:
@@ -25,6 +29,22 @@ def is_held_out(folds: int) -> Column:
     return F.expr(f"crc32(CAST(doc_id AS STRING)) % {folds} <=> 2").alias("held_out")
 
 
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled good, but for the quarter that is held out."""
+    return read(spark, data_dir, "labels").where((F.col("quality") == 1) & ~is_held_out(4)).select("doc_id")
+
+
+def language_mixture(docs: DataFrame, max_rate: float) -> Mixture:
+    """Rates at which each language's tokens follow the square root of its supply, by what the texts say."""
+    return Mixture.fit(docs, DomainClassifier.fit(docs, "lang"), max_rate=max_rate)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned from the good labels alone, and the verdict."""
+    scores = quality.quality_scores(read(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+    return scores.select("doc_id", is_held_out(4), "score", F.expr(f"int(score >= {QUALITY_THRESHOLD}D) AS predicted"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by a bigram model of six sevenths of them, beside a unigram baseline."""
     docs = read(spark, data_dir, "documents")
@@ -35,6 +55,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language posterior, rate and drawn copies in a mix as large as the corpus."""
+    docs = read(spark, data_dir, "documents")
+    return language_mixture(docs, max_rate=4.0).rates(docs)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its class of exact and near copies, named after the first of them."""
     return near_duplicate_classes(read(spark, data_dir, "documents"))
@@ -46,6 +72,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.top_k(vectors.where("vec_id % 100 = 0"), vectors)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches by kind, a digest of them, and all its spans as kind:start:end."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    docs = read(spark, data_dir, "documents")
+    counts = (f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PATTERNS)
+    matched = listed("filter(spans, span -> span.kind != 'tagged')")
+    found = SecretScanner.fit(docs).scan(docs)
+    return found.selectExpr("doc_id", *counts, f"sha2({matched}, 256) AS base_sha256", f"{listed('spans')} AS spans")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2048 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(read(spark, data_dir, "documents"), byte_bpe(spark, end_id=1))
