@@ -1,102 +1,125 @@
 """Token ids from a `tokenizers` vocabulary file, with each distinct word encoded once per task.
 
 A byte-level BPE splits a text by a pattern and encodes the parts independently. Cutting a text where
-that pattern is sure to split it changes no id, and the parts repeat far more than texts do.
+that pattern is sure to split it changes no id, and the parts repeat far more than texts do. Any other
+kind of tokenizer gets whole texts.
 """
 
 import json
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from nearstay.llm.arrays import blocks, bounds_of, from_binary, ranges, to_binary
+from nearstay.llm.arrays import blocks, bounds_of, from_binary, run_bounds, to_binary
 
 # Token ids are little-endian unsigned 32-bit integers wherever they are held in a binary column.
 ID_TYPE = np.dtype("<u4")
 
-# The most parts whose ids a task remembers, and the longest part that is worth it.
-REMEMBERED_PARTS = 2**19
-_REMEMBERED_CHARS = 48
+# A task remembers the ids of so many bytes of parts. Frequent parts come early, so they are among them.
+REMEMBERED_BYTES = 2**22
 
-_BLOCK_BYTES = 2**21
-_PARTS_PER_CALL = 2**12
+ENCODED_BLOCK_BYTES = 2**22
+
+# The tokenizer is fastest on strings of about this size.
+_CALL_BYTES = 2**10
+
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 class Encoder:
     """Turns texts into token ids that end in `end_id`. The vocabulary file is broadcast."""
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
-        description = Path(tokenizer_file).read_text(encoding="utf-8")
-        tokenizer = Tokenizer.from_str(description)
-        self.end_id = end_id
-        self.greatest_id = max(end_id, *tokenizer.get_vocab().values())
-        self._splits_at = _sure_splits(json.loads(description))
-        self._description = spark.sparkContext.broadcast(description)
+        description = json.loads(Path(tokenizer_file).read_bytes()) | {"padding": None, "truncation": None}
+        self._description = spark.sparkContext.broadcast(json.dumps(description))
+        vocabulary = Tokenizer.from_str(self._description.value).get_vocab()
+        self.end_id, self.greatest_id = end_id, max(end_id, *vocabulary.values())
+        self._splits_at = self._token_bytes = None
+        if _is_plain_byte_level(description):
+            added = [token["content"] for token in description["added_tokens"]]
+            self._splits_at = _sure_splits(added)
+            self._token_bytes = np.zeros(self.greatest_id + 1, np.int32)
+            for token, token_id in vocabulary.items():
+                self._token_bytes[token_id] = len(token.encode() if token in added else token)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Inside a task: block after block of the rows, with the ids and bounds of their `text`."""
-        tokenizer, remembered = None, {}
-        for block in blocks(batches, _BLOCK_BYTES):
-            tokenizer = tokenizer or self._tokenizer()
-            data, text_bounds = from_binary(block["text"])
-            is_cut = np.zeros(len(data) + 1, bool)
-            is_cut[1:-1] = self._splits_at.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-            is_cut[text_bounds] = True
-            cuts = np.flatnonzero(is_cut)
-            parts = to_binary(data, cuts).view(pa.string()).dictionary_encode()
-            distinct = parts.dictionary.to_numpy(zero_copy_only=False)
-            known, known_bounds = from_binary(_part_ids(tokenizer, distinct, remembered), ID_TYPE)
-            which = parts.indices.to_numpy()
-            sizes = np.diff(known_bounds)[which]
-            bounds = bounds_of(sizes)[np.searchsorted(cuts, text_bounds)]
-            ids = np.insert(known[ranges(known_bounds[which], sizes)], bounds[1:], self.end_id)
-            yield block, ids, bounds + np.arange(len(bounds))
-
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._description.value)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        return tokenizer
-
-
-def _part_ids(tokenizer: Tokenizer, parts: np.ndarray, remembered: dict[str, bytes]) -> pa.Array:
-    """The packed ids of each part. Frequent parts come early, so they are the ones remembered."""
-    packed = list(map(remembered.get, parts))
-    unknown = [at for at, ids in enumerate(packed) if ids is None]
-    for first in range(0, len(unknown), _PARTS_PER_CALL):
-        places = unknown[first : first + _PARTS_PER_CALL]
-        new = parts[places].tolist()
-        for at, part, encoding in zip(places, new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            packed[at] = np.array(encoding.ids, ID_TYPE).tobytes()
-            if len(part) <= _REMEMBERED_CHARS and len(remembered) < REMEMBERED_PARTS:
-                remembered[part] = packed[at]
-    return pa.array(packed, pa.binary())
-
-
-def _sure_splits(description: dict) -> np.ndarray:
-    """For each pair of bytes, whether the tokenizer always splits between them.
-
-    The byte-level pattern does so between a visible character and white space, and between a letter
-    and a punctuation mark. For any other kind of tokenizer, texts stay whole.
+        tokenizer, known, known_ids = None, pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        for block in blocks(batches, ENCODED_BLOCK_BYTES):
+            tokenizer = tokenizer or Tokenizer.from_str(self._description.value)
+            parts, part_bounds = self._parts(block["text"])
+            # A dictionary lists values as they first appear, so the known parts keep their numbers.
+            numbered = pa.concat_arrays([known, parts]).dictionary_encode()
+            known_ids = pa.concat_arrays([known_ids, self._part_ids(tokenizer, numbered.dictionary[len(known) :])])
+            encoded = known_ids.take(numbered.indices[len(known) :])
+            bounds = encoded.offsets.to_numpy()[part_bounds]
+            yield block, np.insert(encoded.values.to_numpy(), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+            remembered = np.searchsorted(from_binary(numbered.dictionary)[1][1:], REMEMBERED_BYTES)
+            known, known_ids = numbered.dictionary[:remembered], known_ids[:remembered]
+
+    def _parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut at every sure split, and the bounds of each text's parts."""
+        data, text_bounds = from_binary(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._splits_at is not None:
+            is_cut[1:-1] = self._splits_at.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, text_bounds)
+
+    def _part_ids(self, tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
+        """The ids of each part on its own.
+
+        Parts that a sure split would separate are encoded as one string, and told apart by the bytes that
+        their tokens cover. Each batch holds one input, since a longer one would take all cores for this task.
+        """
+        if self._splits_at is None or len(parts) == 0:
+            whole = (tokenizer.encode(text, add_special_tokens=False).ids for text in parts.to_pylist())
+            return pa.array(whole, _ID_LISTS)
+        data, bounds = from_binary(parts)
+        calls, inner = bounds[run_bounds(bounds[:-1] // _CALL_BYTES)], bounds[1:-1]
+        cuts = np.union1d(calls, inner[~self._splits_at[data[inner - 1], data[inner]]])
+        strings, calls = to_binary(data, cuts).view(pa.string()).to_pylist(), np.searchsorted(cuts, calls).tolist()
+        encoded = (
+            tokenizer.encode_batch_fast([strings[start:end]], is_pretokenized=True, add_special_tokens=False)[0].ids
+            for start, end in zip(calls, calls[1:])
+        )
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
+
+
+def _is_plain_byte_level(description: dict) -> bool:
+    """Whether tokens spell out the bytes of a text exactly, and only the usual pattern splits it."""
+    splitter, model = description["pre_tokenizer"] or {}, description["model"]
+    return (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not (splitter["add_prefix_space"] or description["normalizer"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in description["added_tokens"])
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+    )
+
+
+def _sure_splits(added_tokens: list[str]) -> np.ndarray:
+    """For each pair of bytes, whether the byte-level pattern always splits between them.
+
+    It does between a visible character and white space, and between a letter and a punctuation mark.
     """
-    splits = np.zeros((256, 256), bool)
-    splitter, added = description.get("pre_tokenizer") or {}, description.get("added_tokens", [])
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    sees_context = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if not is_byte_level or splitter["add_prefix_space"] or description.get("normalizer") or sees_context:
-        return splits
     # U+3000 is the last white space character, and U+180E is one in older versions of Unicode.
-    spaces = [char for char in map(chr, range(0x3001)) if char.isspace() or char == "\u180e"]
+    spaces = [char for char in map(chr, range(0x3001)) if char.isspace() or char == "᠎"]
     ends_visible = sorted(set(range(0x21, 0xC0)) - {char.encode()[-1] for char in spaces})
     letters = [byte for byte in range(0x80) if chr(byte).isalpha()]
     marks = [byte for byte in range(0x21, 0x7F) if not chr(byte).isalnum()]
+    splits = np.zeros((256, 256), bool)
     splits[np.ix_(ends_visible, list(b" \t\n\r"))] = True
     splits[np.ix_(letters, marks)] = True
-    for token in added:
-        content = list(token["content"].encode())
+    for content in (list(token.encode()) for token in added_tokens):
         splits[content[:-1], content[1:]] = False
     return splits
