@@ -40,7 +40,7 @@ def language_mixture(docs: DataFrame, max_rate: float) -> Mixture:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, learned from the good labels alone, and the verdict."""
+    """Each document's probability of being good, learned from the good labels alone, and if it passes."""
     scores = quality.quality_scores(read(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
     return scores.select("doc_id", is_held_out(4), "score", F.expr(f"int(score >= {QUALITY_THRESHOLD}D) AS predicted"))
 

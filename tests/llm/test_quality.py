@@ -22,7 +22,7 @@ def ids(spark, doc_ids):
     return small_table(spark, [(doc_id,) for doc_id in doc_ids], "doc_id long")
 
 
-def test_prior_and_held_out_verdicts_are_learned_without_negatives(spark):
+def test_prior_and_held_out_labels_are_learned_without_negatives(spark):
     described = describe(corpus(spark, GOOD + BAD + ODD_ROWS), ids(spark, [*range(250), 0, None, 5000]))
     model = QualityModel.fit(described)
     assert model.prior == pytest.approx(0.7, abs=0.04)

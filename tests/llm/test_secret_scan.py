@@ -81,7 +81,7 @@ def test_the_tagger_finds_unseen_secrets_that_no_pattern_matches(scanner):
 
 
 def test_clean_text_and_personal_data_are_left_alone(scanner):
-    harmless = "Reset your password today. Call +1 (555) 555-0100, ann.42@mail.example.com or 10.20.30.40 by 2031-05-06."
+    harmless = "Reset your password now. Call +1 (555) 555-0100, ann.42@mail.example.com or 10.20.30.40 by 2031-05-06."
     texts = [f"{prose(seed, 200)} {harmless} {prose(-seed, 50)}" for seed in range(1000, 1200)]
     assert not any(scanner.spans(pa.array(texts)))
 
