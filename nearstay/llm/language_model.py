@@ -47,8 +47,8 @@ class Smoothing:
     """
 
     order: int = 2
-    trust: float = 0.7
-    prior_count: float = 100.0
+    trust: float = 0.6
+    prior_count: float = 30.0
 
 
 @dataclass(frozen=True)
