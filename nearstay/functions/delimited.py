@@ -6,6 +6,9 @@ from collections.abc import Sequence
 _FIELD_AND_COMMA = r'\G([^,"]*+(?:"[^"]*+"[^,"]*+)*+),'
 _QUOTES_ENCLOSE_FIELDS = r'^[^"]*+(?:(?<![^,])(?:"[^"]*+")++(?![^,])[^"]*+)*+\z'
 
+# Spark's parser fails on more fields than this, which a line of fewer bytes can't have.
+_PARSER_FIELDS = 20_480
+
 
 def without_carriage_return(line: str) -> str:
     """The line without the carriage return that a CRLF ending leaves behind."""
@@ -33,16 +36,18 @@ def parse_csv(text: str, names: Sequence[str]) -> str:
     """A struct of a line's leading fields as text; null if the line leaves a quote open.
 
     Empty and absent fields are null. Spark's parser is fast, but it guesses when a quote stands in
-    the middle of a field. The rare lines with such quotes are therefore split by rule and quoted
-    afresh before it sees them.
+    the middle of a field, fails on a very wide line, and takes U+FFFF for the end of one. Such rare
+    lines never reach it: they are split by rule.
     """
-    quoted = f"""concat('"', replace({unquote("piece")}, '"', '""'), '"')"""
-    requoted = f"array_join(transform({split_outside_quotes(text)}, piece -> {quoted}), ',')"
-    is_regular = f"""if(contains({text}, '"'), {text} RLIKE r'{_QUOTES_ENCLOSE_FIELDS}', {text} != '')"""
+    quotes_are_regular = f"""if(contains({text}, '"'), {text} RLIKE r'{_QUOTES_ENCLOSE_FIELDS}', {text} != '')"""
+    is_regular = rf"octet_length({text}) < {_PARSER_FIELDS} AND NOT contains({text}, '￿') AND {quotes_are_regular}"
     schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
     options = """map('escape', '"', 'charToEscapeQuoteEscaping', '"',
         'columnNameOfCorruptRecord', 'misfit')"""
-    return f"from_csv(if({is_regular}, {text}, {requoted}), '{schema}', {options})"
+    pieces = f"transform({split_outside_quotes(text)}, piece -> nullif({unquote('piece')}, ''))"
+    named = ", ".join(f"get(pieces, {at}) AS {name}" for at, name in enumerate(names))
+    by_rule = f"transform(array({pieces}), pieces -> if(pieces IS NULL, null, struct({named}, {text} AS misfit)))[0]"
+    return f"if({is_regular}, from_csv({text}, '{schema}', {options}), {by_rule})"
 
 
 def field_count(record: str, names: Sequence[str]) -> str:

@@ -15,11 +15,11 @@ def is_valid_point(latitude: str = "latitude", longitude: str = "longitude") ->
 
 
 def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    """The great-circle distance between two valid points, in degrees; null if a value is null."""
+    """The great-circle distance between two valid points, in degrees; null if a value is null or not finite."""
     north, east = (f"pow(sin(radians({a} - {b}) * .5D), 2D)" for a, b in ((lat1, lat2), (lon1, lon2)))
     half_chord = f"sqrt({north} + cos(radians({lat1})) * cos(radians({lat2})) * {east})"
     # Between opposite points, floating-point error can take the half chord a hair above 1.
-    return f"({double(2 * EARTH_RADIUS_KM)} * nanvl(asin({half_chord}), pi() * .5D))"
+    return f"({double(2 * EARTH_RADIUS_KM)} * nanvl(asin(nanvl({half_chord}, null)), pi() * .5D))"
 
 
 def chord_km(arc: str) -> str:

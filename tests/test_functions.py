@@ -103,6 +103,7 @@ def split_by_hand(line):
 def test_any_line_splits_as_it_does_by_hand(spark):
     random = Random(0)
     pieces = ['"', '"', '""', ",", ",", ",", '","', "a", "é😀", " ", "\t", "\\", "\r", "\n", "#", "\0", "\ufeff"]
+    pieces.append("\uffff")
     lines = ["".join(random.choices(pieces, k=random.randrange(10))) for _ in range(20_000)]
     schema = schemas.schema(a=schemas.TEXT, b=schemas.TEXT, c=schemas.TEXT)
     for row in parse_delimited(lines_table(spark, *lines), schema).collect():
@@ -119,6 +120,18 @@ def test_very_long_lines_are_read_whole(spark):
     assert [row.b for row in parsed.orderBy("line_id").collect()] == [text, text, None]
 
 
+def test_a_line_with_very_many_fields_is_counted_and_spoils_no_other(spark):
+    lines = lines_table(spark, "a,b", "x" + ",y" * 25_000, "," * 20_478, "," * 20_479, "," * 20_480, "c,d")
+    parsed = parse_delimited(lines, schemas.schema(a=schemas.TEXT, b=schemas.TEXT)).select("field_count", "a", "b")
+    empty = [(count, None, None) for count in (20_479, 20_480, 20_481)]
+    assert list(map(tuple, parsed.collect())) == [(2, "a", "b"), (25_001, "x", "y"), *empty, (2, "c", "d")]
+
+
+def test_a_point_that_is_not_finite_has_no_distance(spark):
+    distances = (geo.haversine_km(f"double('{value}')", "0D", "0D", "0D") for value in ("nan", "inf"))
+    assert tuple(spark.range(1).selectExpr(*distances).first()) == (None, None)
+
+
 def test_formatted_records_parse_back(spark):
     rows = [(" a,b ", None, 'say "hi"\\'), (None, "#\ttab", "line\nbreak")]
     names = ["a", "b", "c"]
