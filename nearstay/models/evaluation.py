@@ -1,18 +1,13 @@
 """How far predictions are from real prices."""
 
-from itertools import batched
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearstay.functions.numbers import double
 from nearstay.models.saved import IS_USABLE, Model
-from nearstay.operators.joins import union_all
+from nearstay.operators.joins import measured, spread_join
+from nearstay.operators.ordering import running_totals
 from nearstay.schemas import FEATURES
-from nearstay.session import small_table
-
-# How many saved models are scored in one pass over the rows.
-MODELS_PER_PASS = 256
+from nearstay.sources.workspace import materialize
 
 _ERRORS = (
     "count(*) AS row_count",
@@ -51,30 +46,27 @@ def errors_by_segment(scored: DataFrame) -> DataFrame:
 
 
 def rank_saved_models(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Every saved model with its errors and its rank by `mse`. Ties go to the newer model."""
-    usable = models.where(IS_USABLE).toLocalIterator()
-    passes = [_errors_of(rows, batch) for batch in batched(usable, MODELS_PER_PASS)]
-    no_errors = "model_id long, row_count long, mse double, mae double, bias double"
-    errors = union_all(passes or [small_table(rows.sparkSession, [], no_errors)])
-    rank = "row_number() OVER (PARTITION BY usable ORDER BY mse, model_id DESC)"
-    return (
-        models.selectExpr("model_id", f"{IS_USABLE} AS usable")
-        .join(errors, "model_id", "left")
-        .fillna(0, ["row_count"])
-        .selectExpr("*", f"if(row_count > 0, {rank}, null) AS mse_rank")
-    )
+    """Every saved model with its errors and its rank by `mse`. Ties go to the newer model.
 
-
-def _errors_of(rows: DataFrame, models: tuple) -> DataFrame:
-    constants = ", ".join(
-        f"struct({model.model_id}L, {', '.join(map(double, [model.intercept, *model.weights]))})"
-        for model in models
-    )
-    weights = ", ".join(f"weight_{name}" for name in FEATURES)
+    The rows are read once. If the models are too many to broadcast, both sides meet piece by piece.
+    """
+    weights = (f"weights[{at}] AS weight_{name}" for at, name in enumerate(FEATURES))
+    usable = measured(models.where(IS_USABLE).selectExpr("model_id", "num_features", "intercept", *weights))
     prediction = " + ".join(["intercept", *(f"weight_{name} * {name}" for name in FEATURES)])
-    return (
-        rows.selectExpr("*", f"inline(array({constants})) AS (model_id, intercept, {weights})")
+    errors = (
+        spread_join(rows.withColumn("num_features", F.lit(len(FEATURES))), usable, ["num_features"])
         .selectExpr("model_id", f"price - ({prediction}) AS residual")
         .groupBy("model_id")
         .agg(*map(F.expr, _ERRORS))
+        .selectExpr("*", "~model_id AS age", "1L AS models")
+    )
+    ranked = running_totals(materialize(errors), [], ["mse", "age"], ["models"])
+    return models.join(ranked, "model_id", "left").selectExpr(
+        "model_id",
+        f"{IS_USABLE} AS usable",
+        "nvl(row_count, 0) AS row_count",
+        "mse",
+        "mae",
+        "bias",
+        "int(models_before + 1) AS mse_rank",
     )

@@ -5,13 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from nearstay.functions.numbers import double, weighted_sum
-from nearstay.models.least_squares import fit_weights, product_sums, symmetric
+from nearstay.models.least_squares import Moments
 from nearstay.models.price_model import NoTrainingRows
 from nearstay.schemas import FEATURES
 
-# The inverse hyperbolic sine acts as a logarithm that also takes zero and negative numbers.
-_INPUTS = ("1", *FEATURES, *(f"signum({name}) * asinh(abs({name}))" for name in FEATURES))
-_LOG_PRICE = "signum(price) * asinh(abs(price))"
+# The inverse hyperbolic sine acts as a logarithm that also takes zero and negative numbers. Spark's
+# own squares its argument, and is infinite for a very large one.
+_ASINH = "signum({0}) * (ln(abs({0} / 2D) + hypot({0} / 2D, .5D)) + ln(2D))"
+_INPUTS = ("1", *FEATURES, *map(_ASINH.format, FEATURES))
+_LOG_PRICE = _ASINH.format("price")
 
 
 @dataclass(frozen=True)
@@ -28,17 +30,11 @@ class PriceRanges:
 
     @classmethod
     def fit(cls, rows: DataFrame, coverage: float = 0.9) -> "PriceRanges":
-        """Learn from two passes over the rows."""
-        lowest, highest, sums = rows.selectExpr(
-            *(f"{sql} AS input_{at}" for at, sql in enumerate(_INPUTS)), f"{_LOG_PRICE} AS log_price"
-        ).selectExpr(
-            "min(log_price)",
-            "max(log_price)",
-            product_sums([*(f"input_{at}" for at in range(len(_INPUTS))), "log_price"]),
-        ).first()
+        """Learn from three passes over the rows."""
+        lowest, highest = rows.selectExpr(f"min({_LOG_PRICE})", f"max({_LOG_PRICE})").first()
         if lowest is None:
             raise NoTrainingRows
-        line = weighted_sum(_INPUTS, fit_weights(symmetric(sums))[0])
+        line = weighted_sum(_INPUTS, Moments.of(rows, [*_INPUTS, _LOG_PRICE]).fit()[0])
         log_prediction = f"least(greatest({line}, {double(lowest)}), {double(highest)})"
         tails = f"array({double((1 - coverage) / 2)}, {double((1 + coverage) / 2)})"
         low, high = rows.selectExpr(f"percentile_approx({_LOG_PRICE} - {log_prediction}, {tails})").first()[0]

@@ -6,11 +6,14 @@ stream. Unlike `LinearRegression`, this also stays exact when features are const
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from nearstay.functions.numbers import double
 from nearstay.schemas import FEATURES
 
 FEATURES_AND_PRICE = (*FEATURES, "price")
@@ -38,29 +41,76 @@ def symmetric(sums: Sequence[float]) -> np.ndarray:
     return matrix + np.triu(matrix, 1).T
 
 
-def moments(rows: DataFrame, columns: Sequence[str] = FEATURES_AND_PRICE) -> tuple[int, np.ndarray]:
-    """The number of rows and their matrix of product sums."""
-    count, sums = rows.selectExpr("count(*)", product_sums(columns)).first()
-    return count, symmetric(sums)
+def scaled_sums(rows: DataFrame, columns: Sequence[str] = FEATURES_AND_PRICE, by: Sequence[str] = ()) -> DataFrame:
+    """The `by` columns, `row_count`, `sums` and `exponents`, from which `Moments.merged` can go on.
+
+    A value that is too large to be squared is first divided by a power of two, which is exact. Rows are
+    grouped by the exponents that they need, so ordinary ones all fall into a single group.
+    """
+    units = (
+        f"""CASE WHEN abs({name}) < {double(2.0**200)} THEN 1D WHEN abs({name}) < {double(2.0**600)}
+        THEN {double(2.0**-400)} ELSE {double(2.0**-800)} END AS unit_{at}"""
+        for at, name in enumerate(f"double({column})" for column in columns)
+    )
+    names = [f"unit_{at}" for at in range(len(columns))]
+    scaled = {f"scaled_{at}": f"double({column}) * unit_{at}" for at, column in enumerate(columns)}
+    exponents = f"transform(array({', '.join(names)}), unit -> -int(round(log2(unit))))"
+    return (
+        rows.selectExpr("*", *units)
+        .selectExpr(*by, *names, *(f"{sql} AS {name}" for name, sql in scaled.items()))
+        .groupBy(*by, *names)
+        .agg(F.expr("count(*) AS row_count"), F.expr(f"{product_sums(list(scaled))} AS sums"))
+        .selectExpr(*by, "row_count", "sums", f"{exponents} AS exponents")
+    )
 
 
 def solve(matrix: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, bool]:
     """A solution of a positive semidefinite system, and whether it is the only one."""
-    if not np.isfinite(matrix).all():
-        raise OverflowError("Some values are too large to be squared.")
     scale = np.sqrt(np.diag(matrix))
     scale[scale == 0] = 1
     scaled, _, rank, _ = np.linalg.lstsq(matrix / np.outer(scale, scale), target / scale, _RANK_TOLERANCE)
     return scaled / scale, bool(rank == len(target))
 
 
-def fit_weights(sums: np.ndarray) -> tuple[np.ndarray, bool]:
-    """The best weights for the last column from the others, and whether no others fit as well."""
-    return solve(sums[:-1, :-1], sums[:-1, -1])
-
-
-def squared_error(sums: np.ndarray, weights: np.ndarray) -> float:
-    """The sum of squared residuals that the weights leave on the rows behind the sums."""
-    residual = np.append(-weights, 1)
-    error = float(residual @ sums @ residual)
-    return error if error > 1e-14 * sums[-1, -1] else 0.0
+@dataclass(frozen=True)
+class Moments:
+    """A number of rows, and the product sums of their columns, each divided by 2 to its exponent."""
+
+    count: int
+    sums: np.ndarray
+    exponents: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str] = FEATURES_AND_PRICE) -> "Moments":
+        """Aggregate the rows. The last column is the one to be predicted."""
+        return cls.merged(scaled_sums(rows, columns).collect(), len(columns))
+
+    @classmethod
+    def merged(cls, groups: Iterable[Sequence], size: int = len(FEATURES_AND_PRICE)) -> "Moments":
+        """Add up rows of `scaled_sums`, for so many columns."""
+        parts = (cls(int(count), symmetric(sums), np.array(exponents)) for *_, count, sums, exponents in groups)
+        return sum(parts, cls(0, np.zeros((size, size)), np.zeros(size, int)))
+
+    def __add__(self, other: "Moments") -> "Moments":
+        exponents = np.maximum(self.exponents, other.exponents)
+        shifts = [part.exponents - exponents for part in (self, other)]
+        sums = (np.ldexp(part.sums, shift[:, None] + shift) for part, shift in zip((self, other), shifts))
+        return Moments(self.count + other.count, sum(sums), exponents)
+
+    def only(self, positions: Sequence[int]) -> "Moments":
+        """The moments of some of the columns."""
+        return Moments(self.count, self.sums[np.ix_(positions, positions)], self.exponents[list(positions)])
+
+    def fit(self) -> tuple[np.ndarray, bool]:
+        """The best weights for the last column from the others, and whether no others fit as well."""
+        weights, unique = solve(self.sums[:-1, :-1], self.sums[:-1, -1])
+        return np.ldexp(weights, self.exponents[-1] - self.exponents[:-1]), unique
+
+    def squared_error(self, weights: np.ndarray) -> float:
+        """The sum of squared residuals that the weights leave on the rows; infinite if no double holds it."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            residual = np.ldexp(np.append(-weights, 1), self.exponents - self.exponents[-1])
+            error = residual @ self.sums @ residual
+            if not np.isfinite(error):
+                return math.inf
+            return float(np.ldexp(error, 2 * self.exponents[-1])) if error > 1e-14 * self.sums[-1, -1] else 0.0

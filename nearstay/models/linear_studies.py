@@ -1,19 +1,14 @@
 """Experiments on the linear model. Each reads the rows once, however many models it fits."""
 
+from itertools import accumulate
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.functions.geo import is_valid_point
-from nearstay.models.least_squares import (
-    FEATURES_AND_PRICE,
-    fit_weights,
-    moments,
-    product_sums,
-    squared_error,
-    symmetric,
-)
+from nearstay.models.least_squares import FEATURES_AND_PRICE, Moments, scaled_sums
 from nearstay.schemas import FEATURES
 from nearstay.session import small_table
 from nearstay.sources.workspace import materialize
@@ -31,12 +26,11 @@ AREAS_PER_DEGREE = 8
 
 def ablation(rows: DataFrame) -> DataFrame:
     """The least error that each feature set can reach, and its gain over rooms and reviews alone."""
-    count, sums = moments(rows)
-    errors = {}
+    moments = Moments.of(rows)
+    count, errors = moments.count, {}
     for name, features in FEATURE_SETS.items():
-        chosen = [FEATURES_AND_PRICE.index(column) for column in (*features, "price")]
-        part = sums[np.ix_(chosen, chosen)]
-        errors[name] = squared_error(part, fit_weights(part)[0])
+        part = moments.only([FEATURES_AND_PRICE.index(column) for column in (*features, "price")])
+        errors[name] = part.squared_error(part.fit()[0])
     base = errors["home_only"]
     findings = [
         (name, count, error / count, 1 - error / base if base else None)
@@ -58,19 +52,21 @@ def errors_on_unseen_areas(rows: DataFrame) -> DataFrame:
     ]
     # With a leading column of ones, the first row of the matrix holds the count and the plain sums.
     columns = ["1", *FEATURES_AND_PRICE]
-    areas = materialize(rows.groupBy(area).agg(F.expr(f"{product_sums(columns)} AS sums")))
-    width = len(columns) * (len(columns) + 1) // 2
-    band_sums = f"array({', '.join(f'sum(sums[{at}])' for at in range(width))})"
+    size = len(columns)
+    areas = materialize(scaled_sums(rows.select("*", *area), columns, by=["area_row", "area_col"]))
+    band_sums = f"array({', '.join(f'sum(sums[{at}])' for at in range(size * (size + 1) // 2))}) AS sums"
+    bands = areas.groupBy("area_row", "exponents").agg(F.sum("row_count").alias("row_count"), F.expr(band_sums))
     # The globe has 1,441 bands, and a band has 2,881 areas.
-    bands = dict(areas.groupBy("area_row").agg(F.expr(band_sums)).collect())
+    bands = bands.select("area_row", "row_count", "sums", "exponents").collect()
 
     def validate(band: pd.DataFrame) -> pd.DataFrame:
-        own = np.stack(band["sums"])
-        outside = np.zeros_like(own) + sum(np.array(s) for row, s in bands.items() if row != band["area_row"][0])
-        outside[1:] += np.cumsum(own, axis=0)[:-1]
-        outside[:-1] += np.cumsum(own[::-1], axis=0)[::-1][1:]
-        errors = [_held_out_errors(symmetric(a), symmetric(b)) for a, b in zip(own, outside)]
-        return band[["area_row", "area_col"]].join(pd.DataFrame(errors, columns=["row_count", "mse", "bias"]))
+        row, nothing = band["area_row"][0], Moments.merged([], size)
+        own = {col: Moments.merged(groups.itertuples(), size) for col, groups in band.groupby("area_col")}
+        other_bands = Moments.merged((group for group in bands if group.area_row != row), size)
+        west = accumulate(own.values(), initial=other_bands)
+        east = list(accumulate(reversed(own.values()), initial=nothing))[-2::-1]
+        errors = [(row, col, *_held_out_errors(own[col], a + b)) for col, a, b in zip(own, west, east)]
+        return pd.DataFrame(errors, columns=["area_row", "area_col", "row_count", "mse", "bias"])
 
     return (
         areas.where("area_row IS NOT NULL")
@@ -79,9 +75,10 @@ def errors_on_unseen_areas(rows: DataFrame) -> DataFrame:
     )
 
 
-def _held_out_errors(own: np.ndarray, outside: np.ndarray) -> tuple[int, float | None, float | None]:
-    count = int(own[0, 0])
-    weights, unique = fit_weights(outside[1:, 1:])
+def _held_out_errors(own: Moments, outside: Moments) -> tuple[int, float | None, float | None]:
+    without_ones = range(1, len(own.sums))
+    weights, unique = outside.only(without_ones).fit()
     if not unique:
-        return count, None, None
-    return count, squared_error(own[1:, 1:], weights) / count, (own[0, -1] - own[0, 1:-1] @ weights) / count
+        return own.count, None, None
+    means = np.ldexp(own.sums[0] / own.count, own.exponents)
+    return own.count, own.only(without_ones).squared_error(weights) / own.count, means[-1] - means[1:-1] @ weights

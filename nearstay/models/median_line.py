@@ -2,20 +2,21 @@
 
 Newton's method minimizes the smooth stand-in `sqrt(residual^2 + softness^2)` while the softness
 shrinks. A step takes two aggregations. It also yields a lower bound on the best possible error, by
-linear programming duality, so the fit ends with proof that it is close enough.
+linear programming duality, so the fit ends only with proof that it is close enough.
 """
 
-import warnings
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from nearstay.functions.numbers import double, weighted_sum
-from nearstay.models.least_squares import fit_weights, moments, product_sums, solve, symmetric
+from nearstay.models.least_squares import Moments, product_sums, solve, symmetric
 from nearstay.schemas import FEATURES
 from nearstay.session import small_table
 
-MAX_STEPS = 200
+# The fit has stalled if this many steps narrow the gap to the lower bound by less than a hundredth.
+PATIENCE = 30
 
 _INPUTS = ("1", *FEATURES)
 _STEP_SIZES = (1, 0.7, 0.5, 0.3, 0.1, 0.03, 0.01, 1e-3, 1e-4, 1e-5, 1e-6, 0)
@@ -23,25 +24,33 @@ _SCHEMA = "term string, weight double, row_count long, mae double"
 
 
 def fit_median_line(rows: DataFrame, tolerance: float = 5e-4) -> DataFrame:
-    """The intercept and weights, with an `mae` of at most `(1 + tolerance) * best + tolerance`."""
+    """The intercept and weights, with an `mae` of at most `(1 + tolerance) * best + tolerance`.
+
+    Raises `ArithmeticError` if rounding errors keep the fit from proving that.
+    """
     rows = rows.select(*FEATURES, "price").persist()
     try:
-        count, sums = moments(rows, [*_INPUTS, "price"])
-        if not count:
+        moments = Moments.of(rows, [*_INPUTS, "price"])
+        if not moments.count:
             return small_table(rows.sparkSession, [], _SCHEMA)
-        weights, mae = _descend(rows, fit_weights(sums)[0], tolerance)
+        *units, price_unit = np.ldexp(1.0, moments.exponents)
+        scaled = (f"{name} / {double(unit)} AS {name}" for name, unit in zip(rows.columns, [*units[1:], price_unit]))
+        start = moments.fit()[0] * np.divide(units, price_unit)
+        weights, mae = _descend(rows.selectExpr(*scaled), start, tolerance, tolerance / price_unit)
     finally:
         rows.unpersist()
+    count, weights, mae = moments.count, weights * np.divide(price_unit, units), float(mae * price_unit)
     terms = [(term, float(weight), count, mae) for term, weight in zip(("intercept", *FEATURES), weights)]
     return small_table(rows.sparkSession, terms, _SCHEMA)
 
 
-def _descend(rows: DataFrame, weights: np.ndarray, tolerance: float) -> tuple[np.ndarray, float]:
+def _descend(rows: DataFrame, weights: np.ndarray, tolerance: float, slack: float) -> tuple[np.ndarray, float]:
     mae = rows.selectExpr(f"avg(abs(price - {weighted_sum(_INPUTS, weights)}))").first()[0]
-    softness, lower_bound = mae / 4, 0.0
-    for _ in range(MAX_STEPS):
-        if mae <= (1 + tolerance) * lower_bound + tolerance:
-            return weights, mae
+    softness, lower_bound, gaps = mae / 4, 0.0, [math.inf] * PATIENCE
+    while not mae <= (1 + tolerance) * lower_bound + slack:
+        gaps.append(min(gaps[-1], mae - lower_bound))
+        if not gaps[-1] < 0.99 * gaps[-1 - PATIENCE]:
+            raise ArithmeticError(f"The fit stalled at an error of {mae}; the best is at least {lower_bound}.")
         state = rows.selectExpr(
             "*",
             f"price - {weighted_sum(_INPUTS, weights)} AS residual",
@@ -62,7 +71,6 @@ def _descend(rows: DataFrame, weights: np.ndarray, tolerance: float) -> tuple[np
         if losses[-1] - losses[best] < 0.01 * min(softness, mae - lower_bound):
             softness /= 4
         softness = min(softness, mae / 4)
-    warnings.warn(f"Stopped at a mean absolute error of {mae}; the best is at least {lower_bound}.")
     return weights, mae
 
 

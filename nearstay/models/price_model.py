@@ -4,27 +4,28 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from nearstay.functions.numbers import double, is_finite, weighted_sum
-from nearstay.models.least_squares import fit_weights, moments
+from nearstay.models.least_squares import Moments
 from nearstay.models.scaling import DIVISORS, SCALED, assembler, scaler
 from nearstay.schemas import FEATURES
 
+# A forest's trees differ by the features that each node may try. They all see every row, because a
+# bootstrap sample may be empty, and a tree grown on nothing predicts a price of 0.
+_FOREST_SETTINGS = {"maxDepth": 4, "numTrees": 30, "featureSubsetStrategy": "onethird", "bootstrap": False}
+
 # The estimator and the default settings of each kind of tree model.
 TREE_MODELS = {
     "tree": (DecisionTreeRegressor, {"maxDepth": 5}),
-    "forest": (RandomForestRegressor, {"maxDepth": 4, "numTrees": 30, "featureSubsetStrategy": "onethird"}),
+    "forest": (RandomForestRegressor, _FOREST_SETTINGS),
     "boosted": (GBTRegressor, {"maxDepth": 5, "maxIter": 10, "lossType": "squared", "stepSize": 0.1}),
 }
 _SHARED_SETTINGS = {"labelCol": "price", "impurity": "variance", "maxBins": 32, "seed": 11}
 
-# A bootstrap sample of fewer rows may be empty, and a tree grown on nothing predicts a price of 0.
-_MIN_BOOTSTRAP_ROWS = 30
-
 # From the simplest to the most elaborate. `mean` predicts the mean price, as a yardstick.
 KINDS = ("mean", "linear", *TREE_MODELS)
 
@@ -59,12 +60,12 @@ class PriceModel:
             raise ValueError(f"Unknown kind of model {kind!r}; choose from {', '.join(KINDS)}.")
         scaling = scaler(divisors)
         if kind in TREE_MODELS:
-            count = rows.count()
-            stages = [scaling, assembler(extra_inputs), _tree_estimator(kind, count, settings)]
-            return cls(Pipeline(stages=stages).fit(in_fixed_order(rows, count, extra_inputs)))
+            estimator, defaults = TREE_MODELS[kind]
+            stages = [scaling, assembler(extra_inputs), estimator(**_SHARED_SETTINGS | defaults | settings)]
+            return cls(Pipeline(stages=stages).fit(in_fixed_order(rows, rows.count(), extra_inputs)))
         if kind == "linear":
-            count, sums = moments(scaling.transform(rows), [*SCALED, "price"])
-            formula = weighted_sum(SCALED, fit_weights(sums)[0])
+            moments = Moments.of(scaling.transform(rows), [*SCALED, "price"])
+            count, formula = moments.count, weighted_sum(SCALED, moments.fit()[0])
         else:
             count, mean = rows.selectExpr("count(*)", "nvl(avg(price), 0)").first()
             formula = double(mean)
@@ -89,13 +90,6 @@ class PriceModel:
         )
 
 
-def _tree_estimator(kind: str, count: int, settings: dict) -> Estimator:
-    estimator, defaults = TREE_MODELS[kind]
-    if kind == "forest":
-        defaults = defaults | {"bootstrap": count >= _MIN_BOOTSTRAP_ROWS}
-    return estimator(**_SHARED_SETTINGS | defaults | settings)
-
-
 def in_fixed_order(rows: DataFrame, count: int, extra_inputs: Sequence[str] = ()) -> DataFrame:
     """Lay `count` training rows out by their line numbers, or else their ids, and nothing else.
 

@@ -6,30 +6,48 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearstay.functions.numbers import double
 from nearstay.models.price_model import in_fixed_order
 from nearstay.models.scaling import SCALED, assemble_features
 from nearstay.session import concurrently
 from nearstay.sources.workspace import materialize
 
+# A fit is finished when at least this share of the homes is closest to its own segment's mean.
+SETTLED_SHARE = 0.98
+
+# A run goes on until no mean moves further than this. A finer limit is tried only if the fit is unfinished.
+TOLERANCES = (1e-3, 1e-6, 1e-12)
+
 
 def with_segments(homes: DataFrame, segments: int = 8, starts: int = 3) -> DataFrame:
     """Add each home's k-means `segment` and its `squared_distance` from that segment's mean.
 
     K-means can settle on a poor answer, so it is started several times and the best run is kept.
+    Raises `ArithmeticError` rather than return an unfinished fit.
     """
     homes = materialize(homes)
     count = homes.count()
     if not count:
         return homes.selectExpr("*", "0 AS segment", "0D AS squared_distance")
     vectors = assemble_features(in_fixed_order(homes, count)).select("features")
-    runs = (KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment") for seed in range(starts))
-    models = concurrently(homes.sparkSession, (partial(run.fit, vectors) for run in runs))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-
-    assigned = best.transform(assemble_features(homes))
-    means = assigned.groupBy("segment").agg(*(F.avg(name).alias(f"mean_{name}") for name in SCALED))
-    distance = " + ".join(f"pow({name} - mean_{name}, 2)" for name in SCALED)
-    # The broadcast has one row per segment.
-    return assigned.join(F.broadcast(means), "segment").selectExpr(
-        *homes.columns, "segment", f"{distance} AS squared_distance"
+    for tolerance in TOLERANCES:
+        k_means = partial(KMeans, k=segments, maxIter=2**31 - 1, tol=tolerance, predictionCol="segment")
+        models = concurrently(homes.sparkSession, (partial(k_means(seed=seed).fit, vectors) for seed in range(starts)))
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        assigned = _with_distances(best.transform(assemble_features(homes)))
+        if assigned.where("squared_distance <= least_distance").count() >= SETTLED_SHARE * count:
+            return assigned.selectExpr(*homes.columns, "segment", "squared_distance")
+    raise ArithmeticError("The segments did not settle.")
+
+
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    """Add the squared distances from the mean of a home's own segment and from the closest mean."""
+    # There is one row per segment.
+    means = assigned.groupBy("segment").agg(*map(F.avg, SCALED)).collect()
+    entries = (
+        f"{segment}, {' + '.join(f'pow({name} - {double(value)}, 2)' for name, value in zip(SCALED, mean))}"
+        for segment, *mean in means
+    )
+    return assigned.selectExpr("*", f"map({', '.join(entries)}) AS distances").selectExpr(
+        "*", "distances[segment] AS squared_distance", "array_min(map_values(distances)) AS least_distance"
     )

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from nearstay import schemas
 from nearstay.cleaning.feature_rows import clean_feature_rows
-from nearstay.models.least_squares import FEATURES_AND_PRICE, fit_weights, product_sums, symmetric
+from nearstay.models.least_squares import Moments, scaled_sums
 from nearstay.schemas import FEATURES
 from nearstay.session import small_table
 from nearstay.streaming.job import BatchLog, StreamingJob
 
 
 class LinearRefit(StreamingJob):
-    """Saves the exact least-squares model after every batch. Its whole state is one row of sums.
+    """Saves the exact least-squares model after every batch. Its whole state is the product sums.
 
     `models.read()` is a table of saved models, from which pricing can take the newest usable one.
     The weights are null for as long as the rows don't determine them.
@@ -26,14 +26,12 @@ class LinearRefit(StreamingJob):
         self.models = BatchLog(spark, f"{folder}/models", schemas.schema(*schemas.SAVED_MODELS, row_count=schemas.LONG))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return clean_feature_rows(arrivals).selectExpr(
-            "count(*) AS row_count", f"{product_sums(FEATURES_AND_PRICE)} AS sums"
-        )
+        return scaled_sums(clean_feature_rows(arrivals))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        [(row_count, sums)] = batch.collect()
-        weights, unique = fit_weights(symmetric(sums))
-        model = (number, len(FEATURES), weights.tolist() if unique else None, 0.0, row_count)
+        moments = Moments.merged(batch.collect())
+        weights, unique = moments.fit()
+        model = (number, len(FEATURES), weights.tolist() if unique else None, 0.0, moments.count)
         self.models.append(small_table(self.spark, [model], self.models.schema), number)
 
     def result(self) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from nearstay import schemas
-from nearstay.models import evaluation, linear_studies, trees
+from nearstay.models import linear_studies, trees
 from nearstay.models.median_line import fit_median_line
 from nearstay.models.price_model import NoTrainingRows, PriceModel
 from nearstay.models.saved import newest_usable
@@ -289,8 +289,7 @@ def test_only_models_of_the_right_width_with_finite_numbers_are_usable(spark):
     assert newest_usable(models.where("model_id > 1")).weights is None
 
 
-def test_saved_models_can_be_scored_in_several_passes(spark, tiny_data_dir, monkeypatch):
-    monkeypatch.setattr(evaluation, "MODELS_PER_PASS", 3)
+def test_saved_models_can_be_scored_without_a_broadcast(spark, tiny_data_dir, too_big_to_broadcast):
     errors = QUERIES["saved_model_errors"](spark, tiny_data_dir)
     assert_matches_sql(errors, pricing_sql.SAVED_MODEL_ERRORS, tiny_data_dir)
 

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from nearstay import schemas
+from nearstay.models import median_line, segments
 from nearstay.models.intervals import PriceRanges
-from nearstay.models.linear_studies import ablation
+from nearstay.models.linear_studies import ablation, errors_on_unseen_areas
 from nearstay.models.median_line import fit_median_line
 from nearstay.models.price_model import KINDS, PriceModel
 from nearstay.models.segments import with_segments
@@ -98,6 +99,31 @@ def test_the_median_line_of_identical_homes_is_their_median_price(spark):
     assert line.first().mae == pytest.approx((80 + 10 + 0 + 10 + 919) / 5, rel=1e-3)
 
 
+def test_a_fit_that_cannot_finish_says_so(spark, monkeypatch):
+    rows = examples(spark, *({"beds": at % 3, "price": float(at**3)} for at in range(9)))
+    monkeypatch.setattr(median_line, "PATIENCE", 2)
+    with pytest.raises(ArithmeticError, match="stalled"):
+        fit_median_line(rows, tolerance=-0.5)
+    monkeypatch.setattr(segments, "SETTLED_SHARE", 1.1)
+    with pytest.raises(ArithmeticError, match="settle"):
+        with_segments(rows, starts=1)
+
+
+def test_a_value_too_large_to_square_stops_no_linear_fit(spark):
+    random = np.random.default_rng(0)
+    homes = [dict(zip(FEATURES, values)) for values in random.integers(1, 9, (40, 8)).tolist()]
+    homes[0]["beds"] = 1e200
+    places = ({"latitude": float(at % 4), "longitude": 0.0} for at in range(40))
+    rows = examples(spark, *(home | place | {"price": 30.0 * home["bedrooms"]} for home, place in zip(homes, places)))
+    for home in PriceModel.fit(rows, "linear").predict(rows).collect():
+        assert home.prediction == pytest.approx(home.price)
+    assert fit_median_line(rows).first().mae < 1e-3
+    assert {row.mse for row in ablation(rows).collect()} == {0}
+    assert [area.mse for area in errors_on_unseen_areas(rows).orderBy("area_row").collect()][1:] == [0, 0, 0]
+    for home in PriceRanges.fit(rows).predict(rows).collect():
+        assert home.prediction == pytest.approx(home.price, rel=0.1)
+
+
 def test_a_perfect_fit_leaves_no_gain_to_measure(spark):
     rows = examples(spark, *({"beds": at, "price": 0.1 * at + 7} for at in range(20)))
     assert {(row.mse, row.gain) for row in ablation(rows).collect()} == {(0, None)}
