@@ -26,6 +26,15 @@ def finite(number: str) -> str:
     return f"nanvl({number} % double('inf'), null)"
 
 
+def magnitude(number: str) -> str:
+    """A class of numbers that differ in size by a factor of at most 65,536. Zero and null are in class 0.
+
+    A huge value swallows the others in a sum, and subtracting it doesn't bring them back. Sums that are
+    kept apart by class can safely lose a member.
+    """
+    return f"nvl(int(round(log2(abs({number}) / 16) / 16)), 0)"
+
+
 def is_plain(line: str) -> str:
     """Whether every comma-separated field is made of digits, dots and minus signs, and is not empty.
 

@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearstay import schemas
 from nearstay.cleaning.crimes import clean_crimes
-from nearstay.functions.geo import NEIGHBORHOOD_KM, haversine_km, is_valid_point
+from nearstay.functions.geo import NEIGHBORHOOD_KM, chord_km, haversine_km, is_valid_point
 from nearstay.functions.numbers import double
 from nearstay.neighborhood.features import Neighborhoods
-from nearstay.operators.grid import POINT
+from nearstay.operators.grid import AXES, MARGIN, POINT, position
 from nearstay.operators.radius import per_place
-from nearstay.operators.site_index import SiteIndex, combine
+from nearstay.operators.site_index import SiteIndex, combine, per_point
 from nearstay.operators.versions import classify_changes, latest_per_key
 from nearstay.sources.keyed_table import KeyedTable
 from nearstay.sources.workspace import materialize
 
 COUNTS = schemas.schema(id=schemas.LONG, latitude=schemas.DOUBLE, longitude=schemas.DOUBLE, crime_count=schemas.LONG)
 
-# The origin of a crime that had no valid point before. Unlike null, NaN can serve as a join key.
-_NOWHERE = "double('nan')"
+_ORIGIN = ("from_latitude", "from_longitude")
 
 
 class CrimeLedger:
@@ -33,7 +32,7 @@ class CrimeLedger:
     def create(self, listings: DataFrame, crimes: DataFrame) -> None:
         """Store the crimes and count them in full. Later deliveries only adjust the counts."""
         self.crimes.create(crimes.selectExpr(*schemas.CRIMES.names).distinct())
-        counted = Neighborhoods(crimes=self.crimes.read(0), km=self.km).describe(listings.select("id", *POINT), "id")
+        counted = Neighborhoods(crimes=self.crimes.read(0), km=self.km).describe(listings.select("id", *POINT))
         self.counts.create(counted.withColumnRenamed("num_crimes_in_neighborhood", "crime_count"))
 
     def apply(self, lines: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ class CrimeLedger:
             return counts.selectExpr("*", "0L AS gained", "0L AS lost")
         self.crimes.commit(changes, version + 1)
         counts = materialize(
-            per_place(counts, "id", partial(_gains_and_losses, _index_moves(changes, self.km)))
+            per_place(counts, partial(_gains_and_losses, _index_moves(changes, self.km)))
             .fillna(0, ["gained", "lost"])
             .selectExpr("id", *POINT, "crime_count + gained - lost AS crime_count", "gained", "lost")
         )
@@ -65,22 +64,43 @@ class CrimeLedger:
 
 
 def _index_moves(changes: DataFrame, km: float) -> SiteIndex:
-    """A new or moved crime departs from its old point, and arrives at its new one with its origin."""
+    """A new or moved crime departs from its old point, and arrives at its new one with its origin.
+
+    The origin is null if no neighborhood can hold both points. A cluster keeps the box around its origins.
+    """
     moved = changes.where("NOT (latitude <=> stored.latitude AND longitude <=> stored.longitude)")
-    had_point = is_valid_point("stored.latitude", "stored.longitude")
-    origin = (f"if({had_point}, stored.{name}, {_NOWHERE}) AS from_{name}" for name in POINT)
+    old_point = ("stored.latitude", "stored.longitude")
+    may_stay = f"{is_valid_point(*old_point)} AND {haversine_km(*POINT, *old_point)} <= {double(2 * km)} + {MARGIN}"
+    origin = (f"if({may_stay}, stored.{name}, null) AS from_{name}" for name in POINT)
     arrivals = moved.selectExpr(*POINT, *origin, "1L AS arrived", "0L AS departed")
-    departures = moved.selectExpr("stored.latitude", "stored.longitude", _NOWHERE, _NOWHERE, "0L", "1L")
-    merges = {"arrived": "sum", "departed": "sum"}
-    return SiteIndex.of_points(arrivals.union(departures), merges, km, by=["from_latitude", "from_longitude"])
+    moves = arrivals.union(moved.selectExpr(*old_point, "null", "null", "0L", "1L"))
+    box = {f"{end}_{axis}": (end, sql) for axis, sql in position(*_ORIGIN).items() for end in ("min", "max")}
+    sites = per_point(moves, "sum(arrived) AS arrived", "sum(departed) AS departed", by=_ORIGIN).selectExpr(
+        "*",
+        "if(from_latitude IS NULL, 0, arrived) AS may_stay",
+        *(f"{sql} AS {name}" for name, (_, sql) in box.items()),
+    )
+    merges = dict.fromkeys(["arrived", "departed", "may_stay"], "sum") | dict.fromkeys(_ORIGIN, "min")
+    return SiteIndex(sites, merges | {name: end for name, (end, _) in box.items()}, km)
+
+
+def _move_matches(index: SiteIndex, probes: DataFrame) -> list[DataFrame]:
+    """Probes beside near moves, with how many of those `stayed`, having come from a near point too."""
+    closest = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0D), 2D)" for a in AXES)
+    furthest = " + ".join(f"pow(greatest(max_{a} - {a}, {a} - min_{a}), 2D)" for a in AXES)
+    reach = chord_km(double(index.km))
+    all_near, none_near = f"sqrt({furthest}) < {reach} - {MARGIN}", f"sqrt({closest}) > {reach} + {MARGIN}"
+    is_near = f"{haversine_km(*POINT, *_ORIGIN)} <= {double(index.km)}"
+    return [
+        part.selectExpr("*", f"if({all_near if 'members' in part.columns else is_near}, may_stay, 0) AS stayed")
+        for part in index.matches(probes, look_closer=f"may_stay > 0 AND NOT ({all_near} OR {none_near})")
+    ]
 
 
 def _gains_and_losses(index: SiteIndex, probes: DataFrame) -> DataFrame:
     """A crime that moves within a neighborhood is neither gained nor lost there."""
-    from_origin = haversine_km(*POINT, "from_latitude", "from_longitude")
-    stayed = f"if(NOT isnan(from_latitude) AND {from_origin} <= {double(index.km)}, arrived, 0)"
     parts = [
-        part.selectExpr(*probes.columns, f"arrived - {stayed} AS gained", f"departed - {stayed} AS lost")
-        for part in index.matches(probes)
+        part.selectExpr(*probes.columns, "arrived - stayed AS gained", "departed - stayed AS lost")
+        for part in _move_matches(index, probes)
     ]
     return combine(parts, probes.columns, {"gained": "sum", "lost": "sum"})

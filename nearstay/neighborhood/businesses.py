@@ -32,7 +32,6 @@ def closest_businesses(listings: DataFrame, businesses: DataFrame, k: int = 5) -
     index = SiteIndex(contenders, {}, FIRST_LOOK_KM)
     return per_place(
         listings.select("id", *POINT),
-        "id",
         lambda probes: nearest(index, materialize(probes), k, ["business_id"]),
         how="inner",
     ).select("id", "distance_rank", "business_id", "distance_km")
@@ -57,6 +56,6 @@ def business_mix(
         totals = materialize(index.totals(probes))
         return totals.join(nearest_within(index, totals.select(groups)), groups)
 
-    return per_place(listings.select("id", *POINT), "id", per_category, how="inner").selectExpr(
+    return per_place(listings.select("id", *POINT), per_category, how="inner").selectExpr(
         "id", "category", "business_count", "try_divide(stars, rated) AS mean_stars", "distance_km AS nearest_km"
     )

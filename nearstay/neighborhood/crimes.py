@@ -38,7 +38,7 @@ def crime_mix(listings: DataFrame, crimes: DataFrame, km: float = NEIGHBORHOOD_K
             .selectExpr("*", f"crime_count / sum(crime_count) OVER (PARTITION BY {place}) AS crime_share")
         )
 
-    mix = per_place(listings.select("id", *POINT), "id", per_group, how="inner")
+    mix = per_place(listings.select("id", *POINT), per_group, how="inner")
     return mix.selectExpr("id", "mci", "crime_count", "crime_share", "offence AS top_offence")
 
 
@@ -57,7 +57,7 @@ def crime_trend(
     points = crimes.selectExpr(*POINT, *(f"bigint({test}) AS {name}" for name, test in tests.items()))
     return (
         SiteIndex.of_points(points, dict.fromkeys(tests, "sum"), km)
-        .attach(listings.select("id", *POINT), "id")
+        .attach(listings.select("id", *POINT))
         .selectExpr("id", *(f"nvl({name}, 0) AS {name}" for name in tests))
         .selectExpr("*", f"{slope} AS yearly_trend")
     )
@@ -88,7 +88,7 @@ def crimes_known_at_scrape(scrapes: DataFrame, crimes: DataFrame, km: float = NE
         parts = [part.where(known).selectExpr(*probes.columns, *terms) for part in index.matches(probes)]
         return combine(parts, probes.columns, dict.fromkeys(counts, "sum"))
 
-    return per_place(scrapes, "id", as_of_scrape, ["scraped_on"]).selectExpr(
+    return per_place(scrapes, as_of_scrape, ["scraped_on"]).selectExpr(
         "id", "scraped_on", *(f"nvl({name}, 0) AS {name}" for name in counts)
     )
 
@@ -127,6 +127,6 @@ def incident_estimates(listings: DataFrame, crimes: DataFrame, km: float = NEIGH
     def both_kinds(probes: DataFrame) -> DataFrame:
         return single.totals(probes).join(scattered.totals(probes), probes.columns, "full")
 
-    return per_place(listings.select("id", *POINT), "id", both_kinds).selectExpr(
+    return per_place(listings.select("id", *POINT), both_kinds).selectExpr(
         "id", "nvl(incidents, 0) + nvl(hll_sketch_estimate(sketch), 0) AS approx_incidents"
     )

@@ -65,18 +65,16 @@ class Neighborhoods:
         self._index = SiteIndex(sites, dict.fromkeys(totals, "sum"), km)
         self._features = [f"{sql} AS {name}" for name, (sql, needs) in _FEATURES.items() if needs in totals]
 
-    def describe(self, homes: DataFrame, key: str) -> DataFrame:
+    def describe(self, homes: DataFrame) -> DataFrame:
         """Append the features to every home. A count of nothing is 0, and a mean of nothing null."""
-        return self._index.attach(homes, key).selectExpr(*homes.columns, *self._features)
+        return self._index.attach(homes).selectExpr(*homes.columns, *self._features)
 
-    def describe_at(self, homes: DataFrame, key: str, radii_m: Sequence[int]) -> DataFrame:
+    def describe_at(self, homes: DataFrame, radii_m: Sequence[int]) -> DataFrame:
         """As `describe`, with a row for each `radius_m`. None may exceed the radius of the index."""
         if max(radii_m) > 1000 * self._index.km:
             raise ValueError(f"These neighborhoods reach only {self._index.km} km.")
         circles = homes.withColumn("radius_m", F.explode(F.lit(list(radii_m))))
-        totals = per_place(
-            circles, key, lambda probes: self._index.totals(probes, "(radius_m / 1000)"), ["radius_m"]
-        )
+        totals = per_place(circles, lambda probes: self._index.totals(probes, "(radius_m / 1000)"), ["radius_m"])
         return totals.selectExpr(*circles.columns, *self._features)
 
 
@@ -88,7 +86,7 @@ def augment_listings(
     A listing that lacks either kind of neighbor is left out, unless `keep_isolated` is set.
     """
     around = Neighborhoods(businesses=tables.businesses, crimes=tables.crimes, km=km)
-    described = around.describe(tables.listings.selectExpr(*schemas.LISTINGS.names), "id")
+    described = around.describe(tables.listings.selectExpr(*schemas.LISTINGS.names))
     if keep_isolated:
         return described
     return described.where("num_businesses_in_neighborhood > 0 AND num_crimes_in_neighborhood > 0")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nearstay.cleaning.feature_rows import MAX_PRICE
 from nearstay.functions.geo import NEIGHBORHOOD_KM, is_valid_point
-from nearstay.functions.numbers import double, is_finite
+from nearstay.functions.numbers import double, is_finite, magnitude
 from nearstay.neighborhood.features import filter_reviewed_listings, with_price_amount
 from nearstay.operators.components import connected_components
 from nearstay.operators.grid import POINT
@@ -19,22 +19,34 @@ from nearstay.sources.workspace import materialize
 
 def review_gap(listings: DataFrame, km: float = NEIGHBORHOOD_KM) -> DataFrame:
     """Each listing's own scores beside the mean scores of the other reviewed listings near it."""
+    names = ("rating", "location")
     scores = filter_reviewed_listings(listings).selectExpr(
-        *POINT, "1L AS reviewed", "review_scores_rating AS ratings", "review_scores_location AS locations"
+        *POINT,
+        "1L AS reviewed",
+        *(f"review_scores_{name} AS {name}" for name in names),
+        *(f"{magnitude(f'review_scores_{name}')} AS {name}_magnitude" for name in names),
     )
-    index = SiteIndex.of_points(scores, dict.fromkeys(["reviewed", "ratings", "locations"], "sum"), km)
-    homes = listings.selectExpr(
-        "id", *POINT, "review_scores_rating AS own_rating", "review_scores_location AS own_location"
-    )
-    counts_itself = "own_rating IS NOT NULL AND own_location IS NOT NULL"
-    return index.attach(homes, "id").selectExpr(
-        "id",
-        f"nvl(reviewed - int({counts_itself}), 0) AS neighbors",
-        "own_rating",
-        f"try_divide(ratings - if({counts_itself}, own_rating, 0), neighbors) AS neighbor_rating",
-        "own_location",
-        f"try_divide(locations - if({counts_itself}, own_location, 0), neighbors) AS neighbor_location",
-        "own_rating - neighbor_rating AS rating_gap",
+    merges = dict.fromkeys(["reviewed", *names], "sum")
+    index = SiteIndex.of_points(scores, merges, km, by=[f"{name}_magnitude" for name in names])
+    homes = listings.selectExpr("id", *POINT, *(f"review_scores_{name} AS own_{name}" for name in names))
+    alike = (f"own_{name} IS NOT NULL AND {magnitude(f'own_{name}')} = {name}_magnitude" for name in names)
+    has_own = " AND ".join(alike)
+    return (
+        index.attach(homes)
+        .groupBy("id", "own_rating", "own_location")
+        .agg(
+            F.expr(f"nvl(sum(reviewed - int({has_own})), 0) AS neighbors"),
+            *(F.expr(f"sum({name} - if({has_own}, own_{name}, 0)) AS {name}") for name in names),
+        )
+        .selectExpr(
+            "id",
+            "neighbors",
+            "own_rating",
+            "try_divide(rating, neighbors) AS neighbor_rating",
+            "own_location",
+            "try_divide(location, neighbors) AS neighbor_location",
+            "own_rating - neighbor_rating AS rating_gap",
+        )
     )
 
 
@@ -81,6 +93,6 @@ def comparables(
         )
 
     homes = requests.select("request_id", *POINT, "bedrooms")
-    return per_place(homes, "request_id", price_range, ["bedrooms"]).selectExpr(
+    return per_place(homes, price_range, ["bedrooms"]).selectExpr(
         "request_id", "nvl(comparables, 0) AS comparables", *quartiles
     )

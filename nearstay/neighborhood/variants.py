@@ -22,7 +22,7 @@ from nearstay.sources.workspace import materialize
 def features_by_radius(tables: StagedTables, radii_m: Sequence[int] = (500, 1000, 2000, 4000)) -> DataFrame:
     """Every listing's business and crime features at each radius, from a single index."""
     around = Neighborhoods(businesses=tables.businesses, crimes=tables.crimes, km=max(radii_m) / 1000)
-    return around.describe_at(tables.listings.select("id", *POINT), "id", radii_m).drop(*POINT)
+    return around.describe_at(tables.listings.select("id", *POINT), radii_m).drop(*POINT)
 
 
 def isolation_report(tables: StagedTables, km: float = NEIGHBORHOOD_KM) -> DataFrame:
@@ -44,7 +44,7 @@ def isolation_report(tables: StagedTables, km: float = NEIGHBORHOOD_KM) -> DataF
 
     has_business, has_crime = (f"nearest_{kind}_km <= {double(km)}" for kind in ("business", "crime"))
     return (
-        per_place(tables.listings.select("id", *POINT), "id", closest_of_each_kind)
+        per_place(tables.listings.select("id", *POINT), closest_of_each_kind)
         .where(f"({has_business} AND {has_crime}) IS NOT TRUE")
         .selectExpr(
             "id",
@@ -84,7 +84,7 @@ def weighted_features(tables: StagedTables, km: float = NEIGHBORHOOD_KM) -> Data
             .agg(*(F.expr(f"sum(closeness * {name}) AS {name}") for name in amounts))
         )
 
-    return per_place(tables.listings.select("id", *POINT), "id", weighted_sums).selectExpr(
+    return per_place(tables.listings.select("id", *POINT), weighted_sums).selectExpr(
         "id",
         "nvl(crimes, 0) AS crime_exposure",
         "nvl(businesses, 0) AS business_access",
@@ -112,6 +112,6 @@ def blurred_counts(tables: StagedTables, km: float = NEIGHBORHOOD_KM, blur_km: f
         )
     )
     index = SiteIndex(moved, {"businesses": "sum", "crimes": "sum"}, km)
-    return index.attach(tables.listings.select("id", *POINT), "id").selectExpr(
+    return index.attach(tables.listings.select("id", *POINT)).selectExpr(
         "id", "nvl(businesses, 0) AS approx_businesses", "nvl(crimes, 0) AS approx_crimes"
     )

@@ -55,18 +55,23 @@ def is_near(km: str) -> str:
         AND ({product} > {boundary} + {_PRODUCT_MARGIN} OR {DISTANCE_KM} <= {km}))"""
 
 
-def positioned(points: DataFrame, prefix: str = "") -> DataFrame:
-    """The rows with a valid point, with x, y and z. All five position columns get the prefix."""
+def position(latitude: str = "latitude", longitude: str = "longitude") -> dict[str, str]:
+    """SQL for a point's x, y and z."""
     directions = {
-        "x": "cos(radians(latitude)) * cos(radians(longitude))",
-        "y": "cos(radians(latitude)) * sin(radians(longitude))",
-        "z": "sin(radians(latitude))",
+        "x": f"cos(radians({latitude})) * cos(radians({longitude}))",
+        "y": f"cos(radians({latitude})) * sin(radians({longitude}))",
+        "z": f"sin(radians({latitude}))",
     }
+    return {a: f"{double(EARTH_RADIUS_KM)} * {sql}" for a, sql in directions.items()}
+
+
+def positioned(points: DataFrame, prefix: str = "") -> DataFrame:
+    """The rows with a valid point, with x, y and z. All five position columns get the prefix."""
     renamed = {name: f"{name} AS {prefix}{name}" for name in POINT if prefix}
     # Once Spark knows that a position is never null, it leaves the null checks out of every join.
     return points.where(is_valid_point()).selectExpr(
         *(renamed.get(name, name) for name in points.columns),
-        *(f"coalesce({double(EARTH_RADIUS_KM)} * {sql}, 0D) AS {prefix}{a}" for a, sql in directions.items()),
+        *(f"coalesce({sql}, 0D) AS {prefix}{a}" for a, sql in position().items()),
     )
 
 

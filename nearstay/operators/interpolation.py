@@ -10,6 +10,8 @@ directly, in one task. Large ones are cut into blocks of bounded size and solved
 conjugate gradients, with the direct solution of each block as the preconditioner.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,13 +26,16 @@ from nearstay.operators.joins import measured, spread_join
 from nearstay.operators.ordering import running_totals
 from nearstay.operators.site_index import SiteIndex
 from nearstay.session import spread_out
-from nearstay.sources.workspace import for_summing, materialize, write_out
+from nearstay.sources.workspace import LoopState, for_summing, materialize
 
 BLOCK_UNKNOWNS = 1500
 
 # Iteration ends when no block would move an estimate by more than this share of the largest one.
 TOLERANCE = 1e-11
 
+# Iteration has stalled if the residual reaches no new low for this many steps, plus two for each block.
+PATIENCE = 50
+
 
 def fill_from_neighbors(rows: DataFrame, key: str, value: str, km: float) -> DataFrame:
     """Add `estimate` to rows that lack the value but are chained to one that has it; else null."""
@@ -81,13 +86,7 @@ def _solve_blocks(system: DataFrame, km: float) -> DataFrame:
     """Add `correction`: the change that would clear the residual if other blocks held still."""
 
     def solve(block: pa.Table) -> pa.Table:
-        lat, lon = block["latitude"].to_numpy(), block["longitude"].to_numpy()
-        across = np.outer(np.cos(np.radians(lat)), np.cos(np.radians(lat)))
-        half_chord = np.sqrt(
-            np.sin(np.radians(lat[:, None] - lat) / 2) ** 2
-            + across * np.sin(np.radians(lon[:, None] - lon) / 2) ** 2
-        )
-        near = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half_chord, 1)) <= km
+        near = _near(*(block[name].to_numpy() for name in grid.POINT), km)
         matrix = np.diag(block["neighbors"].to_numpy()) - near * block["copies"].to_numpy()
         return block.append_column("correction", [np.linalg.solve(matrix, block["residual"].to_numpy())])
 
@@ -95,20 +94,40 @@ def _solve_blocks(system: DataFrame, km: float) -> DataFrame:
     return spread_out(system, "block").groupBy("block").applyInArrow(solve, solved)
 
 
+def _near(latitudes: np.ndarray, longitudes: np.ndarray, km: float) -> np.ndarray:
+    """Which points are within `km` of each other. As in `grid.is_near`, only close calls take trigonometry."""
+    lat, lon = np.radians(latitudes), np.radians(longitudes)
+    directions = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    excess = directions @ directions.T - math.cos(min(km / EARTH_RADIUS_KM, math.pi))
+    near, (a, b) = excess > 0, np.nonzero(np.abs(excess) < 1e-13)
+    north, east = (np.sin(np.radians(degrees[a] - degrees[b]) / 2) ** 2 for degrees in (latitudes, longitudes))
+    half_chord = np.sqrt(north + np.cos(lat[a]) * np.cos(lat[b]) * east)
+    near[a, b] = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half_chord, 1)) <= km
+    return near
+
+
 def _conjugate_gradients(system: DataFrame, km: float) -> DataFrame:
-    """Solve all blocks together. The system is symmetric when points are weighted by `copies`."""
-    state = system.selectExpr("*", "0D AS estimate", "0D AS direction")
-    previous_energy = None
+    """Solve all blocks together. The system is symmetric when points are weighted by `copies`.
+
+    The points are indexed once. Raises `ArithmeticError` if rounding errors keep the steps from converging.
+    """
+    loop = LoopState()
+    state = loop.advance(system.selectExpr("*", "0D AS estimate", "0D AS direction"))
+    index = SiteIndex(_pulls(state), {"pull": "sum"}, km)
+    patience, energies = PATIENCE + 2 * state.select(F.max("block")).first()[0], []
     while True:
-        state = write_out(_solve_blocks(state, km))
+        state = loop.advance(_solve_blocks(state, km))
         energy, largest_correction, largest_estimate = state.selectExpr(
             "sum(copies * residual * correction)", "max(abs(correction))", "max(abs(estimate))"
         ).first()
         if not largest_correction > TOLERANCE * largest_estimate:
             return state.selectExpr(*grid.POINT, "estimate + correction AS estimate")
-        momentum = energy / previous_energy if previous_energy else 0.0
+        momentum = energy / energies[-1] if energies else 0.0
+        energies.append(energy)
+        if not 0 < energy < math.inf or len(energies) - 1 - np.argmin(energies) > patience:
+            raise ArithmeticError(f"The estimates stalled while still moving by up to {largest_correction}.")
         state = state.withColumn("direction", F.expr(f"correction + {double(momentum)} * direction"))
-        state = write_out(_with_effect(state.drop("correction"), km))
+        state = loop.advance(_with_effect(state.drop("correction"), index))
         step = double(energy / state.selectExpr("sum(copies * direction * effect)").first()[0])
         state = state.withColumns(
             {
@@ -116,13 +135,15 @@ def _conjugate_gradients(system: DataFrame, km: float) -> DataFrame:
                 "residual": F.expr(f"residual - {step} * effect"),
             }
         ).drop("effect")
-        previous_energy = energy
 
 
-def _with_effect(state: DataFrame, km: float) -> DataFrame:
+def _pulls(state: DataFrame) -> DataFrame:
+    return state.selectExpr(*grid.POINT, "copies * direction AS pull")
+
+
+def _with_effect(state: DataFrame, index: SiteIndex) -> DataFrame:
     """Add `effect`: the left side of each equation, with `direction` in place of the estimates."""
-    pulls = SiteIndex(state.selectExpr(*grid.POINT, "copies * direction AS pull"), {"pull": "sum"}, km)
-    totals = pulls.totals(state.select(*grid.POINT))
+    totals = index.refilled(_pulls(state)).totals(state.select(*grid.POINT))
     return state.join(totals, list(grid.POINT)).selectExpr(
         *state.columns, "neighbors * direction - pull AS effect"
     )

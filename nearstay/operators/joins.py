@@ -20,6 +20,9 @@ RIGHT_PIECE_ROWS = 2**12
 # Hot keys are found in a sample with this many rows per right piece. All rows are joined anyway.
 SAMPLED_PER_PIECE = 64
 
+# A stream's keys can't be counted ahead, so each of them is cut into this many pieces.
+STREAM_PIECES = 16
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -66,11 +69,15 @@ def spread_join(left: DataFrame, right: Measured, keys: Sequence[str], how: str
     A small right side is broadcast. Otherwise each hot key is salted: its rows are dealt into
     pieces on both sides, and each pair of pieces is joined under a key of its own. For any but an
     inner join, the right side should have few rows per key. Exact copies of a row stay in one
-    piece, so merge them first. A stream's keys can't be counted ahead, and it gets no salt.
+    piece, so merge them first.
     """
     keys = list(keys)
-    if right.fits_broadcast() or left.isStreaming:
+    if right.fits_broadcast():
         return left.join(right.hinted(), keys, how)
+    if left.isStreaming:
+        dealt = left.selectExpr("*", f"pmod(xxhash64(*), {STREAM_PIECES}) AS left_piece")
+        copied = right.rows.selectExpr("*", f"explode(sequence(0L, {STREAM_PIECES - 1})) AS left_piece")
+        return dealt.join(copied.hint("merge"), [*keys, "left_piece"], how).drop("left_piece")
     hot = measured(_hot_keys(left, right.rows, keys, cut_right=how == "inner"))
     if hot.size_bytes == 0:
         return left.join(right.hinted(), keys, how)

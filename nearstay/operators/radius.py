@@ -10,7 +10,7 @@ from nearstay.functions.geo import EARTH_RADIUS_KM, NEIGHBORHOOD_KM, haversine_k
 from nearstay.functions.numbers import double
 from nearstay.operators import grid
 from nearstay.operators.joins import measured, spread_join
-from nearstay.session import shuffle_partitions, spread_out
+from nearstay.session import spread_out
 
 
 def within_radius(
@@ -77,22 +77,15 @@ class Vicinity:
 
 
 def per_place(
-    rows: DataFrame,
-    key: str,
-    answer: Callable[[DataFrame], DataFrame],
-    also: Sequence[str] = (),
-    how: str = "left",
+    rows: DataFrame, answer: Callable[[DataFrame], DataFrame], also: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:
     """Ask a question about the places where the rows lie, and join the answers to the rows.
 
-    `answer` gets distinct probes, made of a valid point, the `also` columns and a salt, and returns
-    those columns with its findings. The salt, drawn from `key`, deals the rows of a crowded point
-    out over the tasks: the question is asked a few times for all of them, and no task has to join
-    them all.
+    `answer` gets distinct probes, made of a valid point and the `also` columns, and returns those
+    columns with its findings. However many rows share a place, it is asked about once. Only the join
+    back deals them out over the tasks.
     """
-    place = [*grid.POINT, *also, "salt"]
-    salted = rows.selectExpr("*", f"pmod(xxhash64({key}), {4 * shuffle_partitions(rows.sparkSession)}) AS salt")
-    probes = spread_out(salted.selectExpr(*place).where(is_valid_point()), *place).distinct()
-    answers = answer(probes)
-    findings = [name for name in answers.columns if name not in place]
-    return salted.join(answers, place, how).selectExpr(*rows.columns, *findings)
+    place = [*grid.POINT, *also]
+    answers = measured(answer(spread_out(rows.selectExpr(*place).where(is_valid_point()).distinct(), *place)))
+    findings = [name for name in answers.rows.columns if name not in place]
+    return spread_join(rows, answers, place, how).selectExpr(*rows.columns, *findings)

@@ -4,14 +4,15 @@ Rows at one point are first merged into a site, and sites are put in the cells o
 cell is cut into smaller ones, again and again, and each of these is summed up as a *cluster*: a
 ball that holds its sites, with their totals. A probe takes the totals of a cluster that lies wholly
 inside its circle, skips one that lies outside, and opens only those that the circle's edge passes
-through. Its work thus grows with the square root of the sites near it. Where nothing is crowded,
-this is a single equi-join.
+through. In a crowd, its work thus grows about as the square root of the sites near it, times that of
+the number of groups kept apart. Where nothing is crowded, this is a single equi-join.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from copy import copy
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nearstay.functions.geo import NEIGHBORHOOD_KM, chord_km, is_valid_point
@@ -21,14 +22,18 @@ from nearstay.operators.joins import Measured, measured, row_bytes, spread_join,
 from nearstay.operators.radius import per_place
 from nearstay.sources.workspace import for_summing, materialize
 
-# A level costs a few stages, so one is added only when the cells with more than CROWDED_SITES hold
-# more than WORTHWHILE_PAIRS pairs of sites. It then takes in every cell with more than LEAF_SITES,
-# cut into SUBDIVISION parts along each axis.
-CROWDED_SITES = 512
+# A level costs a few stages, so one is added only when the cells with more than CROWDED_SITES, of all
+# groups together, would cost probes more than WORTHWHILE_PAIRS comparisons. It then takes in every group
+# with more than LEAF_SITES in a cell, and cuts the cell into SUBDIVISION parts along each axis.
+CROWDED_SITES = 256
 WORTHWHILE_PAIRS = 2**25
 LEAF_SITES = 128
 SUBDIVISION = 8
 
+# Many small groups would leave each such part with a single site. Their cells are only halved, and
+# every group with more than this many sites there is taken in.
+HALVED_LEAF_SITES = 4
+
 # Cells of a millimeter are not cut further. Their sites are compared one by one, however many.
 SMALLEST_SIDE_KM = 1e-6
 
@@ -40,6 +45,8 @@ class Level:
     side: float
     sites: Measured | None
     clusters: Measured | None
+    parts: int = SUBDIVISION
+    crowded: Measured | None = None
 
 
 class SiteIndex:
@@ -66,9 +73,22 @@ class SiteIndex:
         """Index rows of which many may share a point. They are merged before they are shuffled."""
         return cls(per_point(points, *_merged(merges), by=by), merges, km, by)
 
-    def attach(self, rows: DataFrame, key: str) -> DataFrame:
+    def refilled(self, sites: DataFrame) -> "SiteIndex":
+        """The index of the same stored sites with other totals. Cells and sizes are known, so this runs no job."""
+        index = copy(self)
+        index.sites = sites = grid.in_cells(grid.positioned(sites, "site_"), self.levels[0].side)
+        index.levels = []
+        for level in self.levels:
+            sparse, clusters = sites, None
+            if level.crowded:
+                sparse, sites = self._parted(sites, level.crowded, level.side / level.parts)
+                clusters = replace(level.clusters, rows=self.clusters(sites, level.side, level.parts))
+            index.levels.append(replace(level, sites=replace(level.sites, rows=sparse), clusters=clusters))
+        return index
+
+    def attach(self, rows: DataFrame) -> DataFrame:
         """The rows with the totals near each, null where nothing is near."""
-        return per_place(rows, key, self.totals)
+        return per_place(rows, self.totals)
 
     def totals(self, probes: DataFrame, km: str | None = None) -> DataFrame:
         """One row of totals for each distinct probe and `by` value with a site near.
@@ -78,8 +98,11 @@ class SiteIndex:
         groups = list(dict.fromkeys([*probes.columns, *self.by]))
         return combine(self.matches(probes, km), groups, self.merges)
 
-    def matches(self, probes: DataFrame, km: str | None = None) -> list[DataFrame]:
-        """Probes beside sites or whole clusters, which together cover each near site exactly once."""
+    def matches(self, probes: DataFrame, km: str | None = None, look_closer: str = "false") -> list[DataFrame]:
+        """Probes beside sites or whole clusters, which together cover each near site exactly once.
+
+        `look_closer` is SQL for when a probe must open a cluster although it lies wholly inside.
+        """
         km = km or double(self.km)
         depth = f"{chord_km(km)} - {grid.GAP_KM}"
         frontier = self.enter(probes, km)
@@ -88,8 +111,9 @@ class SiteIndex:
             found.append(self.meet(frontier, level.sites).where(grid.is_near(km)))
             if level.clusters:
                 met = self.meet(frontier, level.clusters)
-                found.append(met.where(f"{depth} > spread"))
-                frontier = self.open(met.where(f"abs({depth}) <= spread"), probes.columns, level)
+                is_settled = f"{depth} > spread AND NOT ({look_closer})"
+                found.append(met.where(is_settled))
+                frontier = self.open(met.where(f"{depth} >= -spread AND NOT ({is_settled})"), probes.columns, level)
                 # This moves no row. It keeps Spark from fusing the joins of all levels into one
                 # generated method, which would be too long for the JVM to compile.
                 frontier = frontier.coalesce(2**31 - 1)
@@ -110,35 +134,50 @@ class SiteIndex:
     def open(self, met: DataFrame, kept: Sequence[str], level: Level) -> DataFrame:
         """Move each probe into the cell of the cluster beside it, one level further down."""
         columns = dict.fromkeys([*kept, *grid.AXES, *self.by, *grid.CELL])
-        return grid.in_cells(met, level.side / SUBDIVISION).selectExpr(*columns)
+        return grid.in_cells(met, level.side / level.parts).selectExpr(*columns)
 
-    def clusters(self, sites: DataFrame, side: float) -> DataFrame:
+    def clusters(self, sites: DataFrame, side: float, parts: int = SUBDIVISION) -> DataFrame:
         """Sum up the sites in each part of each cell of this side."""
-        parts = grid.in_cells(sites, side / SUBDIVISION).groupBy(*grid.CELL, *self.by)
-        balls = parts.agg(*map(F.expr, [*grid.enclosing_ball(), "count(*) AS members", *_merged(self.merges)]))
+        grouped = grid.in_cells(sites, side / parts).groupBy(*grid.CELL, *self.by)
+        balls = grouped.agg(*map(F.expr, [*grid.enclosing_ball(), "count(*) AS members", *_merged(self.merges)]))
         return grid.in_cell_order(balls, side)
 
+    def _parted(self, sites: DataFrame, crowded: Measured, smaller_side: float) -> tuple[DataFrame, DataFrame]:
+        """The sites of the sparse cells, and those of the crowded ones in their smaller cells."""
+        sparse, dense = (spread_join(sites, crowded, [*grid.CELL, *self.by], how) for how in ("anti", "semi"))
+        return sparse, grid.in_cell_order(dense, smaller_side)
+
     def _build_levels(self) -> Iterator[Level]:
         sites, side = self.sites, grid.cell_side(self.km)
-        cell = [*grid.CELL, *self.by]
+        cell, leaves = [*grid.CELL, *self.by], {SUBDIVISION: LEAF_SITES, 2: HALVED_LEAF_SITES}
         while True:
-            cells = for_summing(sites).groupBy(cell).agg(
+            groups = for_summing(sites).groupBy(cell).agg(
                 F.expr("count(*) AS sites"), F.expr(f"sum({row_bytes(sites)}) AS bytes")
             )
-            census = cells.selectExpr(
-                f"nvl(sum(pow(sites, 2)) FILTER (WHERE sites > {CROWDED_SITES}), 0) AS crowded_pairs",
-                "nvl(sum(bytes), 0) AS all_bytes",
-                f"nvl(sum(bytes) FILTER (WHERE sites <= {LEAF_SITES}), 0) AS sparse_bytes",
-            ).first()
-            if census.crowded_pairs <= WORTHWHILE_PAIRS or side < SMALLEST_SIDE_KM:
+            census = _census(groups, leaves)
+            most_pairs = max(census[f"pairs_{parts}"] for parts in leaves)
+            # The smaller a cell, the more circles cross it for each site that it holds.
+            if most_pairs * grid.cell_side(self.km) / side <= WORTHWHILE_PAIRS or side < SMALLEST_SIDE_KM:
                 yield Level(side, Measured(sites, census.all_bytes), None)
                 return
-            crowded = measured(cells.where(f"sites > {LEAF_SITES}").selectExpr(*cell))
-            sparse = spread_join(sites, crowded, cell, "anti")
-            dense = spread_join(sites, crowded, cell, "semi")
-            sites = materialize(grid.in_cell_order(dense, side / SUBDIVISION))
-            yield Level(side, Measured(sparse, census.sparse_bytes), measured(self.clusters(sites, side)))
-            side /= SUBDIVISION
+            parts = max(parts for parts in leaves if census[f"pairs_{parts}"] >= most_pairs / 2)
+            crowded = measured(groups.where(f"sites > {leaves[parts]}").selectExpr(*cell))
+            sparse, dense = self._parted(sites, crowded, side / parts)
+            sites = materialize(dense)
+            clusters = measured(self.clusters(sites, side, parts))
+            yield Level(side, Measured(sparse, census[f"sparse_bytes_{parts}"]), clusters, parts, crowded)
+            side /= parts
+
+
+def _census(groups: DataFrame, leaves: dict[int, int]) -> Row:
+    """The bytes of all sites and, for each cut, the pairs in crowded cells that it helps and the bytes it leaves."""
+    per_cell = {"all_bytes": "sum(bytes)"}
+    for parts, leaf in leaves.items():
+        helped = f"sum(if(sites > {2 * leaf}, double(sites), 0))"
+        per_cell[f"pairs_{parts}"] = f"if(sum(sites) > {CROWDED_SITES}, sum(sites) * {helped}, 0)"
+        per_cell[f"sparse_bytes_{parts}"] = f"sum(if(sites <= {leaf}, bytes, 0))"
+    cells = groups.groupBy(*grid.CELL).agg(*(F.expr(sql).alias(name) for name, sql in per_cell.items()))
+    return cells.selectExpr(*(f"nvl(sum({name}), 0) AS {name}" for name in per_cell)).first()
 
 
 def per_point(rows: DataFrame, *aggregates: str, by: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,9 @@
 """The rows that no other row of their group beats on every criterion.
 
 Distinct rows are dealt into blocks of bounded size, and each block drops the rows beaten within it.
-That repeats while it pays. If more than one block is left even then, each block is checked against
-each other one in a task of its own, so even a huge result never has to fit in one place.
+That repeats while it pays. If more than one block is left even then, each group is cut into ranges of
+the criteria. A range is checked against those others whose bounds allow them to beat any of it, each in
+a task of its own, so even a huge result never has to fit in one place.
 """
 
 import math
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.operators.joins import measured, spread_join
+from nearstay.operators.ordering import running_totals
 from nearstay.session import spread_out
 from nearstay.sources.workspace import materialize
 
@@ -45,17 +47,31 @@ def skyline(rows: DataFrame, group: str, lower: Sequence[str], higher: Sequence[
     if count <= BLOCK_ROWS:
         best = within(survivors)
     else:
-        blocks = math.ceil(count / BLOCK_ROWS)
-        meetings = (
-            _dealt(survivors, count)
-            .selectExpr("*", f"explode(array_remove(sequence(0L, {blocks - 1}L), block)) AS rival")
-            .selectExpr(*values, "least(block, rival) AS first", "greatest(block, rival) AS second")
-        )
-        wins = within(meetings, "first", "second").groupBy(values).agg(F.count("*").alias("wins"))
-        best = wins.where(f"wins = {blocks - 1}").drop("wins")
+        standing = within(_meetings(survivors, group, lower, higher), "home", "rival").where("block = home")
+        best = standing.groupBy(*values, "rivals").count().where("count = rivals").select(values)
     return spread_join(rows, measured(best), values, "semi").select(rows.columns)
 
 
+def _meetings(rows: DataFrame, group: str, lower: Sequence[str], higher: Sequence[str]) -> DataFrame:
+    """The rows of each `home` block beside those of each of its `rivals`, of which it is one itself."""
+    criteria = [*lower, *higher]
+    numbered = running_totals(rows.selectExpr("*", "1L AS places"), [group], criteria, ["places"])
+    ranged = materialize(numbered.selectExpr(*rows.columns, f"places_before DIV {BLOCK_ROWS} AS block"))
+    ends = (F.expr(f"{end}({name}) AS {end}_{name}") for name in criteria for end in ("min", "max"))
+    bounds = materialize(ranged.groupBy(group, "block").agg(*ends))
+    may_beat = [f"b.min_{name} <= a.max_{name}" for name in lower]
+    may_beat += [f"b.max_{name} >= a.min_{name}" for name in higher]
+    seats = (
+        bounds.alias("a")
+        .join(bounds.alias("b"), group)
+        .where(" AND ".join(may_beat))
+        .selectExpr(group, "a.block AS home", "b.block AS rival")
+        .selectExpr("*", f"count(*) OVER (PARTITION BY {group}, home) AS rivals")
+        .selectExpr("*", "explode(array_distinct(array(home, rival))) AS block")
+    )
+    return spread_join(ranged, measured(seats), [group, "block"])
+
+
 def _dealt(rows: DataFrame, count: int) -> DataFrame:
     """Add `block`. The count seeds the hash, so that every pass brings other rows together."""
     block = f"pmod(xxhash64({count}L, {', '.join(rows.columns)}), {math.ceil(count / BLOCK_ROWS)})"

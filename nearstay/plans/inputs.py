@@ -8,14 +8,14 @@ from nearstay.cleaning.feature_rows import clean_feature_rows
 from nearstay.cleaning.listings import current_listings, one_row_per_listing
 from nearstay.models.saved import LinearWeights, newest_usable
 from nearstay.neighborhood.features import Neighborhoods
-from nearstay.sources.lines import RawFiles, read_lines
+from nearstay.sources.lines import RawFiles
 from nearstay.sources.staged import StagedTables
 from nearstay.sources.tables import read_table, table_path
 
 
 def lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The delivered lines of one source."""
-    return read_lines(spark, table_path(data_dir, name))
+    return read_table(spark, data_dir, name)
 
 
 def raw_files(data_dir: str) -> RawFiles:
@@ -46,7 +46,7 @@ def tables(spark: SparkSession, data_dir: str) -> StagedTables:
 def described_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price requests with their neighborhood features."""
     requests = read_table(spark, data_dir, "price_requests")
-    return Neighborhoods(*tables(spark, data_dir)).describe(requests, "request_id")
+    return Neighborhoods(*tables(spark, data_dir)).describe(requests)
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

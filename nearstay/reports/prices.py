@@ -9,7 +9,7 @@ from nearstay.cleaning.feature_rows import MAX_PRICE
 from nearstay.cleaning.listings import scrape_prices
 from nearstay.functions.geo import map_tile_x, map_tile_y
 from nearstay.functions.lists import amenity_set
-from nearstay.functions.numbers import double
+from nearstay.functions.numbers import double, magnitude
 from nearstay.neighborhood.features import with_price_amount
 from nearstay.operators.ordering import exact_quantiles, has_few_values, running_totals
 from nearstay.reports.features import feature_values, value_counts
@@ -54,16 +54,26 @@ def prices_by_amenity(listings: DataFrame, max_price: float = MAX_PRICE) -> Data
     sums = materialize(
         with_price_amount(listings)
         .where(f"price < {double(max_price)}")
-        .selectExpr(f"explode({amenities}) AS amenity", "price")
-        .groupBy("amenity")
+        .selectExpr(f"explode({amenities}) AS amenity", "price", f"{magnitude('price')} AS magnitude")
+        .groupBy("amenity", "magnitude")
         .agg(F.count("*").alias("homes"), F.sum("price").alias("prices"))
     )
-    all_homes, all_prices = sums.where("amenity IS NULL").select("homes", "prices").first() or (0, 0)
-    return sums.where("amenity IS NOT NULL").selectExpr(
-        "amenity",
-        "homes",
-        "prices / homes AS mean_price_with",
-        f"try_divide({double(all_prices)} - prices, {all_homes}L - homes) AS mean_price_without",
+    # Doubles have about 130 magnitudes.
+    totals = sums.where("amenity IS NULL").collect()
+    others = (
+        f"""nvl(max(if(homes < {total.homes}L, {double(total.prices)} - prices, 0))
+        FILTER (WHERE magnitude = {total.magnitude}), {double(total.prices)})"""
+        for total in totals
+    )
+    without = f"try_divide({' + '.join(['0D', *others])}, {sum(total.homes for total in totals)}L - sum(homes))"
+    return (
+        sums.where("amenity IS NOT NULL")
+        .groupBy("amenity")
+        .agg(
+            F.sum("homes").alias("homes"),
+            F.expr("sum(prices) / sum(homes) AS mean_price_with"),
+            F.expr(f"{without} AS mean_price_without"),
+        )
     )
 
 

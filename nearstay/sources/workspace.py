@@ -57,6 +57,26 @@ def write_out(rows: DataFrame) -> DataFrame:
     Readers skip the columns that they don't need, and Spark learns the true size. A checkpoint keeps
     the old estimate, which a loop of joins multiplies with itself until the planner stalls on it.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through(rows, scratch_folder(rows.sparkSession))
+
+
+class LoopState:
+    """The state of a loop, written out anew at every step. Only the latest one stays readable."""
+
+    def __init__(self):
+        self._folder = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """As `write_out`. Once the rows are stored, the scratch folder of the step before is removed."""
+        spark, outdated = rows.sparkSession, self._folder
+        self._folder = scratch_folder(spark)
+        stored = _through(rows, self._folder)
+        if outdated:
+            location, file_system = hadoop_path(spark, outdated)
+            file_system.delete(location, True)
+        return stored
+
+
+def _through(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

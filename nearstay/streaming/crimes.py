@@ -7,10 +7,11 @@ from nearstay import schemas
 from nearstay.cleaning.crimes import drop_incomplete_crimes
 from nearstay.functions.geo import NEIGHBORHOOD_KM, is_valid_point
 from nearstay.operators.grid import POINT
-from nearstay.operators.radius import per_place
+from nearstay.operators.radius import Vicinity, per_place
 from nearstay.operators.site_index import SiteIndex
 from nearstay.schemas import DATE, DOUBLE, LONG, TEXT
 from nearstay.sources.keyed_table import KeyedTable
+from nearstay.sources.workspace import materialize
 from nearstay.streaming.job import StreamingJob, first_sightings
 
 # A report is late if it comes more than this many days after the offence.
@@ -36,7 +37,8 @@ class CrimeCounts(StreamingJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         points = batch.selectExpr(*POINT, "1L AS crimes", "reported_on")
         news = SiteIndex.of_points(points, {"crimes": "sum", "reported_on": "max"}, self.km)
-        changed = per_place(self.table.read(number - 1), "id", news.totals, how="inner").selectExpr(
+        nearby = materialize(Vicinity(points, self.km).rows_in(self.table.read(number - 1)))
+        changed = per_place(nearby, news.totals, how="inner").selectExpr(
             "id",
             *POINT,
             "crime_count + crimes AS crime_count",

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nearstay.jobs import crime_refresh
 from nearstay.operators import interpolation
 from nearstay.operators.components import connected_components
 from nearstay.operators.interpolation import fill_from_neighbors
 from nearstay.operators.nearest import nearest
-from nearstay.operators.radius import Vicinity, radius_join, within_radius
+from nearstay.operators.radius import Vicinity, per_place, radius_join, within_radius
 from nearstay.operators.site_index import SiteIndex
 from nearstay.session import small_table
 from tests.helpers import INVALID_POINTS, assert_rows, awkward_points, distances, points_table
@@ -87,7 +88,7 @@ def test_totals(probes, sites, any_way):
     for probe, apart in enumerate(APART):
         near = np.flatnonzero(apart <= 2).tolist()
         expected.append((probe, len(near) or None, max(near, default=None)))
-    assert_rows(index.attach(probes, "probe").select("probe", "sites", "highest"), expected)
+    assert_rows(index.attach(probes).select("probe", "sites", "highest"), expected)
 
 
 def test_totals_by_group_and_with_a_radius_per_probe(probes, sites, crowded):
@@ -105,6 +106,57 @@ def test_totals_by_group_and_with_a_radius_per_probe(probes, sites, crowded):
     assert_rows(of_one_kind.select("probe", "sites"), agreeing)
 
 
+def downtown(spark, count):
+    """Distinct points, spread evenly over a square of about 4 km."""
+    return spark.range(count, numPartitions=4).selectExpr(
+        "id", "43.68D + .036D * rand(1) AS latitude", "-79.425D + .05D * rand(99) AS longitude"
+    )
+
+
+def test_a_crowded_point_is_asked_about_once_and_joined_back_in_many_tasks(spark, too_big_to_broadcast):
+    def answer(places):
+        assert places.count() == 1
+        return places.selectExpr("*", "7 AS finding")
+
+    homes = spark.range(100_000).selectExpr("id", "43.7D + id DIV 100000 AS latitude", "-79.4D AS longitude")
+    tasks = per_place(homes, answer).where("finding = 7").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 100_000 > 4 * max(task["count"] for task in tasks)
+
+
+@pytest.mark.parametrize("groups", [1, 400])
+def test_four_times_the_density_costs_a_probe_far_less_than_four_times_the_matches(spark, groups):
+    probes, matches = downtown(spark, 20), []
+    for count in (25_000, 100_000):
+        sites = downtown(spark, count).selectExpr("latitude", "longitude", f"id % {groups} AS kind", "1L AS sites")
+        index = SiteIndex(sites, {"sites": "sum"}, 2.0, by=["kind"])
+        matches.append(sum(part.count() for part in index.matches(probes)))
+    assert matches[1] < 3.2 * matches[0]
+    expected = radius_join(probes, sites).groupBy("id", "kind").count()
+    assert_rows(index.totals(probes).select("id", "kind", "sites"), expected.collect())
+
+
+def test_moved_crimes_are_counted_exactly_from_clusters(spark):
+    probes, matches = downtown(spark, 20), []
+    for count in (25_000, 100_000):
+        shift = "CASE id % 500 WHEN 0 THEN null WHEN 1 THEN 1D WHEN 2 THEN .02D ELSE .0002D END"
+        changes = downtown(spark, count).selectExpr("*", f"struct(latitude + {shift} AS latitude, longitude) AS stored")
+        index = crime_refresh._index_moves(changes, 2.0)
+        matches.append(sum(part.count() for part in crime_refresh._move_matches(index, probes)))
+    assert matches[1] < 3.2 * matches[0]
+    homes = probes.orderBy("id").drop("id").toPandas()
+    points = changes.select("latitude", "longitude"), changes.select("stored.*")
+    now, before = (distances(homes, rows.toPandas()) <= 2 for rows in points)
+    expected = zip(range(20), (now & ~before).sum(axis=1).tolist(), (before & ~now).sum(axis=1).tolist())
+    assert_rows(crime_refresh._gains_and_losses(index, probes).select("id", "gained", "lost"), expected)
+
+
+def test_a_refilled_index_totals_the_new_values(probes, sites, crowded):
+    index = SiteIndex(sites.selectExpr("latitude", "longitude", "0L AS amount"), {"amount": "sum"}, 2.0)
+    totals = index.refilled(sites.selectExpr("latitude", "longitude", "site AS amount")).totals(probes)
+    expected = [(probe, int(np.flatnonzero(apart <= 2).sum())) for probe, apart in enumerate(APART) if min(apart) <= 2]
+    assert_rows(totals.select("probe", "amount"), expected)
+
+
 def test_a_vicinity_misses_no_near_row(probes, sites):
     kept = {row.site for row in Vicinity(probes.where("latitude < 0"), 2).rows_in(sites).collect()}
     closest = APART[PROBES[:, 0] < 0].min(axis=0)

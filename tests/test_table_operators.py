@@ -107,3 +107,9 @@ def test_skyline(spark, monkeypatch, block_rows, shape):
     records = np.column_stack([np.arange(2000), groups, values])
     rows = small_table(spark, records.tolist(), "id long, size long, price long, noise long, stars long")
     assert_rows(skyline.skyline(rows, "size", ["price", "noise"], ["stars"]), records[~beaten].tolist())
+
+
+def test_skyline_blocks_that_cannot_compete_never_meet(spark, monkeypatch):
+    monkeypatch.setattr(skyline, "BLOCK_ROWS", 100)
+    tradeoff = spark.range(1000).selectExpr("id % 2 AS size", "id AS price", "id AS stars")
+    assert skyline._meetings(tradeoff, "size", ["price"], ["stars"]).count() == 1000
