@@ -1,9 +1,11 @@
 """The rows of a feature table that are fit for training and search."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nearstay import schemas
 from nearstay.functions.numbers import double
+from nearstay.sources.folders import published
+from nearstay.sources.lines import number_lines, stored_format
 from nearstay.sources.raw import scan_features
 
 # Nightly prices from here up are left out of training and search.
@@ -31,3 +33,30 @@ def clean_feature_rows(lines: DataFrame, max_price: float | None = MAX_PRICE) ->
     """`line_id` and the 12 numbers of each usable line."""
     rows = scan_features(lines).where(_WELL_FORMED).selectExpr("line_id", *schemas.FEATURE_TABLE.names)
     return usable_rows(rows, max_price)
+
+
+def read_feature_rows(
+    spark: SparkSession,
+    path: str,
+    file_format: str | None = None,
+    max_price: float | None = MAX_PRICE,
+    numbered: bool = True,
+) -> DataFrame:
+    """`line_id` and the 12 numbers of each usable row of a feature table, however it is stored.
+
+    It may be text, a Parquet table of lines, or one of the 12 columns, whose `line_id` is the home's id.
+    Anything else is refused, as is another format than the one given. Text that need not be `numbered`
+    is read in a single scan, and its `line_id` is null.
+    """
+    path = next(iter(published(spark, path).values()), path)
+    if stored_format(spark, path, file_format) == "text":
+        if numbered:
+            return clean_feature_rows(number_lines(spark, path), max_price)
+        lines = spark.read.text(path, lineSep="\n").selectExpr("bigint(null) AS line_id", "value AS line")
+        return clean_feature_rows(lines, max_price)
+    table = spark.read.parquet(path)
+    if set(schemas.LINES.names) <= set(table.columns):
+        return clean_feature_rows(table.to(schemas.LINES), max_price)
+    if not set(schemas.FEATURE_TABLE.names) <= set(table.columns):
+        raise ValueError(f"{path} is neither a feature table nor a table of its lines.")
+    return usable_rows(table.to(schemas.FEATURE_TABLE).selectExpr("id AS line_id", "*"), max_price)

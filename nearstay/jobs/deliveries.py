@@ -18,13 +18,15 @@ from nearstay.sources.lines import read_lines
 from nearstay.sources.workspace import materialize
 
 
-def quarantine(spark: SparkSession, deliveries: Mapping[str, str], output: str) -> DataFrame:
+def quarantine(
+    spark: SparkSession, deliveries: Mapping[str, str], output: str, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
     """Write and return the rejected lines of each source's files, with their reasons.
 
     They go to `output/rejected`, by source. `output/counts` tells how each file fared.
     """
     lines = {source: read_lines(spark, path) for source, path in deliveries.items()}
-    rejected = rejected_lines(lines)
+    rejected = rejected_lines(lines, scope)
     rejected.write.partitionBy("source").parquet(f"{output}/rejected")
     written = spark.read.schema(rejected.schema).parquet(f"{output}/rejected").select(rejected.columns)
     count_per_file(lines, written).write.parquet(f"{output}/counts")

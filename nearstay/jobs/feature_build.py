@@ -27,22 +27,26 @@ def build_features(
     sample_fraction: float = 1.0,
     seed: int = 0,
     scope: Scope = DEFAULT_SCOPE,
-    staged_format: str = "tsv",
+    export_tsv: bool = True,
 ) -> DataFrame:
     """Clean the raw files into `output/staged`, and write and return `output/features` (CSV).
 
     With a `sample_fraction` under 1, listings and businesses are sampled after cleaning; crimes
     never are. What is staged is what the features were built from, so pricing sees the same world.
+    Both read Parquet. With `export_tsv`, the staged tables are also written as tab-separated files.
     """
-    listings = one_row_per_listing(clean_listings(read_lines(spark, raw.listings)))
-    businesses = clean_businesses(read_lines(spark, raw.businesses), scope)
+    listing_lines, business_lines, crime_lines = concurrently(spark, (partial(read_lines, spark, path) for path in raw))
+    listings = one_row_per_listing(clean_listings(listing_lines))
+    businesses = clean_businesses(business_lines, scope)
     if sample_fraction < 1:
         listings = sample_rows(listings, "id", sample_fraction, seed)
         businesses = sample_rows(businesses, "line_id", sample_fraction, seed)
-    cleaned = StagedTables(listings, businesses, clean_crimes(read_lines(spark, raw.crimes)))
-    staged.write_staged_tables(cleaned, f"{output}/staged", staged_format)
-    tables = staged.read_staged_tables(spark, f"{output}/staged", staged_format)
-    return export_results(feature_table(tables, km), f"{output}/features")
+    staged.write_staged_tables(StagedTables(listings, businesses, clean_crimes(crime_lines)), f"{output}/staged", km)
+    tables = staged.read_staged_tables(spark, f"{output}/staged")
+    exports = [lambda: export_results(feature_table(tables, km), f"{output}/features")]
+    if export_tsv:
+        exports.append(partial(staged.export_staged_tables, tables, f"{output}/staged"))
+    return concurrently(spark, exports)[0]
 
 
 class ResumableBuild:

@@ -17,7 +17,7 @@ from nearstay.neighborhood.features import Neighborhoods
 from nearstay.operators.radius import within_radius
 from nearstay.session import concurrently, small_table
 from nearstay.sources.lines import RawFiles
-from nearstay.sources.staged import StagedTables, read_staged_tables
+from nearstay.sources.staged import StagedTables, read_staged_tables, staged_radius
 from nearstay.sources.tables import export_results
 
 
@@ -33,13 +33,13 @@ class Pricer:
         """Index the neighborhoods while the model is being loaded or trained."""
         return cls(*concurrently(tables.listings.sparkSession, [partial(Neighborhoods, *tables, km), get_model]))
 
-    def quote(self, homes: DataFrame, key: str = "request_id") -> DataFrame:
+    def quote(self, homes: DataFrame) -> DataFrame:
         """Add `model_id` and `predicted_price` to homes with a point, bathrooms, bedrooms and beds.
 
         A new home has no reviews, so it borrows the mean scores of its neighbors. Its price is null
         if no reviewed listing or no rated business is near; having no crime near is no obstacle.
         """
-        return self.model.predict(self.neighborhoods.describe(homes, key)).select(
+        return self.model.predict(self.neighborhoods.describe(homes)).select(
             *homes.columns,
             F.lit(self.model.model_id).cast("long").alias("model_id"),
             F.col("prediction").alias("predicted_price"),
@@ -64,16 +64,14 @@ def price_one_home(
 
 
 def price_requests(
-    requests: DataFrame,
-    staged_folder: str,
-    model_path: str,
-    output: str,
-    km: float = NEIGHBORHOOD_KM,
-    staged_format: str = "tsv",
+    requests: DataFrame, staged_folder: str, model_path: str, output: str, km: float | None = None
 ) -> DataFrame:
-    """Price every request with a saved model, and write and return the answers (CSV)."""
+    """Price every request with a saved model, and write and return the answers (CSV).
+
+    The radius is the one that the tables were staged with; giving another is an error.
+    """
     spark = requests.sparkSession
-    tables = read_staged_tables(spark, staged_folder, staged_format)
+    tables, km = read_staged_tables(spark, staged_folder), staged_radius(spark, staged_folder, km)
     pricer = Pricer.prepare(tables, partial(load_model, spark, model_path), km)
     return export_results(pricer.quote(requests).select("request_id", "model_id", "predicted_price"), output)
 
@@ -116,4 +114,4 @@ def location_values(tables: StagedTables, model: Model, cells_per_degree: int =
         *(f"1D AS {room}" for room in ("bathrooms", "bedrooms", "beds")),
     )
     pricer = Pricer(Neighborhoods(*tables), model)
-    return pricer.quote(standard_homes, "cell_col").select(*cells.columns, "predicted_price")
+    return pricer.quote(standard_homes).select(*cells.columns, "predicted_price")

@@ -3,25 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nearstay import schemas
-from nearstay.cleaning.feature_rows import clean_feature_rows, usable_rows
+from nearstay.cleaning.feature_rows import read_feature_rows, usable_rows
 from nearstay.functions.geo import NEIGHBORHOOD_KM
 from nearstay.jobs.feature_build import build_features
 from nearstay.search import SavedSearches, Search, recommend
-from nearstay.sources.lines import RawFiles, read_lines
+from nearstay.sources.lines import RawFiles
 from nearstay.sources.tables import export_results
 from nearstay.sources.workspace import materialize
 
 
+def export_hits(
+    spark: SparkSession, features: str, search: Search, output: str, file_format: str | None = None
+) -> None:
+    """Write the hits of one search as a 12-field feature file, in one scan and with no shuffle."""
+    homes = read_feature_rows(spark, features, file_format, numbered=False)
+    export_results(recommend(homes, search).drop("line_id"), output)
+
+
 def answer_search(spark: SparkSession, features: str, search: Search, output: str) -> DataFrame:
-    """Write the hits of one search as a 12-field feature file, and return them with their lines."""
-    hits = materialize(recommend(clean_feature_rows(read_lines(spark, features)), search))
+    """As `export_hits`, but also return the hits with the numbers of their lines."""
+    hits = materialize(recommend(read_feature_rows(spark, features), search))
     export_results(hits.selectExpr(*schemas.FEATURE_TABLE.names), output)
     return hits
 
 
 def answer_saved_searches(searches: DataFrame, features: str, output: str) -> DataFrame:
     """Write and return what a map needs to show the hits of a whole table of searches."""
-    hits = SavedSearches(searches).hits(clean_feature_rows(read_lines(searches.sparkSession, features)))
+    hits = SavedSearches(searches).hits(read_feature_rows(searches.sparkSession, features))
     return export_results(hits.select("search_id", "line_id", "id", "latitude", "longitude", "price"), output)
 
 

@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearstay.cleaning.feature_rows import MAX_PRICE, clean_feature_rows
+from nearstay.cleaning.feature_rows import MAX_PRICE, read_feature_rows
 from nearstay.models.evaluation import mean_squared_error
 from nearstay.models.price_model import PriceModel
 from nearstay.operators.sampling import with_split
-from nearstay.sources.lines import read_lines
 from nearstay.sources.workspace import materialize
 
 
-def read_examples(spark: SparkSession, features: str, max_price: float | None = MAX_PRICE) -> DataFrame:
+def read_examples(
+    spark: SparkSession, features: str, file_format: str | None = None, max_price: float | None = MAX_PRICE
+) -> DataFrame:
     """The usable rows of the feature files, each with its side of the 80/20 split."""
-    return with_split(clean_feature_rows(read_lines(spark, features), max_price))
+    return with_split(read_feature_rows(spark, features, file_format, max_price))
 
 
-def train(spark: SparkSession, features: str, model_path: str, kind: str = "tree", **settings) -> DataFrame:
+def train(
+    spark: SparkSession, features: str, model_path: str, kind: str = "tree", file_format: str | None = None, **settings
+) -> DataFrame:
     """Fit a model to the train rows and save it. Returns the rows of both sides of the split."""
-    examples = materialize(read_examples(spark, features))
+    examples = materialize(read_examples(spark, features, file_format))
     PriceModel.fit(examples.where("split = 'train'"), kind, **settings).save(model_path)
     return examples
 

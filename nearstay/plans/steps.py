@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearstay import schemas, search
 from nearstay.cleaning import businesses, common, crimes, listings
-from nearstay.cleaning.feature_rows import clean_feature_rows
+from nearstay.cleaning.feature_rows import read_feature_rows
 from nearstay.functions import delimited, geo, lists
 from nearstay.functions.numbers import double
 from nearstay.models import evaluation
@@ -51,7 +51,7 @@ def write_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable feature rows, exported as CSV files and read from those as training reads them."""
     path = f"{scratch_folder(spark)}/features"
     export_results(inputs.feature_rows(spark, data_dir).drop("line_id"), path)
-    return clean_feature_rows(lines.read_lines(spark, path)).drop("line_id")
+    return read_feature_rows(spark, path, numbered=False).drop("line_id")
 
 
 def format_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +73,9 @@ def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 33 typed columns of every well-formed listing line, priced or not."""
-    return listings.project_listings(listings.drop_malformed_records(scan_listings_csv(spark, data_dir)))
+    """The 33 typed columns of every well-formed listing line but the headers, priced or not."""
+    records = common.drop_header_rows(scan_listings_csv(spark, data_dir))
+    return listings.project_listings(listings.drop_malformed_records(records))
 
 
 def project_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +84,8 @@ def project_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine typed columns of every crime line with enough fields, complete or not."""
-    return crimes.project_crimes(scan_crimes_csv(spark, data_dir))
+    """The nine typed columns of every crime line with enough fields but the headers, complete or not."""
+    return crimes.project_crimes(common.drop_header_rows(scan_crimes_csv(spark, data_dir)))
 
 
 def one_row_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +155,7 @@ def join_request_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _around(homes: DataFrame, key: str, **source: DataFrame) -> DataFrame:
-    return features.Neighborhoods(**source).describe(homes.select(key, *POINT), key).drop(*POINT)
+    return features.Neighborhoods(**source).describe(homes.select(key, *POINT)).drop(*POINT)
 
 
 def business_stats_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,12 +41,15 @@ DROP_HEADER_ROWS = f"""
 SELECT line_id, file_name, line FROM ({ingest.CHECKED_CRIME_LINES}) WHERE reason IS DISTINCT FROM 'header'"""
 
 PROJECT_LISTINGS = f"""
-SELECT line_id, {ingest.LISTING_COLUMNS} FROM ({ingest.CHECKED_LISTING_LINES}) WHERE len(fields) = 62"""
+SELECT line_id, {ingest.LISTING_COLUMNS} FROM ({ingest.CHECKED_LISTING_LINES})
+WHERE len(fields) = 62 AND reason IS DISTINCT FROM 'header'"""
 
 PROJECT_BUSINESSES = f"""
 SELECT line_id, {ingest.BUSINESS_COLUMNS} FROM ({ingest.CHECKED_BUSINESS_LINES}) WHERE record IS NOT NULL"""
 
-PROJECT_CRIMES = f"SELECT line_id, {ingest.CRIME_COLUMNS} FROM ({ingest.CHECKED_CRIME_LINES}) WHERE len(fields) >= 29"
+PROJECT_CRIMES = f"""
+SELECT line_id, {ingest.CRIME_COLUMNS} FROM ({ingest.CHECKED_CRIME_LINES})
+WHERE len(fields) >= 29 AND reason IS DISTINCT FROM 'header'"""
 
 ONE_ROW_PER_LISTING = ingest.LATEST_LISTING_LINES
 

@@ -1,5 +1,6 @@
 """Session defaults, and helpers for running work in a session."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -45,6 +46,16 @@ def unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator
             spark.conf.unset(name)
 
 
+def carried_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Rows of another session of the application, as a DataFrame of this one."""
+    view = f"carried_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"global_temp.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

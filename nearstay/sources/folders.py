@@ -7,6 +7,7 @@ makes this as safe on an object store as on HDFS.
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,20 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    location, file_system = hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_start(spark: SparkSession, path: str, size: int = 2**16) -> bytes:
+    """The first bytes of a file."""
+    location, file_system = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readNBytes(size))
+
+
 def published(spark: SparkSession, pattern: str) -> dict[str, str]:
     """For each whole output that matches the pattern, its name and the folder with its files."""
     marks = find(spark, f"{pattern}/attempt-*/{_MARK}")

@@ -5,6 +5,7 @@ that know their place in the delivery.
 """
 
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from nearstay import schemas
 from nearstay.operators.joins import measured, spread_join
 from nearstay.operators.ordering import running_totals
-from nearstay.sources.workspace import write_out
+from nearstay.session import carried_over, shuffle_partitions
+from nearstay.sources.folders import read_start
+
+FORMATS = ("text", "parquet")
 
 
 class RawFiles(NamedTuple):
@@ -23,28 +27,38 @@ class RawFiles(NamedTuple):
     crimes: str
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file or a folder of them, or of a `.parquet` table of lines."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schemas.LINES).parquet(path)
-    return number_lines(spark, path)
+def stored_format(spark: SparkSession, path: str, expected: str | None = None) -> str:
+    """Which of the `FORMATS` a file or folder has, judged by its first file's content, not by its name."""
+    files = spark.read.text(path).inputFiles()
+    if not files:
+        return expected or "text"
+    found = "parquet" if read_start(spark, unquote(min(files)), 4) == b"PAR1" else "text"
+    if expected not in (None, found):
+        raise ValueError(f"{path} holds {found} files, not {expected} ones.")
+    return found
+
+
+def read_lines(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """The lines of a text file or a folder of them, or of a Parquet table of lines. Other tables are refused."""
+    if stored_format(spark, path, file_format) == "text":
+        return number_lines(spark, path)
+    table = spark.read.parquet(path)
+    if not set(schemas.LINES.names) <= set(table.columns):
+        raise ValueError(f"{path} is not a table of numbered lines.")
+    return table.to(schemas.LINES)
 
 
 def number_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> DataFrame:
     """Number the lines of text files consecutively, in order of file path and position.
 
-    Files are read in splits, and each split's numbers start after the lines of those before it. No
-    task sees a whole file, and the numbers don't depend on where the splits fall.
+    Files are read in splits, and each split's numbers start after the lines of those before it, which
+    a first scan counts. No text is copied, no task sees a whole file, and the numbers don't depend on
+    where the splits fall.
     """
-    scanned = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "_metadata.file_name",
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("scan_position"),
+    scanned = _in_fixed_splits(spark).read.text(path, lineSep="\n").select(
+        "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_name", F.col("value").alias("line")
     )
-    # Splits follow the number of executors, which may have changed by the time of a second scan.
-    lines = write_out(scanned)
+    lines = carried_over(scanned, spark).withColumn("scan_position", F.monotonically_increasing_id())
     split = ["file_path", "file_block_start"]
     splits = lines.groupBy(split).agg(
         F.min("scan_position").alias("first_position"), F.count("*").alias("lines")
@@ -57,6 +71,18 @@ def number_lines(spark: SparkSession, path: str, first_line_id: int = 1) -> Data
     )
 
 
+def _in_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which every scan of the same files cuts the same splits.
+
+    They would otherwise follow the number of executors, which may change between two scans.
+    """
+    fixed = spark.newSession()
+    for name, value in spark.conf.getAll.items() - fixed.conf.getAll.items():
+        fixed.conf.set(name, value)
+    fixed.conf.set("spark.sql.files.minPartitionNum", shuffle_partitions(spark))
+    return fixed
+
+
 def first_record(lines: DataFrame) -> DataFrame:
     """The line that was delivered first. Finding it reads the numbers, not all of the text."""
     first = lines.select(F.min("line_id")).scalar()

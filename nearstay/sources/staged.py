@@ -1,10 +1,11 @@
 """Cleaned tables, staged so that later jobs needn't clean them again.
 
-The `tsv` format has no header, and quotes text that holds a tab, a line break or a quote. Since such
-a file can't be split between tasks, its length is limited. The `parquet` format is smaller and
-faster, and suits tables that only Spark reads.
+Jobs compute from Parquet, where they read only the columns and latitudes that they need. The `tsv`
+format is for other systems. It has no header, and quotes text that holds a tab, a line break or a
+quote. Since such a file can't be split between tasks, its length is limited.
 """
 
+import json
 from functools import partial
 from typing import NamedTuple
 
@@ -13,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from nearstay import schemas
 from nearstay.functions.delimited import format_delimited
+from nearstay.functions.geo import NEIGHBORHOOD_KM
 from nearstay.session import concurrently
+from nearstay.sources.folders import find, read_start, write_note
 
 STAGED_SCHEMAS = {
     "listings": schemas.LISTINGS,
@@ -23,6 +26,8 @@ STAGED_SCHEMAS = {
 
 RECORDS_PER_FILE = 500_000
 
+_SETTINGS = "settings.json"
+
 _READ_TSV = {
     "sep": "\t",
     "lineSep": "\n",
@@ -64,20 +69,39 @@ def read_staged_table(
     return spark.read.options(**_READ_TSV).csv(path, schema)
 
 
-def write_staged_tables(tables: StagedTables, folder: str, file_format: str = "tsv") -> None:
-    """Stage the three tables side by side, each in a subfolder of its name."""
+def write_staged_tables(tables: StagedTables, folder: str, km: float = NEIGHBORHOOD_KM) -> None:
+    """Stage the three tables under `folder/parquet`, with the radius of the features that they belong to."""
+    spark = tables.listings.sparkSession
+    in_order = StagedTables(*(rows.sortWithinPartitions("latitude") for rows in tables))
+    _write_side_by_side(in_order, f"{folder}/parquet", "parquet")
+    write_note(spark, f"{folder}/{_SETTINGS}", json.dumps({"km": km}))
+
+
+def export_staged_tables(tables: StagedTables, folder: str) -> None:
+    """Write the three tables as tab-separated files, each in a subfolder of its name."""
+    _write_side_by_side(tables, folder, "tsv")
+
+
+def read_staged_tables(spark: SparkSession, folder: str) -> StagedTables:
+    """Read what `write_staged_tables` wrote or, if the folder has only that, what `export_staged_tables` did."""
+    root, file_format = (f"{folder}/parquet", "parquet") if find(spark, f"{folder}/{_SETTINGS}") else (folder, "tsv")
+    tables = (read_staged_table(spark, f"{root}/{name}", STAGED_SCHEMAS[name], file_format) for name in STAGED_SCHEMAS)
+    return StagedTables(*tables)
+
+
+def staged_radius(spark: SparkSession, folder: str, km: float | None = None) -> float:
+    """The radius to price with. A model learned from counts within one radius, so another is refused."""
+    for settings in find(spark, f"{folder}/{_SETTINGS}"):
+        stored = json.loads(read_start(spark, settings))["km"]
+        if km not in (None, stored):
+            raise ValueError(f"{folder} was built with a radius of {stored} km, not {km} km.")
+        return stored
+    return NEIGHBORHOOD_KM if km is None else km
+
+
+def _write_side_by_side(tables: StagedTables, folder: str, file_format: str) -> None:
     writes = [
         partial(write_staged_table, rows.selectExpr(*schema.names), f"{folder}/{name}", file_format)
         for rows, (name, schema) in zip(tables, STAGED_SCHEMAS.items(), strict=True)
     ]
     concurrently(tables.listings.sparkSession, writes)
-
-
-def read_staged_tables(spark: SparkSession, folder: str, file_format: str = "tsv") -> StagedTables:
-    """Read what `write_staged_tables` wrote."""
-    return StagedTables(
-        **{
-            name: read_staged_table(spark, f"{folder}/{name}", schema, file_format)
-            for name, schema in STAGED_SCHEMAS.items()
-        }
-    )

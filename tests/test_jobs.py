@@ -6,16 +6,20 @@ from pathlib import Path
 import pytest
 
 from nearstay import cli, schemas
+from nearstay.cleaning.crimes import clean_crimes
+from nearstay.cleaning.feature_rows import read_feature_rows
 from nearstay.cleaning.listings import clean_listings
+from nearstay.cleaning.quarantine import rejected_lines
 from nearstay.cleaning.recovery import recover_listings
 from nearstay.jobs import deliveries, feature_build
 from nearstay.jobs.crime_refresh import CrimeLedger
 from nearstay.jobs.feature_build import ResumableBuild
 from nearstay.jobs.pricing import Pricer, quotes_from_raw_files
+from nearstay.models.price_model import PriceModel
 from nearstay.models.saved import LinearWeights
-from nearstay.neighborhood.features import Neighborhoods
-from nearstay.sources.lines import RawFiles
-from nearstay.sources.staged import read_staged_tables
+from nearstay.neighborhood.features import Neighborhoods, crime_totals
+from nearstay.sources.lines import RawFiles, read_lines
+from nearstay.sources.staged import export_staged_tables, read_staged_tables
 from tests.helpers import (
     CRIME_HEADER,
     LISTING_HEADER,
@@ -128,6 +132,58 @@ def test_training_pricing_and_search_read_what_the_build_wrote(spark, built, tmp
     assert csv_lines(tmp_path / "none") == []
 
 
+def test_jobs_compute_from_pruned_parquet_and_still_export_tab_separated_files(spark, built, tmp_path, capsys):
+    tables = read_staged_tables(spark, f"{built}/staged")
+    crime_totals(tables.crimes).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "ReadSchema: struct<latitude:double,longitude:double>" in plan
+    assert [len(line.split("\t")) for line in csv_lines(f"{built}/staged/crimes")] == [9] * 5
+    export_staged_tables(tables, str(tmp_path))
+    for exported, rows in zip(read_staged_tables(spark, str(tmp_path)), tables):
+        assert_rows(exported, rows.collect())
+
+
+def test_pricing_takes_the_radius_of_the_build_and_refuses_another(spark, raw, tmp_path, capsys):
+    sources = (f"--{source}={path}" for source, path in raw._asdict().items())
+    cli.main(["build", *sources, f"--output={tmp_path}", "--km=1", "--no-tsv", "--categories", "Pizza", "Food Trucks"])
+    counting = {"model_id": 1, "num_features": 8, "weights": [0, 0, 0, 0, 0, 10, 1, 0], "intercept": 0}
+    table(spark, schemas.SAVED_MODELS, counting).write.parquet(f"{tmp_path}/models.parquet")
+    home = (f"--{key}={value}" for key, value in {"latitude": 43.7, "longitude": -79.4, **ROOMS}.items())
+    command = ["quote", f"--staged={tmp_path}/staged", f"--model={tmp_path}/models.parquet", *home]
+    cli.main(command)
+    assert capsys.readouterr().out == "22.0\n"
+    with pytest.raises(ValueError, match="radius of 1.0 km"):
+        cli.main([*command, "--km=2"])
+
+
+def test_search_and_training_read_a_parquet_build_and_refuse_other_formats(spark, built, tmp_path):
+    ResumableBuild(read_staged_tables(spark, f"{built}/staged"), str(tmp_path)).finish()
+    features = f"--features={tmp_path}/features"
+    cli.main(["recommend", features, f"--output={tmp_path}/hits", "--crime", "2", "4"])
+    assert csv_lines(tmp_path / "hits") == csv_lines(f"{built}/features")[:1]
+    cli.main(["train", features, f"--model={tmp_path}/model", "--kind=forest", "--trees=2", "--depth=3", "--bins=8"])
+    forest = PriceModel.load(f"{tmp_path}/model").pipeline.stages[-1]
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMaxBins()) == (2, 3, 8)
+    with pytest.raises(ValueError, match="holds parquet files"):
+        cli.main(["recommend", features, f"--output={tmp_path}/none", "--format=text"])
+    for read in (read_feature_rows, read_lines):
+        with pytest.raises(ValueError, match="lines"):
+            read(spark, f"{built}/staged/parquet/crimes")
+
+
+def test_a_search_reads_text_in_one_scan(spark, built, capsys):
+    read_feature_rows(spark, f"{built}/features", numbered=False).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Scan") == plan.count("FileScan text") == 1 and "Exchange" not in plan
+
+
+def test_a_very_wide_listing_is_quarantined_and_a_very_wide_crime_kept(spark):
+    listings = lines_table(spark, listing_line(id=1) + "," * 25_000, listing_line(id=2))
+    assert_rows(rejected_lines({"listing_lines": listings}).select("line_id", "reason"), [(1, "malformed")])
+    lines = [crime_line(object_id=1) + ",x" * 25_000, crime_line(object_id=2, mci="\uffff"), crime_line(object_id=3)]
+    assert_rows(clean_crimes(lines_table(spark, CRIME_HEADER, *lines)).select("object_id"), [(1,), (2,), (3,)])
+
+
 def test_a_request_needs_reviews_and_businesses_near_but_no_crime(spark, built):
     places = [(43.7, -79.4), (43.6, -79.55), (43.8, -79.2), (None, None)]
     requests = [{"request_id": at, "latitude": lat, "longitude": lon, **ROOMS} for at, (lat, lon) in enumerate(places)]

@@ -37,6 +37,9 @@ def test_lines_are_numbered_in_file_order_wherever_the_splits_fall(spark, config
     in_order = [(name, line) for name, lines in files.items() for line in lines]
 
     lines = read_lines(spark, str(tmp_path))
+    # Later scans would now be split differently, as they are when executors come or go.
+    configure("spark.sql.files.maxPartitionBytes", "1500")
+    assert {Path(file).name for file in lines.inputFiles()} == set(files)
     assert_rows(lines, [(at, *line) for at, line in enumerate(in_order, 1)])
     assert_rows(first_record(lines), [(1, "a.csv", "line 0")])
 
@@ -44,6 +47,7 @@ def test_lines_are_numbered_in_file_order_wherever_the_splits_fall(spark, config
 def test_any_text_survives_staging(spark, tmp_path):
     random = Random(0)
     pieces = ['"', "\t", "\n", "\r", "\r\n", "\\", "\\n", " ", ",", "#", "é😀", "null", "\0", "\u2028", "\ufeff"]
+    pieces.append("\uffff")
 
     def text():
         return "".join(random.choices(pieces, k=random.randrange(5))) or None
