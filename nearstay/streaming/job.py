@@ -1,6 +1,5 @@
 """What all streaming jobs share: saved progress, and batches that are applied exactly once."""
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from nearstay.session import small_table, unless_configured
+from nearstay.session import carried_over, small_table, unless_configured
 from nearstay.sources.folders import publish, published
 from nearstay.sources.workspace import materialize
 
@@ -47,9 +46,13 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The stored result, as of the last whole batch."""
 
-    def start(self, inbox: str, max_files_per_batch: int = 10_000, **trigger) -> StreamingQuery:
-        """Continue from the saved progress. `trigger` is that of `DataStreamWriter.trigger`."""
-        reader = self.spark.readStream.schema(self.input_schema).option("maxFilesPerTrigger", max_files_per_batch)
+    def start(self, inbox: str, **trigger) -> StreamingQuery:
+        """Continue from the saved progress. `trigger` is that of `DataStreamWriter.trigger`.
+
+        A batch takes all deliveries that have appeared, however many files they have. It never splits
+        one, so the order of a delivery's files can't change a result.
+        """
+        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
         writer = (
             self.transform(reader.parquet(inbox))
             .writeStream.outputMode(self.output_mode)
@@ -70,13 +73,8 @@ class StreamingJob(ABC):
         # `apply` reads the batch twice or, on a repeat, not at all.
         stored = materialize(batch)
         # The batch belongs to the stream's own session, which has no adaptive execution and would
-        # write one small file per shuffle partition. A global view carries it over to ours.
-        view = f"batch_{uuid.uuid4().hex}"
-        stored.createGlobalTempView(view)
-        try:
-            self.apply(self.spark.table(f"global_temp.{view}"), batch_id + 1)
-        finally:
-            self.spark.catalog.dropGlobalTempView(view)
+        # write one small file per shuffle partition.
+        self.apply(carried_over(stored, self.spark), batch_id + 1)
 
 
 def first_sightings(arrivals: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
