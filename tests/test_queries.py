@@ -3,6 +3,7 @@
 import csv
 import importlib
 import math
+import os
 
 import numpy as np
 import pytest
@@ -31,6 +32,17 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_nulls_and_repeats(spark, data_dir, name):
+    odd = os.path.join(os.path.dirname(data_dir), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("The test data have no folder of odd rows.")
+    if sql_of(name):
+        assert_matches_sql(QUERIES[name](spark, odd), sql_of(name), odd)
+    else:
+        assert QUERIES[name](spark, odd).collect()
+
+
 @pytest.mark.parametrize("name", ["business_mix_per_listing", "refresh_crime_counts", "isolated_listings"])
 def test_query_matches_its_sql_where_cells_are_crowded(spark, data_dir, crowded, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
