@@ -16,7 +16,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\n\r\x0b\x0c"),
     (9004, "solo"),
-    (9005, "naïve 😀 \x00     日本語 ￿"),
+    (9005, "naïve 😀 \x00 \u00a0 \u2028 日本語 \uffff"),
     (9006, "x" * 70_000),
     (9007, "twice the same row"),
     (9007, "twice the same row"),

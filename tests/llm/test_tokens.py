@@ -18,7 +18,7 @@ from nearstay.llm.tokenizing import Encoder
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
 ROWS = [(3 * seed, prose(seed, seed * 7 % 90)) for seed in range(300)] + ODD_ROWS
-SPACES = [" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "᠎", " ", "　"]
+SPACES = [" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u180e", "\u2028", "\u3000"]
 FRAGMENTS = [*SPACES, "a", "The", "é", "à", "日本", "😀", "12", ".", "!!", "'", "'s", "'ll", "<|endoftext|>", "<|", "\0"]
 
 
