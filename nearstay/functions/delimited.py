@@ -39,15 +39,15 @@ def parse_csv(text: str, names: Sequence[str]) -> str:
     the middle of a field, fails on a very wide line, and takes U+FFFF for the end of one. Such rare
     lines never reach it: they are split by rule.
     """
-    quotes_are_regular = f"""if(contains({text}, '"'), {text} RLIKE r'{_QUOTES_ENCLOSE_FIELDS}', {text} != '')"""
-    is_regular = rf"octet_length({text}) < {_PARSER_FIELDS} AND NOT contains({text}, '￿') AND {quotes_are_regular}"
+    is_regular = f"""if(contains({text}, '"'), {text} RLIKE r'{_QUOTES_ENCLOSE_FIELDS}', {text} != '')"""
+    is_safe = rf"octet_length({text}) < {_PARSER_FIELDS} AND NOT contains({text}, '\uffff')"
     schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
     options = """map('escape', '"', 'charToEscapeQuoteEscaping', '"',
         'columnNameOfCorruptRecord', 'misfit')"""
     pieces = f"transform({split_outside_quotes(text)}, piece -> nullif({unquote('piece')}, ''))"
     named = ", ".join(f"get(pieces, {at}) AS {name}" for at, name in enumerate(names))
     by_rule = f"transform(array({pieces}), pieces -> if(pieces IS NULL, null, struct({named}, {text} AS misfit)))[0]"
-    return f"if({is_regular}, from_csv({text}, '{schema}', {options}), {by_rule})"
+    return f"if({is_safe} AND {is_regular}, from_csv({text}, '{schema}', {options}), {by_rule})"
 
 
 def field_count(record: str, names: Sequence[str]) -> str:
