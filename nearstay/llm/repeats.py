@@ -216,14 +216,15 @@ def _suspect_edges(shared: Entries, _: np.ndarray) -> pa.Table:
 
 
 def _passage_rows(fragments: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The passages of each block. Of equal ones that meet here, as periodic text's do, only the first goes on."""
     for block in blocks(fragments):
         data, found = from_binary(block["text"])[0], _passages(block, min_bytes, anchor_bytes)
-        sizes = found.windows + min_bytes - 1
-        cuts = run_bounds(bounds_of(sizes)[:-1] // BLOCK_BYTES)
-        for some in map(slice, cuts[:-1], cuts[1:]):
+        sizes, order = found.windows + min_bytes - 1, np.lexsort((found.starts, found.doc_ids, found.anchors))
+        for some in np.split(order, run_bounds(bounds_of(sizes[order])[:-1] // BLOCK_BYTES)[1:-1]):
             text = to_binary(data[ranges(found.offsets[some], sizes[some])], bounds_of(sizes[some]))
             columns = [found.anchors[some].view(np.int64), found.doc_ids[some], found.starts[some], text]
-            yield pa.record_batch(columns, names=["anchor", "doc_id", "start", "text"])
+            firsts = np.unique(text.dictionary_encode().indices, return_index=True)[1]
+            yield pa.record_batch(columns, names=["anchor", "doc_id", "start", "text"]).take(firsts)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
