@@ -9,13 +9,13 @@ an end of the nearest run of the wanted byte.
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from nearstay.llm.arrays import bounds_of, run_bounds
+from nearstay.llm.arrays import bounds_of, rows_of, run_bounds
 
 # A byte b is the symbol b + 1, and 0 ends a passage. A group's number goes above these bits.
 _SYMBOL_BITS = 9
 
-# The most symbols that are compared at once.
-_WIDEST = 64
+# So many symbols are compared at once: at first, and while they keep agreeing.
+_NARROW, _WIDE = 4, 160
 
 
 class RunIndex:
@@ -24,16 +24,19 @@ class RunIndex:
     def __init__(self, data: np.ndarray, bounds: np.ndarray, groups: np.ndarray):
         sizes = np.diff(bounds) + 1
         text, owners = np.insert(data.astype(np.uint16) + 1, bounds[1:], 0), np.repeat(groups, sizes)
-        self._text = np.pad(text, (0, _WIDEST))
+        self._text = np.pad(text, (0, _WIDE))
+        self._windows = {width: sliding_window_view(self._text, width) for width in (_NARROW, _WIDE)}
         suffixes = _suffix_array(self._text, owners, np.repeat(np.cumsum(sizes) - 1, sizes) - np.arange(len(text)))
         transform = owners << _SYMBOL_BITS | text[suffixes - 1]
         runs = run_bounds(transform)
-        self.run_starts, self.run_symbols = runs[:-1], transform[runs[:-1]]
+        self.run_starts, self.run_ends, self.run_symbols = runs[:-1], runs[1:], transform[runs[:-1]]
         self.first_samples, self.last_samples = suffixes[runs[:-1]], suffixes[runs[1:] - 1]
         self._ordered_runs = np.sort(self.run_symbols * len(self) + np.arange(len(self)))
         by_symbol = self._ordered_runs % len(self)
         self._steps = np.empty(len(self), np.int64)
         self._steps[by_symbol] = bounds_of(np.diff(runs)[by_symbol])[:-1] - self.run_starts[by_symbol]
+        # A step from a run mostly lands where that of its first row does, which spares a search.
+        self._landing_runs = rows_of(runs)[self.run_starts + self._steps]
 
     def __len__(self) -> int:
         """The number of runs."""
@@ -50,17 +53,19 @@ class RunIndex:
         first, at, base = bounds[:-1], bounds[1:], (groups << _SYMBOL_BITS) + 1
         row, position, length = self.run_starts[run], self.first_samples[run], np.zeros(len(groups), np.int64)
         while (unread := at > first).any():
-            first, at, base, row, position, length = (x[unread] for x in (first, at - 1, base, row, position, length))
+            states = first, at - 1, base, run, row, position, length
+            first, at, base, run, row, position, length = states if unread.all() else (each[unread] for each in states)
             symbol = base + data[at]
-            run = np.searchsorted(self.run_starts, row, "right") - 1
             missed = np.flatnonzero(self.run_symbols[run] != symbol)
-            jump, jump_row, jump_position, length[missed] = self._nearest_run_end(
-                symbol[missed], run[missed], position[missed], length[missed]
-            )
+            *jumps, kept = self._nearest_run_end(symbol[missed], run[missed], position[missed], length[missed])
+            for state, jump in zip((run, row, position), jumps):
+                state[missed] = np.where(kept >= 0, jump, state[missed])
+            length[missed] = kept
             occurs = length >= 0
-            for state, jumped in ((run, jump), (row, jump_row), (position, jump_position)):
-                state[missed] = np.where(occurs[missed], jumped, state[missed])
             row, position, length = row + self._steps[run] * occurs, position - occurs, length + 1
+            run = np.where(occurs, self._landing_runs[run], run)
+            beyond = np.flatnonzero(row >= self.run_ends[run])
+            run[beyond] = np.searchsorted(self.run_ends, row[beyond], "right")
             lengths[at] = length
         return lengths
 
@@ -71,23 +76,24 @@ class RunIndex:
         slot = np.searchsorted(self._ordered_runs, symbol * len(self) + run)
         above, below = (self._ordered_runs.take(slots, mode="clip") % len(self) for slots in (slot - 1, slot))
         runs = np.concatenate([above, below])
-        rows = np.concatenate([self.run_starts.take(above + 1, mode="clip") - 1, self.run_starts[below]])
+        rows = np.concatenate([self.run_ends[above] - 1, self.run_starts[below]])
         positions = np.concatenate([self.last_samples[above], self.first_samples[below]])
-        exists = (self.run_symbols[runs] == np.tile(symbol, 2)) & np.concatenate([above < run, below > run])
-        kept = np.where(exists, self._common(np.tile(position, 2), positions, np.tile(length, 2) * exists), -1)
+        symbol, position, length = (np.concatenate([values, values]) for values in (symbol, position, length))
+        exists = self.run_symbols[runs] == symbol
+        kept = np.where(exists, self._common(position, positions, length * exists), -1)
         better = np.arange(len(run)) + len(run) * (kept[len(run) :] > kept[: len(run)])
         return runs[better], rows[better], positions[better], kept[better]
 
     def _common(self, ours: np.ndarray, theirs: np.ndarray, most: np.ndarray) -> np.ndarray:
         """For how many symbols, up to `most`, the text agrees from two positions on."""
         common = (self._text[ours] == self._text[theirs]).astype(np.int64)
-        agreeing, width = np.flatnonzero(common * most > 1), 4
+        agreeing, width = np.flatnonzero(common * most > 1), _NARROW
         while len(agreeing):
-            windows, done = sliding_window_view(self._text, width), common[agreeing]
+            windows, done = self._windows[width], common[agreeing]
             differs = windows[ours[agreeing] + done] != windows[theirs[agreeing] + done]
             ended = differs.any(axis=1)
             common[agreeing] += np.where(ended, differs.argmax(axis=1), width)
-            agreeing, width = agreeing[~ended & (done + width < most[agreeing])], _WIDEST
+            agreeing, width = agreeing[~ended & (done + width < most[agreeing])], _WIDE
         return np.minimum(common, most)
 
 
