@@ -12,6 +12,7 @@ is, and blocks of texts send their distinct n-grams to its shards. Both ways giv
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -100,11 +101,12 @@ class LanguageModel:
         if self.size_bytes > BROADCAST_MODEL_BYTES:
             return self._score_at_shards(texts(docs))
         totals = self.totals
-        store = docs.sparkSession.sparkContext.broadcast(_Store(self.shards.toLocalIterator(), totals.shards))
+        # A broadcast holds plain values, since executors need not have this package to unpickle a class from.
+        store = docs.sparkSession.sparkContext.broadcast(tuple(_Store.of(self.shards.toLocalIterator(), totals.shards)))
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
-                yield _scored(block, store.value.look_up, totals)
+                yield _scored(block, _Store(*store.value).look_up, totals)
 
         return texts(docs).mapInArrow(score_blocks, _SCORES)
 
@@ -119,7 +121,7 @@ class LanguageModel:
 
         def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
             keys, bounds = from_binary(questions["keys"], np.uint64)
-            counts, levels = _Store(shard.to_pylist(), totals.shards).look_up(keys)
+            counts, levels = _Store.of(shard.to_pylist(), totals.shards).look_up(keys)
             asking, packed = deal(np.repeat(questions["asking"], np.diff(bounds)), counts=counts, levels=levels)
             return pa.table({"asked": questions["asked"], "asking": asking} | packed)
 
@@ -139,19 +141,26 @@ class LanguageModel:
         return grouped.cogroup(answers.groupBy("asking")).applyInArrow(score_block, _SCORES)
 
 
-class _Store:
-    """Some or all shards of a model, in memory."""
+class _Store(NamedTuple):
+    """Some or all shards of a model, in memory: where each one's filter lies in `words`, and the exact counts."""
 
-    def __init__(self, rows: Iterable, shards: int):
-        self.starts, self.sizes = np.zeros((2, shards), np.int64)
-        filters, tables = bytearray(), {}
+    starts: np.ndarray
+    sizes: np.ndarray
+    words: np.ndarray
+    vocabulary: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, rows: Iterable, shards: int) -> "_Store":
+        """Take in rows of a model that has so many shards in all."""
+        (starts, sizes), filters, tables = np.zeros((2, shards), np.int64), bytearray(), {}
         for row in rows:
-            self.starts[row["shard"]], self.sizes[row["shard"]] = len(filters) // 8, len(row["filter"]) // 8
+            starts[row["shard"]], sizes[row["shard"]] = len(filters) // 8, len(row["filter"]) // 8
             filters += row["filter"]
             tables[row["shard"]] = row["vocabulary"], row["counts"]
-        self.words = np.frombuffer(filters, np.uint64)
-        self.vocabulary = np.frombuffer(b"".join(tables[shard][0] for shard in sorted(tables)), np.uint64)
-        self.counts = np.frombuffer(b"".join(tables[shard][1] for shard in sorted(tables)), np.int64)
+        vocabulary = np.frombuffer(b"".join(tables[shard][0] for shard in sorted(tables)), np.uint64)
+        counts = np.frombuffer(b"".join(tables[shard][1] for shard in sorted(tables)), np.int64)
+        return cls(starts, sizes, np.frombuffer(filters, np.uint64), vocabulary, counts)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The exact count of each key that is a single token, and every key's level in the filter."""

@@ -111,12 +111,12 @@ class Mixture:
 
 def _rated(docs: DataFrame, classifier: DomainClassifier, rule: RateRule) -> Column:
     """The column `rated`, with what the classifier and the rule make of the `text` column."""
-    shared = docs.sparkSession.sparkContext.broadcast(classifier)
+    names, shared = classifier.domains, docs.sparkSession.sparkContext.broadcast(classifier.log_probabilities)
 
     def rate_block(texts: pa.Array) -> pa.Array:
-        tokens, posteriors = shared.value.posteriors(texts)
+        tokens, posteriors = DomainClassifier(names, shared.value).posteriors(texts)
         lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * posteriors.shape[1], posteriors.ravel())
-        domains = pa.array(shared.value.domains).take(posteriors.argmax(axis=1))
+        domains = pa.array(names).take(posteriors.argmax(axis=1))
         columns = [tokens, domains, lists, rule.rates(posteriors)[0]]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "domain", "posterior", "rate"])
 
