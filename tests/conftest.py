@@ -11,7 +11,8 @@ from nearstay.session import get_session
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = get_session("local[*]", settings)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
