@@ -18,8 +18,8 @@ from nearstay.llm.arrays import bounds_of, rows_of, run_bounds
 from nearstay.llm.corpus import one_per_id
 from nearstay.session import spread_out
 
-SHARD_ROWS = 2**13
-BLOCK_QUERIES = 2**13
+# A shard of rows, and a block of queries, holds about this many weights, however long the vectors are.
+TILE_WEIGHTS = 2**20
 
 _TILE = ("shard", "block")
 _LONG = np.iinfo(np.int64)
@@ -54,7 +54,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10, skip_own: bool = Tru
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries, rows = _usable(queries), _usable(rows)
-    sizes = {"shard": ceil(rows.count() / SHARD_ROWS) or 1, "block": ceil(queries.count() / BLOCK_QUERIES) or 1}
+    sizes = {"shard": _parts(rows), "block": _parts(queries)}
 
     def tiled(side: DataFrame, own: str, other: str):
         dealt = side.selectExpr(
@@ -81,6 +81,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_per_id(typed.where(is_whole), "vec_id", "terms", "weights")
 
 
+def _parts(vectors: DataFrame) -> int:
+    return ceil((vectors.selectExpr("sum(size(terms) + 1)").first()[0] or 1) / TILE_WEIGHTS)
+
+
 def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The terms and weights of all the vectors, and the bounds of each vector's."""
     terms, weights = (vectors[name].combine_chunks() for name in ("terms", "weights"))

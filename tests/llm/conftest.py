@@ -1,8 +1,10 @@
 """Fixtures for the tests of the corpus operators."""
 
 import os
+import pickle
 
 import pytest
+from pyspark import SparkContext
 
 from nearstay.llm import classes, language_model, near_duplicates, packing, repeats, sharing, top_k
 
@@ -12,6 +14,18 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@pytest.fixture(autouse=True)
+def plain_broadcasts(monkeypatch):
+    """Refuse a broadcast that an executor could load only if it had this package, as the ones here do."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context, value):
+        assert b"nearstay" not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(SparkContext, "broadcast", checked)
+
+
 @pytest.fixture
 def tiny_shards(too_big_to_broadcast, configure, monkeypatch):
     """Make a few rows need many buckets, shards and tiles, and make nothing fit a broadcast."""
@@ -24,5 +38,4 @@ def tiny_shards(too_big_to_broadcast, configure, monkeypatch):
     monkeypatch.setattr(repeats, "FRAGMENT_WINDOWS", 150)
     monkeypatch.setattr(language_model, "SHARD_NGRAMS", 2000)
     monkeypatch.setattr(packing, "MERGED_PARTITIONS", 2)
-    monkeypatch.setattr(top_k, "SHARD_ROWS", 16)
-    monkeypatch.setattr(top_k, "BLOCK_QUERIES", 8)
+    monkeypatch.setattr(top_k, "TILE_WEIGHTS", 40)
