@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from nearstay.llm import tokenizing
@@ -109,6 +110,25 @@ def test_token_files_hold_all_ids_in_order(spark, encoder, whole, tmp_path):
         write_token_files(corpus(spark, ROWS), folder, encoder)
 
 
+def test_tasks_that_die_halfway_change_neither_files_nor_packing(spark, encoder, tokenizer_file, tmp_path):
+    class DiesOnce(Encoder):
+        def encode(self, batches):
+            for encoded_block in super().encode(batches):
+                yield encoded_block
+                if TaskContext.get().attemptNumber() == 0:
+                    raise InterruptedError
+
+    if not spark.sparkContext.master.endswith(",2]"):
+        pytest.skip("This session retries no task.")
+    docs, results = corpus(spark, ROWS), []
+    for name, each in {"steady": encoder, "dying": DiesOnce(spark, tokenizer_file, end_id=1)}.items():
+        write_token_files(docs, str(tmp_path / name), each, shards=3)
+        outputs = read_token_files(spark, str(tmp_path / name)), pack_documents(docs, each)
+        results.append([sorted(output.collect(), key=str) for output in outputs])
+    assert results[0] == results[1]
+    assert len(list(tmp_path.glob("dying/shards/*.bin"))) == 6
+
+
 def test_large_ids_take_32_bits_and_a_cut_file_is_refused(spark, tokenizer_file, tmp_path):
     folder = str(tmp_path / "tokens")
     write_token_files(corpus(spark, [(1, None)]), folder, Encoder(spark, tokenizer_file, end_id=70_000))
