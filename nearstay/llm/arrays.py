@@ -16,6 +16,9 @@ BLOCK_BYTES = 2**20
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a block exceeds `size` bytes of `text` by at most its last row."""
+    # A worker is reused, and both allocators hold on to the most that any earlier task needed of them.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         before = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         cuts = run_bounds(before // size)

@@ -52,7 +52,7 @@ class Encoder:
         """Inside a task: block after block of the rows, with the ids and bounds of their `text`."""
         tokenizer, known, known_ids = None, pa.array([], pa.string()), pa.array([], _ID_LISTS)
         for block in blocks(batches, ENCODED_BLOCK_BYTES):
-            tokenizer = tokenizer or Tokenizer.from_str(self._description.value)
+            tokenizer = tokenizer or self._tokenizer()
             parts, part_bounds = self._parts(block["text"])
             # A dictionary lists values as they first appear, so the known parts keep their numbers.
             numbered = pa.concat_arrays([known, parts]).dictionary_encode()
@@ -63,6 +63,13 @@ class Encoder:
             remembered = np.searchsorted(from_binary(numbered.dictionary)[1][1:], REMEMBERED_BYTES)
             known, known_ids = numbered.dictionary[:remembered], known_ids[:remembered]
 
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._description.value)
+        if self._splits_at is not None:
+            # Only new parts reach the model's own cache, which would outlive the task in a reused worker.
+            tokenizer.model._resize_cache(0)
+        return tokenizer
+
     def _parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut at every sure split, and the bounds of each text's parts."""
         data, text_bounds = from_binary(texts)
