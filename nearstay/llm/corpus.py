@@ -42,6 +42,17 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
 
 
+def drawn(rows: DataFrame, count: int, draw: str, value: str) -> list:
+    """Collect the SQL `value` of the `count` rows with the least `draw`, which is SQL for a 64-bit hash.
+
+    A threshold comes first. Without it, every partition would send that many rows to be merged.
+    """
+    share = min((2 * count + 100) / (rows.count() or 1), 1)
+    hashed = rows.selectExpr("*", f"shiftrightunsigned({draw}, 2) AS draw")
+    candidates = hashed.where(f"draw < {int(share * 2**62)}L").selectExpr("draw", value)
+    return [row[1] for row in candidates.orderBy("draw").take(count)]
+
+
 def one_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """Leave out rows with a null key. Of those that share one, keep the greatest by `order`, then as JSON.
 

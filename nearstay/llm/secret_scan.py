@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.llm.arrays import bounds_of, by_blocks, from_binary, run_bounds
-from nearstay.llm.corpus import texts
+from nearstay.llm.corpus import drawn, texts
 from nearstay.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf
 from nearstay.llm.secret_examples import plant
 from nearstay.llm.words import Words, split_words
@@ -65,10 +65,9 @@ class SecretScanner:
         What the patterns match in a snippet is labelled a secret too. Without documents, the planted
         things stand alone.
         """
-        drawn = texts(docs).selectExpr("text", f"xxhash64({seed}L, doc_id, text) AS draw")
         start = f"int(pmod(draw, greatest(length(text) - {_SNIPPET_CHARS}, 1))) + 1"
-        sample = drawn.selectExpr("draw", f"substr(text, {start}, {_SNIPPET_CHARS}) AS snippet").orderBy("draw")
-        snippets, rng = [row.snippet for row in sample.take(examples)] or [""], Random(seed)
+        draw, snippet = f"xxhash64({seed}L, doc_id, text)", f"substr(text, {start}, {_SNIPPET_CHARS})"
+        snippets, rng = drawn(texts(docs), examples, draw, snippet) or [""], Random(seed)
         planted = [plant(snippets[at % len(snippets)], rng) for at in range(examples)]
         column = pa.array(map("".join, planted), pa.string())
         tokens = _tokens(column)
@@ -103,7 +102,7 @@ class SecretScanner:
         def redacted(column: pa.Array) -> pa.Array:
             return pc.if_else(column.is_null(), column, by_blocks(column.fill_null(""), redact_block))
 
-        return docs.withColumn("text", redacted("text"))
+        return docs.withColumn("text", redacted(F.col("text").cast("string")))
 
     def spans(self, column: pa.Array) -> list[list[tuple[str, int, int]]]:
         """Inside a task: the spans of each text of a block."""
