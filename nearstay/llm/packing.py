@@ -19,7 +19,7 @@ from nearstay.llm.corpus import stored, texts
 from nearstay.llm.tokenizing import ID_TYPE, Encoder
 
 # So many partitions merge their leftovers, which bounds a merge at as many times the open windows.
-MERGED_PARTITIONS = 32
+MERGED_PARTITIONS = 4
 
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _SCHEMA = f"{_PIECE}, sequence_id long, offset long, open boolean"
