@@ -42,7 +42,7 @@ from nearstay.llm.words import chained, eight_bytes, scrambled
 from nearstay.operators.joins import spread_join, union_all
 from nearstay.session import spread_out
 
-SHARD_PASSAGES = 2**14
+SHARD_PASSAGES = 2**13
 HOT_PASSAGES = 2**12
 
 # Long texts are worked on in fragments of at most this many windows.
