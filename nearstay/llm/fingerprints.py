@@ -32,13 +32,15 @@ class Lexicon:
         cls,
         docs: DataFrame,
         idf_band: tuple[float, float] = (2.0, 8.0),
-        subsets: int = 24,
-        shrink: float = 0.8,
+        subsets: int = 60,
+        shrink: float = 0.88,
         seed: int = 0,
     ) -> "Lexicon":
         """Keep the terms that df > 1 of all N rows have, with ln(N / df) in the band, its ends included.
 
         Subset i holds each of them with a probability of `shrink` to the power i, so the first holds all.
+        Texts that differ much can agree only in subsets with one or two of their terms, so the last
+        subset must be that small for a long text: by default it holds one term in about 2,000.
         The band's upper end keeps the lexicon from growing with the corpus.
         """
         if not 1 <= subsets <= 63:

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
 from math import log
 
 import pytest
@@ -33,7 +34,7 @@ def test_hashes_agree_exactly_where_the_kept_terms_do(spark, request, is_broadca
     subsets = dict(lexicon.terms.rows.collect())
     frequency = Counter(term for _, text in ROWS for term in terms(text))
     assert set(subsets) == {term for term, df in frequency.items() if df > 1 and 2 <= log(len(ROWS) / df) <= 8}
-    assert sum(bits >> 3 & 1 for bits in subsets.values()) / len(subsets) == pytest.approx(0.8**3, abs=0.04)
+    assert sum(bits >> 3 & 1 for bits in subsets.values()) / len(subsets) == pytest.approx(0.88**3, abs=0.04)
     result = lexicon.fingerprints(corpus(spark, ROWS))
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
     texts = {(doc_id, sha256((text or "").encode()).hexdigest()): text for doc_id, text in ROWS}
@@ -58,5 +59,15 @@ def test_likeness_falls_as_edits_grow(spark):
     assert 1 == same == empty > near > far > unrelated == short == 0
 
 
+@pytest.mark.parametrize("words", [60, 1500])
+def test_texts_of_any_length_are_alike_if_they_share_a_half(spark, words):
+    halves = [prose(seed, words // 2) for seed in range(1000, 1041)]
+    docs = corpus(spark, [(at, f"{one} {other}") for at, (one, other) in enumerate(pairwise(halves))])
+    lexicon = Lexicon.fit(docs.union(corpus(spark, ROWS)))
+    prints = [row.fingerprint for row in lexicon.fingerprints(docs).orderBy("doc_id").collect()]
+    pairs = small_table(spark, pairwise(prints), "one string, other string")
+    assert pairs.where(f"{likeness('one', 'other')} > 0").count() >= 0.85 * pairs.count()
+
+
 def test_an_empty_table(spark):
     assert Lexicon.fit(corpus(spark, [])).fingerprints(corpus(spark, [])).count() == 0
