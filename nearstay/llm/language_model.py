@@ -7,10 +7,14 @@ exact counts of its single tokens for a baseline.
 
 A model that is measured to fit is broadcast, and scoring shuffles nothing. A larger one stays where it
 is, and blocks of texts send their distinct n-grams to its shards. Both ways give the same scores.
+
+The shard of a common word hears from every block of the corpus. So a shard takes in its counts, and
+answers its questions, a batch at a time, and never holds more than its own n-grams and one batch.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -19,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearstay.llm.arrays import BLOCK_BYTES, blocks, deal, from_binary, row_sums, run_bounds
+from nearstay.llm.arrays import BLOCK_BYTES, blocks, deal, from_binary, row_sums, run_bounds, to_binary
 from nearstay.llm.corpus import stored, texts
 from nearstay.llm.count_filter import build_filter, read_levels, typical_counts
 from nearstay.llm.words import bucket_of, chained, split_words
+from nearstay.session import spread_out
 
 # A shard is built from about this many n-gram occurrences.
 SHARD_NGRAMS = 2**21
@@ -82,11 +87,11 @@ class LanguageModel:
                 used, packed = deal(bucket_of(keys, shards), keys=keys, counts=counts.astype(np.uint32))
                 yield pa.record_batch({"shard": used} | packed)
 
-        def build(counted: pa.Table) -> pa.Table:
-            return _built_shard(counted, bits_per_entry)
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_built_shard(shard, counted, bits_per_entry) for shard, counted in _by_shard(batches))
 
         counted = rows.mapInArrow(count_blocks, "shard long, keys binary, counts binary")
-        built = stored(counted.groupBy("shard").applyInArrow(build, _SHARDS))
+        built = stored(counted.repartition("shard").sortWithinPartitions("shard").mapInArrow(build, _SHARDS))
         sums = ("tokens", "length(vocabulary) DIV 8", "length(vocabulary) + length(counts) + length(filter)")
         tokens, distinct_tokens, size_bytes = built.selectExpr(*(f"coalesce(sum({each}), 0)" for each in sums)).first()
         return cls(built, size_bytes, Totals(shards, tokens, distinct_tokens, smoothing))
@@ -117,26 +122,27 @@ class LanguageModel:
             keys = np.sort(_ngram_keys(block["text"], totals.smoothing.order)[0], axis=None)
             keys = keys[run_bounds(keys)[:-1]]
             used, packed = deal(bucket_of(keys, totals.shards), keys=keys)
-            return pa.table({"asked": used, "asking": pa.repeat(block["block"][0], len(used))} | packed)
+            return pa.table({"shard": used, "asking": pa.repeat(block["block"][0], len(used))} | packed)
 
-        def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            keys, bounds = from_binary(questions["keys"], np.uint64)
-            counts, levels = _Store.of(shard.to_pylist(), totals.shards).look_up(keys)
-            asking, packed = deal(np.repeat(questions["asking"], np.diff(bounds)), counts=counts, levels=levels)
-            return pa.table({"asked": questions["asked"], "asking": asking} | packed)
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, arrivals in _by_shard(batches):
+                yield from _answers(arrivals, totals.shards)
 
         def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            answers = answers.sort_by("asked")
+            answers = answers.sort_by("shard")
             known = from_binary(answers["counts"], np.int64)[0], from_binary(answers["levels"])[0]
             return pa.table(_scored(block.combine_chunks().to_batches()[0], lambda _: known, totals))
 
         block_count = ceil(_text_bytes(rows) / BLOCK_BYTES) or 1
-        grouped = rows.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, text), {block_count})")).groupBy("block")
+        dealt = rows.withColumn("block", F.expr(f"pmod(xxhash64(doc_id, text), {block_count})"))
+        # Asking and scoring both read this one shuffle of the texts.
+        grouped = spread_out(dealt, "block").groupBy("block")
         answers = (
-            grouped.applyInArrow(ask, "asked long, asking long, keys binary")
-            .groupBy("asked")
-            .cogroup(self.shards.groupBy("shard"))
-            .applyInArrow(answer, "asked long, asking long, counts binary, levels binary")
+            grouped.applyInArrow(ask, "shard long, asking long, keys binary")
+            .unionByName(self.shards, allowMissingColumns=True)
+            .repartition("shard")
+            .sortWithinPartitions("shard", F.asc_nulls_first("asking"))
+            .mapInArrow(answer, "shard long, asking long, counts binary, levels binary")
         )
         return grouped.cogroup(answers.groupBy("asking")).applyInArrow(score_block, _SCORES)
 
@@ -189,20 +195,41 @@ def _ngram_keys(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(keys), bounds
 
 
-def _built_shard(counted: pa.Table, bits_per_entry: float) -> pa.Table:
-    keys = from_binary(counted["keys"], np.uint64)[0]
-    order = np.argsort(keys)
-    runs = run_bounds(keys[order])
-    keys, counts = keys[order[runs[:-1]]], row_sums(from_binary(counted["counts"], np.uint32)[0][order], runs)
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each shard of a partition that is sorted by `shard`, with a stream of its rows."""
+    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_bounds(batch["shard"].to_numpy())))
+    return groupby(runs, lambda run: run["shard"][0].as_py())
+
+
+def _built_shard(shard: int, counted: Iterator[pa.RecordBatch], bits_per_entry: float) -> pa.RecordBatch:
+    keys, counts = np.empty(0, np.uint64), np.empty(0, np.uint32)
+    for batch in counted:
+        keys = np.append(keys, from_binary(batch["keys"], np.uint64)[0])
+        counts = np.append(counts, from_binary(batch["counts"], np.uint32)[0])
+        order = np.argsort(keys)
+        runs = run_bounds(keys[order])
+        keys, counts = keys[order[runs[:-1]]], row_sums(counts[order], runs)
     singles = np.flatnonzero(keys & _SINGLE)
-    shard = {
-        "shard": counted["shard"][0].as_py(),
+    built = {
+        "shard": shard,
         "tokens": int(counts[singles].sum()),
         "vocabulary": keys[singles].tobytes(),
         "counts": counts[singles].tobytes(),
         "filter": build_filter(keys, counts, bits_per_entry).tobytes(),
     }
-    return pa.Table.from_pylist([shard])
+    return pa.RecordBatch.from_pylist([built])
+
+
+def _answers(arrivals: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Answer the questions to one shard. Its own row comes before them, unless no n-gram fell to it."""
+    store = _Store.of([], shards)
+    for batch in arrivals:
+        if batch["asking"].null_count:
+            store, batch = _Store.of(batch[:1].to_pylist(), shards), batch[1:]
+        if len(batch):
+            keys, bounds = from_binary(batch["keys"], np.uint64)
+            counts, levels = (to_binary(values, bounds) for values in store.look_up(keys))
+            yield batch.select(["shard", "asking"]).append_column("counts", counts).append_column("levels", levels)
 
 
 def _scored(block: pa.RecordBatch, look_up, totals: Totals) -> pa.RecordBatch:

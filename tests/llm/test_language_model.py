@@ -73,7 +73,21 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, tiny_shards, monk
     assert scores[100][0] == pytest.approx(scores[101][0]) and scores[100][1] > scores[101][1] + 3
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_shards_take_counts_and_questions_in_any_batches(spark, tiny_shards, configure, monkeypatch, batch_rows):
+    expected = in_order(LanguageModel.fit(corpus(spark, TRAINING)).score(corpus(spark, SCORED)).collect())
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    monkeypatch.setattr(language_model, "BROADCAST_MODEL_BYTES", 0)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 10_000)
+    scores = LanguageModel.fit(corpus(spark, TRAINING)).score(corpus(spark, SCORED))
+    assert in_order(scores.collect()) == expected
+    assert "ReusedExchange" in scores._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_empty_tables(spark, monkeypatch, is_broadcast):
+    if not is_broadcast:
+        monkeypatch.setattr(language_model, "BROADCAST_MODEL_BYTES", -1)
     model = LanguageModel.fit(corpus(spark, []))
     assert model.score(corpus(spark, [])).collect() == []
     assert tuple(model.score(corpus(spark, [(1, "two words")])).first()) == (1, 3, 0, 0.0, 0.0)
