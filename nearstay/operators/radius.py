@@ -10,7 +10,7 @@ from nearstay.functions.geo import EARTH_RADIUS_KM, NEIGHBORHOOD_KM, haversine_k
 from nearstay.functions.numbers import double
 from nearstay.operators import grid
 from nearstay.operators.joins import measured, spread_join
-from nearstay.session import spread_out
+from nearstay.session import spread_groups
 
 
 def within_radius(
@@ -48,7 +48,7 @@ def radius_join(probes: DataFrame, sites: DataFrame, km: float = NEIGHBORHOOD_KM
     placed = measured(grid.in_cell_order(grid.positioned(sites, "site_"), side))
     if placed.fits_broadcast():
         # Probes in a dense area cost far more than others, and are often stored together.
-        probes = spread_out(probes, *probes.columns)
+        probes = spread_groups(probes, *probes.columns)
     reaching = grid.in_cells_around(grid.positioned(probes), side, double(km))
     return (
         spread_join(reaching, placed, grid.CELL)
@@ -86,6 +86,6 @@ def per_place(
     back deals them out over the tasks.
     """
     place = [*grid.POINT, *also]
-    answers = measured(answer(spread_out(rows.selectExpr(*place).where(is_valid_point()).distinct(), *place)))
+    answers = measured(answer(spread_groups(rows.selectExpr(*place).where(is_valid_point()).distinct(), *place)))
     findings = [name for name in answers.rows.columns if name not in place]
     return spread_join(rows, answers, place, how).selectExpr(*rows.columns, *findings)

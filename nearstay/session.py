@@ -70,6 +70,15 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """As `spread_out`, for rows that may just have been grouped or joined by these very keys.
+
+    Spark would drop that shuffle as redundant, and then merge the partitions of the one before it.
+    With a key named twice it stays, and a later grouping by the keys still needs no further one.
+    """
+    return spread_out(rows, *keys, keys[0])
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -11,7 +11,7 @@ from nearstay.operators.interpolation import fill_from_neighbors
 from nearstay.operators.nearest import nearest
 from nearstay.operators.radius import Vicinity, per_place, radius_join, within_radius
 from nearstay.operators.site_index import SiteIndex
-from nearstay.session import small_table
+from nearstay.session import shuffle_partitions, small_table
 from tests.helpers import INVALID_POINTS, assert_rows, awkward_points, distances, points_table
 
 PROBES, SITES = awkward_points(seed=1), awkward_points(seed=2)
@@ -123,6 +123,17 @@ def test_a_crowded_point_is_asked_about_once_and_joined_back_in_many_tasks(spark
     assert sum(task["count"] for task in tasks) == 100_000 > 4 * max(task["count"] for task in tasks)
 
 
+@pytest.mark.parametrize("lists_pairs", [False, True])
+def test_places_that_take_few_bytes_are_still_searched_in_all_tasks(spark, lists_pairs):
+    def answer(places):
+        found = radius_join(places, downtown(spark, 500).drop("id")) if lists_pairs else places
+        tasks = found.selectExpr("*", "spark_partition_id() AS task")
+        return tasks.groupBy(places.columns).agg(F.max("task").alias("task"))
+
+    answered = per_place(downtown(spark, 500), answer, how="inner")
+    assert answered.select("task").distinct().count() == shuffle_partitions(spark)
+
+
 @pytest.mark.parametrize("groups", [1, 400])
 def test_four_times_the_density_costs_a_probe_far_less_than_four_times_the_matches(spark, groups):
     probes, matches = downtown(spark, 20), []
