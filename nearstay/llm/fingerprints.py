@@ -8,6 +8,7 @@ subsets get ever smaller, so that the more two texts differ, the fewer of their
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from nearstay.operators.joins import Measured, spread_join
 # A text's distinct runs of letters, marks and digits, in lower case. There may be an empty one among them.
 _TERMS = r"array_distinct(split(lower(coalesce(text, '')), '[^\\p{L}\\p{M}\\p{N}]+'))"
 
+# After each so many subsets, a text's terms are narrowed to those that a later subset has.
+_SUBSETS_PER_TIER = 6
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -78,19 +82,29 @@ class Lexicon:
             .selectExpr(*inner, *quarters, f"posexplode({_TERMS}) AS (place, term)")
         )
         found = "sort_array(collect_set(if(subsets IS NULL, null, struct(term, subsets)))) AS found"
-        hashes = [f"filter(found, each -> each.subsets & {2**at}L != 0).term" for at in range(self.subsets)]
-        hashes[0] = "if(size(found) = 0, array(text_sha256), found.term)"
-        hashed = f"transform(array({', '.join(hashes)}), terms -> if(size(terms) = 0, '', lower(hex(xxhash64(terms)))))"
         digest = f"lower(concat({', '.join(f"lpad(hex({name}), 16, '0')" for name in quarters)})) AS text_sha256"
-        return (
+        gathered = (
             spread_join(terms, self.terms, ["term"], "left")
             .where("subsets IS NOT NULL OR place = 0")
             .groupBy(*inner, *quarters)
             .agg(F.expr(found))
-            .selectExpr(*inner, digest, "found")
-            .selectExpr(*inner, "text_sha256", "size(found)", f"array_join({hashed}, ':')")
-            .toDF(*keys, "text_sha256", "n_terms", "fingerprint")
+            .selectExpr(*inner, digest, "size(found) AS n_terms", "found")
         )
+        return self._hashed(gathered).toDF(*keys, "text_sha256", "n_terms", "fingerprint")
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        """Put a fingerprint in place of the sorted terms that were `found`. Small subsets look at few of them."""
+        kept = rows.drop("found").columns
+        hashes = [f"hash_{at}" for at in range(self.subsets)]
+        for tier in batched(range(self.subsets), _SUBSETS_PER_TIER):
+            chosen = {at: f"filter(found, each -> each.subsets & {2**at}L > 0L).term" for at in tier}
+            if 0 in chosen:
+                chosen[0] = "if(n_terms = 0, array(text_sha256), found.term)"
+            hashed = (f"xxhash64({terms}) AS {hashes[at]}" for at, terms in chosen.items())
+            later = f"filter(found, each -> each.subsets > {2 ** (tier[-1] + 1) - 1}L) AS found"
+            rows = rows.selectExpr(*kept, *hashes[: tier[0]], *hashed, later)
+        written = (f"if({name} = xxhash64(array_repeat('', 0)), '', hex({name}))" for name in hashes)
+        return rows.selectExpr(*kept, f"lower(concat_ws(':', {', '.join(written)}))")
 
 
 def likeness(one: str, other: str) -> str:
