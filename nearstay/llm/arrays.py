@@ -5,6 +5,7 @@ with `bounds`: row i holds the values from bounds[i] up to bounds[i + 1].
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,24 @@ def by_blocks(texts: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Ar
     return pa.concat_arrays([compute(block["text"]) for block in blocks([pa.record_batch({"text": texts})])])
 
 
+def by_runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of an integer column by which the rows are sorted, with a stream of its rows."""
+    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_bounds(batch[column].to_numpy())))
+    return groupby(runs, lambda run: run[column][0].as_py())
+
+
+def summed_counts(batches: Iterable[pa.RecordBatch], dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct packed `keys` in order, and the sums of their `counts`, taken in a batch at a time."""
+    keys, counts = np.empty(0, np.uint64), np.empty(0, dtype)
+    for batch in batches:
+        keys = np.append(keys, from_binary(batch["keys"], np.uint64)[0])
+        counts = np.append(counts, from_binary(batch["counts"], dtype)[0])
+        order = np.argsort(keys)
+        runs = run_bounds(keys[order])
+        keys, counts = keys[order[runs[:-1]]], row_sums(counts[order], runs)
+    return keys, counts
+
+
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of a string or binary column without nulls."""
     if isinstance(column, pa.ChunkedArray):

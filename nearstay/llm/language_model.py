@@ -14,7 +14,6 @@ answers its questions, a batch at a time, and never holds more than its own n-gr
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -23,7 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearstay.llm.arrays import BLOCK_BYTES, blocks, deal, from_binary, row_sums, run_bounds, to_binary
+from nearstay.llm.arrays import (
+    BLOCK_BYTES,
+    blocks,
+    by_runs,
+    deal,
+    from_binary,
+    row_sums,
+    run_bounds,
+    summed_counts,
+    to_binary,
+)
 from nearstay.llm.corpus import stored, texts
 from nearstay.llm.count_filter import build_filter, read_levels, typical_counts
 from nearstay.llm.words import bucket_of, chained, split_words
@@ -88,7 +97,7 @@ class LanguageModel:
                 yield pa.record_batch({"shard": used} | packed)
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_built_shard(shard, counted, bits_per_entry) for shard, counted in _by_shard(batches))
+            return (_built_shard(shard, counted, bits_per_entry) for shard, counted in by_runs(batches, "shard"))
 
         counted = rows.mapInArrow(count_blocks, "shard long, keys binary, counts binary")
         built = stored(counted.repartition("shard").sortWithinPartitions("shard").mapInArrow(build, _SHARDS))
@@ -125,7 +134,7 @@ class LanguageModel:
             return pa.table({"shard": used, "asking": pa.repeat(block["block"][0], len(used))} | packed)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, arrivals in _by_shard(batches):
+            for _, arrivals in by_runs(batches, "shard"):
                 yield from _answers(arrivals, totals.shards)
 
         def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -195,20 +204,8 @@ def _ngram_keys(column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(keys), bounds
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Each shard of a partition that is sorted by `shard`, with a stream of its rows."""
-    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_bounds(batch["shard"].to_numpy())))
-    return groupby(runs, lambda run: run["shard"][0].as_py())
-
-
 def _built_shard(shard: int, counted: Iterator[pa.RecordBatch], bits_per_entry: float) -> pa.RecordBatch:
-    keys, counts = np.empty(0, np.uint64), np.empty(0, np.uint32)
-    for batch in counted:
-        keys = np.append(keys, from_binary(batch["keys"], np.uint64)[0])
-        counts = np.append(counts, from_binary(batch["counts"], np.uint32)[0])
-        order = np.argsort(keys)
-        runs = run_bounds(keys[order])
-        keys, counts = keys[order[runs[:-1]]], row_sums(counts[order], runs)
+    keys, counts = summed_counts(counted, np.uint32)
     singles = np.flatnonzero(keys & _SINGLE)
     built = {
         "shard": shard,

@@ -5,7 +5,10 @@ a block of documents sends one packed row to each bucket of keys, and gets back
 
 A block sends each key to its bucket once, with a count. Further entries of that key are known to be
 shared. They pass through any bucket with a count of 0 and learn the total when they are back with
-their block, so a key that a third of all documents have loads no bucket more than another.
+their block.
+
+The bucket of a very common key still hears from every block. So a bucket streams its rows twice, first
+to count and then to reply, and never holds more than its distinct keys and one batch.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,9 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from nearstay.llm.arrays import deal, from_binary, run_bounds
+from nearstay.llm.arrays import by_runs, deal, from_binary, run_bounds, summed_counts
 from nearstay.llm.words import bucket_of
 
 BUCKET_ENTRIES = 2**20
@@ -24,6 +28,7 @@ BUCKET_ENTRIES = 2**20
 _COLUMNS = {"keys": np.uint64, "doc_ids": np.int64, "details": np.int64, "counts": np.int64}
 _PACKED = ", ".join(f"{name} binary" for name in _COLUMNS)
 _PASSING_TOGETHER = 2**12
+_COUNTING, _REPLYING = 0, 1
 
 
 class Entries(NamedTuple):
@@ -55,11 +60,11 @@ def shared_entries(
     def receive(replies: pa.Table) -> pa.Table:
         keys, doc_ids, details, counts = _unpacked(replies)
         order = np.lexsort((keys, doc_ids))
-        return summarize(Entries(keys[order], doc_ids[order], details[order]), _totals(keys, counts, np.maximum)[order])
+        return summarize(Entries(keys[order], doc_ids[order], details[order]), _totals(keys, counts)[order])
 
     # The sort makes a retried task cut the same blocks as the lost one did.
     sent = rows.sortWithinPartitions("doc_id").mapInArrow(send, f"bucket long, block long, {_PACKED}")
-    replies = sent.groupBy("bucket").applyInArrow(_count_bucket, f"block long, {_PACKED}")
+    replies = _in_two_sweeps(sent).mapInArrow(_count_buckets, f"block long, {_PACKED}")
     return replies.groupBy("block").applyInArrow(receive, schema)
 
 
@@ -76,24 +81,45 @@ def _addressed(entries: Entries, buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": used, "block": np.full(len(used), block)} | packed)
 
 
-def _count_bucket(sent: pa.Table) -> pa.Table:
+def _in_two_sweeps(sent: DataFrame) -> DataFrame:
+    """Each bucket's rows, once with only their keys and counts and then whole. They are doubled after the shuffle."""
+    for_replies = (f"if(sweep = {_REPLYING}, {name}, null) AS {name}" for name in ("doc_ids", "details"))
+    return (
+        sent.repartition("bucket")
+        .selectExpr("*", f"explode(array({_COUNTING}, {_REPLYING})) AS sweep")
+        .selectExpr("bucket", "sweep", "block", "keys", "counts", *for_replies)
+        .sortWithinPartitions("bucket", "sweep")
+    )
+
+
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, arrivals in by_runs(batches, "bucket"):
+        sweeps = (rows for _, rows in by_runs(arrivals, "sweep"))
+        keys, totals = summed_counts(next(sweeps), np.int64)
+        keys, totals = pa.array(keys[totals > 1]), pa.array(totals[totals > 1])
+        for sent in next(sweeps):
+            yield _replies(sent, keys, totals)
+
+
+def _replies(sent: pa.RecordBatch, shared_keys: pa.Array, shared_totals: pa.Array) -> pa.RecordBatch:
+    """For each block, those of its entries that are shared, with their totals, and those that only pass through."""
     keys, doc_ids, details, counts = _unpacked(sent)
-    totals = np.where(counts > 0, _totals(keys, counts, np.add), 0)
+    totals = shared_totals.take(pc.index_in(keys, shared_keys)).fill_null(1).to_numpy() * (counts > 0)
     shared = np.flatnonzero(totals != 1)
     senders = np.searchsorted(from_binary(sent["counts"], np.int64)[1], shared, "right") - 1
     columns = (values[shared] for values in (keys, doc_ids, details, totals))
     blocks, packed = deal(sent["block"].to_numpy()[senders], **dict(zip(_COLUMNS, columns)))
-    return pa.table({"block": blocks} | packed)
+    return pa.record_batch({"block": blocks} | packed)
 
 
-def _unpacked(rows: pa.Table) -> list[np.ndarray]:
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     return [from_binary(rows[name], dtype)[0] for name, dtype in _COLUMNS.items()]
 
 
-def _totals(keys: np.ndarray, counts: np.ndarray, combine: np.ufunc) -> np.ndarray:
-    """For each entry, the combined counts of all entries with its key."""
+def _totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each entry, the total that one of the entries with its key has brought back."""
     order = np.argsort(keys)
     runs = run_bounds(keys[order])
     totals = np.empty_like(counts)
-    totals[order] = np.repeat(combine.reduceat(counts[order], runs[:-1]), np.diff(runs))
+    totals[order] = np.repeat(np.maximum.reduceat(counts[order], runs[:-1]), np.diff(runs))
     return totals
