@@ -4,6 +4,9 @@ The lexicon holds the terms of middling inverse document frequency: common ones
 and rare ones are often typos. A text's distinct terms from the lexicon are sorted and hashed. One
 changed term changes that hash, so the same is done for several random subsets of the lexicon. The
 subsets get ever smaller, so that the more two texts differ, the fewer of their hashes agree.
+
+A large group of near copies makes all terms of its text common. So a text with few terms of the lexicon
+is topped up from a secondary one, which holds the common terms, starting with the least common.
 """
 
 from collections.abc import Sequence
@@ -14,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.functions.numbers import double
-from nearstay.llm.corpus import sized
-from nearstay.operators.joins import Measured, spread_join
+from nearstay.llm.corpus import one_per_id, sized, stored
+from nearstay.operators.joins import Measured, spread_join, union_all
 
 # A text's distinct runs of letters, marks and digits, in lower case. There may be an empty one among them.
 _TERMS = r"array_distinct(split(lower(coalesce(text, '')), '[^\\p{L}\\p{M}\\p{N}]+'))"
@@ -23,12 +26,20 @@ _TERMS = r"array_distinct(split(lower(coalesce(text, '')), '[^\\p{L}\\p{M}\\p{N}
 # After each so many subsets, a text's terms are narrowed to those that a later subset has.
 _SUBSETS_PER_TIER = 6
 
+# A text is topped up to so many terms, and to this share of those that it has in both lexicons together.
+_LEAST_TERMS = 5
+_LEAST_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Each `term` of the band with `subsets`, whose bit i says whether it is in subset i."""
+    """Each `term` of the band with `subsets`, whose bit i says whether it is in subset i.
+
+    The terms that are too common for the band are `secondary`. They also have their `frequency`.
+    """
 
     terms: Measured
+    secondary: Measured
     subsets: int
 
     @classmethod
@@ -40,7 +51,7 @@ class Lexicon:
         shrink: float = 0.88,
         seed: int = 0,
     ) -> "Lexicon":
-        """Keep the terms that df > 1 of all N rows have, with ln(N / df) in the band, its ends included.
+        """Keep the terms that df > 1 of the N distinct texts have, with ln(N / df) in the band, its ends included.
 
         Subset i holds each of them with a probability of `shrink` to the power i, so the first holds all.
         Texts that differ much can agree only in subsets with one or two of their terms, so the last
@@ -53,21 +64,26 @@ class Lexicon:
             f"if(pmod(xxhash64({seed}L, {at}, term), {2**32}) < {round(shrink**at * 2**32)}, {2**at}L, 0L)"
             for at in range(subsets)
         )
-        band = " AND ".join(map(double, idf_band))
-        terms = (
-            docs.selectExpr(f"explode({_TERMS}) AS term")
+        lowest, highest = map(double, idf_band)
+        digested = docs.selectExpr("unhex(sha2(coalesce(text, ''), 256)) AS digest", "text")
+        distinct = one_per_id(digested, "digest", "digest")
+        terms = stored(
+            distinct.selectExpr(f"explode({_TERMS}) AS term")
             .groupBy("term")
             .count()
-            .where(f"term != '' AND count > 1 AND ln({docs.count()} / count) BETWEEN {band}")
-            .selectExpr("term", f"{' + '.join(drawn)} AS subsets")
+            .selectExpr("term", "count AS frequency", f"ln({distinct.count()} / count) AS idf")
+            .where(f"term != '' AND frequency > 1 AND idf <= {highest}")
+            .selectExpr("*", f"{' + '.join(drawn)} AS subsets")
         )
-        return cls(sized(terms), subsets)
+        band = terms.where(f"idf >= {lowest}").select("term", "subsets")
+        secondary = terms.where(f"idf < {lowest}").select("term", "subsets", "frequency")
+        return cls(sized(band), sized(secondary), subsets)
 
     def fingerprints(self, docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For each distinct pair of `keys` and text: the keys, `text_sha256`, `n_terms` and `fingerprint`.
 
         A fingerprint is one hexadecimal hash per subset, joined by colons; it is empty for a subset in
-        which the text has no term. A text without any term of the lexicon, such as a null or empty one,
+        which the text has no term. A text without any term of either lexicon, such as a null or empty one,
         has its digest as the first hash, and so matches only its exact copies. Null keys are keys like
         any other. Rows that are partitioned by some of the keys are not shuffled again.
         """
@@ -81,17 +97,28 @@ class Lexicon:
             .selectExpr(*inner, "text", *numbers)
             .selectExpr(*inner, *quarters, f"posexplode({_TERMS}) AS (place, term)")
         )
-        found = "sort_array(collect_set(if(subsets IS NULL, null, struct(term, subsets)))) AS found"
+        banded = "collect_set(if(subsets IS NOT NULL AND frequency IS NULL, struct(term, subsets), null)) AS banded"
+        common = "collect_set(if(frequency IS NOT NULL, struct(frequency, term, subsets), null)) AS common"
+        least = f"greatest({_LEAST_TERMS}, int(ceil({double(_LEAST_SHARE)} * (size(banded) + size(common)))))"
+        rarest = f"slice(sort_array(common), 1, {least} - size(banded))"
+        added = f"transform({rarest}, each -> struct(each.term AS term, each.subsets AS subsets))"
+        found = f"sort_array(if(size(banded) < {least}, concat(banded, {added}), banded)) AS found"
         digest = f"lower(concat({', '.join(f"lpad(hex({name}), 16, '0')" for name in quarters)})) AS text_sha256"
         gathered = (
-            spread_join(terms, self.terms, ["term"], "left")
+            spread_join(terms, self._both(), ["term"], "left")
             .where("subsets IS NOT NULL OR place = 0")
             .groupBy(*inner, *quarters)
-            .agg(F.expr(found))
-            .selectExpr(*inner, digest, "size(found) AS n_terms", "found")
+            .agg(F.expr(banded), F.expr(common))
+            .selectExpr(*inner, digest, found)
+            .selectExpr(*inner, "text_sha256", "size(found) AS n_terms", "found")
         )
         return self._hashed(gathered).toDF(*keys, "text_sha256", "n_terms", "fingerprint")
 
+    def _both(self) -> Measured:
+        """Both lexicons as one table. The band's terms get a null `frequency`, which adds under a third to a row."""
+        rows = union_all([self.terms.rows, self.secondary.rows])
+        return Measured(rows, self.terms.size_bytes * 4 // 3 + self.secondary.size_bytes)
+
     def _hashed(self, rows: DataFrame) -> DataFrame:
         """Put a fingerprint in place of the sorted terms that were `found`. Small subsets look at few of them."""
         kept = rows.drop("found").columns

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 from itertools import pairwise
-from math import log
+from math import ceil, log
 
 import pytest
 
@@ -32,20 +32,26 @@ def test_hashes_agree_exactly_where_the_kept_terms_do(spark, request, is_broadca
         request.getfixturevalue("tiny_shards")
     lexicon = Lexicon.fit(corpus(spark, ROWS))
     subsets = dict(lexicon.terms.rows.collect())
-    frequency = Counter(term for _, text in ROWS for term in terms(text))
-    assert set(subsets) == {term for term, df in frequency.items() if df > 1 and 2 <= log(len(ROWS) / df) <= 8}
+    distinct = {text or "" for _, text in ROWS}
+    frequency = Counter(term for text in distinct for term in terms(text))
+    assert set(subsets) == {term for term, df in frequency.items() if df > 1 and 2 <= log(len(distinct) / df) <= 8}
+    secondary = dict(lexicon.secondary.rows.select("term", "subsets").collect())
+    assert set(secondary) == {term for term, df in frequency.items() if log(len(distinct) / df) < 2}
     assert sum(bits >> 3 & 1 for bits in subsets.values()) / len(subsets) == pytest.approx(0.88**3, abs=0.04)
     result = lexicon.fingerprints(corpus(spark, ROWS))
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
     texts = {(doc_id, sha256((text or "").encode()).hexdigest()): text for doc_id, text in ROWS}
     rows = result.collect()
     assert Counter((row.doc_id, row.text_sha256) for row in rows) == Counter(texts.keys())
-    pairs = set()
+    pairs, both = set(), subsets | secondary
     for row in rows:
-        kept = terms(texts[row.doc_id, row.text_sha256]) & subsets.keys()
+        present = terms(texts[row.doc_id, row.text_sha256])
+        kept = present & subsets.keys()
+        common = sorted(present & secondary.keys(), key=lambda term: (frequency[term], term))
+        kept.update(common[: max(5, ceil((len(kept) + len(common)) / 2), len(kept)) - len(kept)])
         assert row.n_terms == len(kept)
         for at, part in enumerate(row.fingerprint.split(":")):
-            own = {term for term in kept if subsets[term] >> at & 1} if kept or at else {row.text_sha256}
+            own = {term for term in kept if both[term] >> at & 1} if kept or at else {row.text_sha256}
             pairs.add((frozenset(own), part))
     assert len(pairs) == len(dict(pairs)) == len({part for _, part in pairs}) and dict(pairs)[frozenset()] == ""
 
@@ -69,5 +75,24 @@ def test_texts_of_any_length_are_alike_if_they_share_a_half(spark, words):
     assert pairs.where(f"{likeness('one', 'other')} > 0").count() >= 0.85 * pairs.count()
 
 
+def test_exact_copies_in_a_third_of_the_rows_change_no_fingerprint(spark):
+    docs = corpus(spark, ROWS)
+    crowded = corpus(spark, ROWS + [(1000 + at, PAGE) for at in range(len(ROWS) // 2)])
+    alone, among_copies = (Counter(Lexicon.fit(rows).fingerprints(docs).collect()) for rows in (docs, crowded))
+    assert among_copies == alone
+
+
+def test_near_copies_in_a_third_of_the_rows_stay_alike(spark):
+    # The copies are made up: each has one word replaced, and up to nine more at its end.
+    group = [(1000 + at, f"{edited(PAGE, at, 1)} {prose(1000 + at, at % 10)}") for at in range(len(ROWS) // 2)]
+    docs = corpus(spark, ROWS + group)
+    prints = dict(Lexicon.fit(docs).fingerprints(docs).select("doc_id", "fingerprint").collect())
+    table = small_table(spark, [(key, prints[500], prints[key]) for key in prints], "id long, one string, other string")
+    alike = dict(table.selectExpr("id", likeness("one", "other")).collect())
+    near, unrelated = [alike[key] for key, _ in group], [alike[key] for key in range(1, 200)]
+    assert sum(near) / len(near) > 0.5
+    assert min(near) > max(unrelated)
+
+
 def test_an_empty_table(spark):
     assert Lexicon.fit(corpus(spark, [])).fingerprints(corpus(spark, [])).count() == 0
