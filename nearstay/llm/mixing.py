@@ -21,9 +21,6 @@ from nearstay.llm.arrays import by_blocks
 from nearstay.llm.corpus import stored
 from nearstay.llm.domains import DomainClassifier
 
-# A default budget asks no domain for more than this share of what the highest rate would give.
-_HEADROOM = 0.95
-
 
 @dataclass(frozen=True)
 class RateRule:
@@ -65,8 +62,11 @@ class Mixture:
         """Fit rates from 0 to `max_rate`, until a step moves them by less than `tolerance` on average.
 
         A domain that `weights` doesn't name gets none. By default weights are the square roots of the
-        supply, and `budget` is the size of the corpus, or less if a domain would run out. Targets that
-        can't be met give the closest totals that can; `expected` tells.
+        supply. Without a `budget` the mix is as large as the corpus: a domain that runs out stays at
+        `max_rate`, and the others make up for it. If no row may be repeated, that would be the corpus
+        itself, so the mix then grows only until domains with half of the weight have run out.
+        A given `budget` is split by the weights alone. Targets that can't be met give the closest totals
+        that can; `expected` tells.
         """
         names = classifier.domains
         if weights and (set(weights) - set(names) or min(weights.values()) < 0 or not any(weights.values())):
@@ -76,8 +76,11 @@ class Mixture:
         wanted = np.array([weights.get(name, 0.0) for name in names], float) if weights else np.sqrt(supply)
         wanted, tokens = wanted / (wanted.sum() or 1), supply.sum() or 1.0
         if budget is None:
-            budget = min([supply.sum(), *(_HEADROOM * max_rate * supply[wanted > 0] / wanted[wanted > 0])])
-        targets, scale = budget * wanted, np.maximum(supply, 1)
+            budget = supply.sum() if max_rate > 1 else max_rate * _budget_without_repeats(supply, wanted)
+            targets = _shared_out(budget, wanted, max_rate * supply)
+        else:
+            targets = budget * wanted
+        scale = np.maximum(supply, 1)
         rule = RateRule(float(min(budget / tokens, max_rate)), max_rate)
         totals = previous = rule.start * supply
         streak, moved = 0, np.inf
@@ -109,6 +112,32 @@ class Mixture:
         return rated.selectExpr("*", f"ceil(rated.rate - {chance}) AS copies")
 
 
+def _budget_without_repeats(supply: np.ndarray, weights: np.ndarray) -> float:
+    """The tokens of a mix whose domains grow by weight until those with half of the weight have run out.
+
+    No domain grows past its weight's share of the corpus, so even a dominant one is thinned out.
+    However many domains are rare, the budget is at least half of the corpus.
+    """
+    if not weights.any():
+        return 0.0
+    runs_out_at = supply[weights > 0] / weights[weights > 0]
+    order = np.argsort(runs_out_at)
+    median = runs_out_at[order][np.searchsorted(np.cumsum(weights[weights > 0][order]), 0.5)]
+    return max(np.minimum(supply, min(median, supply.sum()) * weights).sum(), supply.sum() / 2)
+
+
+def _shared_out(budget: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Split a budget by weight. What would take a domain past its limit goes to the others, again by weight."""
+    targets, has_room = np.zeros(len(weights)), weights > 0
+    while has_room.any():
+        targets[has_room] = (budget - targets[~has_room].sum()) * weights[has_room] / weights[has_room].sum()
+        if (targets <= limits).all():
+            break
+        has_room &= targets < limits
+        targets = np.minimum(targets, limits)
+    return targets
+
+
 def _rated(docs: DataFrame, classifier: DomainClassifier, rule: RateRule) -> Column:
     """The column `rated`, with what the classifier and the rule make of the `text` column."""
     names, shared = classifier.domains, docs.sparkSession.sparkContext.broadcast(classifier.log_probabilities)

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from nearstay.llm.domains import DomainClassifier
 from nearstay.llm.mixing import Mixture
 from nearstay.session import small_table
@@ -24,6 +25,13 @@ def classifier(spark):
     return DomainClassifier.fit(small_table(spark, labelled, "text string, topic string"), "topic")
 
 
+@pytest.fixture(scope="module")
+def with_rare_label(spark):
+    rows = [(seed, prose(seed, 100, SYLLABLES[domain]), domain) for seed, domain in PURE]
+    rows.append((400, prose(400, 30, ["zu", "qi"]), "rare"))
+    return small_table(spark, rows, "doc_id long, text string, lang string").coalesce(1)
+
+
 def as_arrays(rows):
     return (np.array([row[name] for row in rows]) for name in ("n_tokens", "posterior", "rate", "copies"))
 
@@ -55,6 +63,24 @@ def test_targets_out_of_reach_give_the_least_squares_optimum(spark, classifier):
     assert rates.max() == 1 and mixture.expected["code"] == pytest.approx(mixture.supply["code"], rel=0.02)
 
 
+def test_a_domain_that_runs_out_stays_at_the_highest_rate_and_the_others_make_up_for_it(with_rare_label):
+    mixture = Mixture.fit(with_rare_label, DomainClassifier.fit(with_rare_label, "lang"))
+    tokens, posteriors, rates, _ = as_arrays(mixture.rates(with_rare_label).orderBy("doc_id").collect())
+    assert tokens @ rates / tokens.sum() == pytest.approx(1, rel=1e-3)
+    assert rates[-1] == pytest.approx(4, rel=1e-3)
+    others = posteriors[:, [name != "rare" for name in mixture.classifier.domains]]
+    per_weight = tokens * rates @ others / np.sqrt(tokens @ others)
+    assert per_weight == pytest.approx(per_weight.mean(), rel=1e-3)
+
+
+@pytest.mark.parametrize(("languages", "least_kept"), [(["code", "news", "talk"], 0.75), (["news"], 0.93)])
+def test_one_rare_label_does_not_shrink_a_mix_without_repeats(spark, with_rare_label, languages, least_kept):
+    docs = with_rare_label.where(with_rare_label.lang.isin("rare", *languages))
+    mixed = corpus_pipeline.mix_languages(spark, docs, "").collect()
+    assert len(mixed) / docs.count() > least_kept and len(set(mixed)) == len(mixed)
+    assert {row.lang for row in set(docs.collect()) - set(mixed)} == {"news"}
+
+
 def test_empty_tables_and_wrong_weights(spark, classifier):
     docs = corpus(spark, [])
     assert Mixture.fit(docs, DomainClassifier.fit(docs, "score")).sample(docs).count() == 0
