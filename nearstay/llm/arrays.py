@@ -39,15 +39,26 @@ def by_runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[in
 
 
 def summed_counts(batches: Iterable[pa.RecordBatch], dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct packed `keys` in order, and the sums of their `counts`, taken in a batch at a time."""
-    keys, counts = np.empty(0, np.uint64), np.empty(0, dtype)
+    """The distinct packed `keys` in order, and the sums of their `counts`, taken in a batch at a time.
+
+    Batches wait until they outweigh the distinct keys so far, so small ones cause no more sorting than large ones.
+    """
+    keys, counts = [np.empty(0, np.uint64)], [np.empty(0, dtype)]
+
+    def merge() -> None:
+        keys[:], counts[:] = [np.concatenate(keys)], [np.concatenate(counts)]
+        order = np.argsort(keys[0])
+        runs = run_bounds(keys[0][order])
+        keys[0], counts[0] = keys[0][order[runs[:-1]]], row_sums(counts[0][order], runs)
+
     for batch in batches:
-        keys = np.append(keys, from_binary(batch["keys"], np.uint64)[0])
-        counts = np.append(counts, from_binary(batch["counts"], dtype)[0])
-        order = np.argsort(keys)
-        runs = run_bounds(keys[order])
-        keys, counts = keys[order[runs[:-1]]], row_sums(counts[order], runs)
-    return keys, counts
+        keys.append(from_binary(batch["keys"], np.uint64)[0])
+        counts.append(from_binary(batch["counts"], dtype)[0])
+        if sum(map(len, keys)) > 2 * len(keys[0]):
+            merge()
+    if len(keys) > 1:
+        merge()
+    return keys[0], counts[0]
 
 
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearstay.llm.arrays import bounds_of, by_blocks, from_binary, run_bounds
-from nearstay.llm.corpus import drawn, texts
+from nearstay.llm.corpus import drawn, in_small_batches, texts
 from nearstay.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf
 from nearstay.llm.secret_examples import plant
 from nearstay.llm.words import Words, split_words
@@ -102,7 +102,7 @@ class SecretScanner:
         def redacted(column: pa.Array) -> pa.Array:
             return pc.if_else(column.is_null(), column, by_blocks(column.fill_null(""), redact_block))
 
-        return docs.withColumn("text", redacted(F.col("text").cast("string")))
+        return in_small_batches(docs).withColumn("text", redacted(F.col("text").cast("string")))
 
     def spans(self, column: pa.Array) -> list[list[tuple[str, int, int]]]:
         """Inside a task: the spans of each text of a block."""

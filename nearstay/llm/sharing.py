@@ -8,7 +8,7 @@ shared. They pass through any bucket with a count of 0 and learn the total when
 their block.
 
 The bucket of a very common key still hears from every block. So a bucket streams its rows twice, first
-to count and then to reply, and never holds more than its distinct keys and one batch.
+to count and then to reply, and never holds more than twice its distinct keys and one batch.
 """
 
 from collections.abc import Callable, Iterator
@@ -64,7 +64,7 @@ def shared_entries(
 
     # The sort makes a retried task cut the same blocks as the lost one did.
     sent = rows.sortWithinPartitions("doc_id").mapInArrow(send, f"bucket long, block long, {_PACKED}")
-    replies = _in_two_sweeps(sent).mapInArrow(_count_buckets, f"block long, {_PACKED}")
+    replies = _in_two_sweeps(sent, buckets).mapInArrow(_count_buckets, f"block long, {_PACKED}")
     return replies.groupBy("block").applyInArrow(receive, schema)
 
 
@@ -81,11 +81,14 @@ def _addressed(entries: Entries, buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": used, "block": np.full(len(used), block)} | packed)
 
 
-def _in_two_sweeps(sent: DataFrame) -> DataFrame:
-    """Each bucket's rows, once with only their keys and counts and then whole. They are doubled after the shuffle."""
+def _in_two_sweeps(sent: DataFrame, buckets: int) -> DataFrame:
+    """Each bucket's rows, once with only their keys and counts and then whole. They are doubled after the shuffle.
+
+    A task sorts a single bucket. Dealt by their hashes, several would meet in one task's memory.
+    """
     for_replies = (f"if(sweep = {_REPLYING}, {name}, null) AS {name}" for name in ("doc_ids", "details"))
     return (
-        sent.repartition("bucket")
+        sent.repartitionById(buckets, sent["bucket"].cast("int"))
         .selectExpr("*", f"explode(array({_COUNTING}, {_REPLYING})) AS sweep")
         .selectExpr("bucket", "sweep", "block", "keys", "counts", *for_replies)
         .sortWithinPartitions("bucket", "sweep")

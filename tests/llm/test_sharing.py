@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nearstay.llm.sharing import BUCKET_ENTRIES, Entries, shared_entries
+from nearstay.llm.sharing import BUCKET_ENTRIES, Entries, _in_two_sweeps, shared_entries
 from nearstay.llm.words import scrambled
 
 KEYS = {
@@ -34,3 +34,10 @@ def test_totals_do_not_depend_on_how_a_bucket_is_cut_into_batches(spark, configu
     totals = Counter(key for keys in keys_of for key in keys)
     expected = [(doc_id, key, totals[key]) for doc_id, keys in enumerate(keys_of) for key in keys if totals[key] > 1]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_a_task_sorts_a_single_bucket(spark):
+    packed = (f"X'00' AS {name}" for name in ("keys", "doc_ids", "details", "counts"))
+    sent = spark.range(200).selectExpr("id % 20 AS bucket", "id DIV 20 AS block", *packed)
+    placed = set(_in_two_sweeps(sent, 20).selectExpr("bucket", "spark_partition_id() AS task").collect())
+    assert len(placed) == len({row.task for row in placed}) == 20

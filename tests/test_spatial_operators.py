@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearstay.jobs import crime_refresh
-from nearstay.operators import interpolation
+from nearstay.neighborhood.features import Neighborhoods
+from nearstay.operators import interpolation, joins, zones
 from nearstay.operators.components import connected_components
 from nearstay.operators.interpolation import fill_from_neighbors
 from nearstay.operators.nearest import nearest
@@ -106,6 +107,52 @@ def test_totals_by_group_and_with_a_radius_per_probe(probes, sites, crowded):
     assert_rows(of_one_kind.select("probe", "sites"), agreeing)
 
 
+def test_a_probe_walks_down_a_large_index_without_leaving_its_task(probes, sites, crowded, too_big_to_broadcast):
+    parts = SiteIndex(sites, {}, 2.0).matches(probes)
+    tasks = joins.union_all(part.selectExpr("probe", "spark_partition_id() AS task").checkpoint() for part in parts)
+    visits = tasks.distinct().collect()
+    assert len(parts) > 3
+    assert len(visits) == (APART <= 2).any(axis=1).sum()
+
+
+@pytest.mark.parametrize(("piece_bytes", "clusters_fit"), [(6000, True), (1000, False)])
+def test_zones_in_pieces_count_each_site_once(
+    probes, sites, crowded, too_big_to_broadcast, monkeypatch, piece_bytes, clusters_fit
+):
+    monkeypatch.setattr(zones, "ZONE_CELLS", 2)
+    monkeypatch.setattr(zones, "PIECE_BYTES", piece_bytes)
+    index = SiteIndex.of_points(sites.selectExpr("*", "site % 2 AS kind"), {"site": "sum"}, by=["kind"])
+    assert index._clusters_fit_pieces() == clusters_fit
+    expected = {}
+    for probe, site, _ in pairs_within(2):
+        expected[probe, site % 2] = expected.get((probe, site % 2), 0) + site
+    assert_rows(index.totals(probes).select("probe", "kind", "site"), [(*key, n) for key, n in expected.items()])
+
+
+@pytest.mark.parametrize("any_way", ["plain", "crowded+too_big_to_broadcast"], indirect=True)
+def test_a_place_is_searched_once_for_all_radii(probes, sites, any_way, monkeypatch):
+    searched, matches, radii_m = [], SiteIndex.matches, [2000, 30, 4000, 500]
+
+    def counted(index, places, *arguments):
+        searched.append(places.count())
+        return matches(index, places, *arguments)
+
+    monkeypatch.setattr(SiteIndex, "matches", counted)
+    described = Neighborhoods(crimes=sites, km=4).describe_at(probes, radii_m)
+    expected = [(-at, meters, 0) for at in range(1, len(INVALID_POINTS) + 1) for meters in radii_m]
+    for meters in radii_m:
+        expected += [(probe, meters, int(count)) for probe, count in enumerate((APART <= meters / 1000).sum(axis=1))]
+    assert_rows(described.select("probe", "radius_m", "num_crimes_in_neighborhood"), expected)
+    assert searched == [len(np.unique(PROBES, axis=0))]
+
+
+def test_the_groups_of_a_probe_are_totalled_in_one_task(probes, sites, too_big_to_broadcast):
+    index = SiteIndex.of_points(sites.selectExpr("*", "site % 7 AS kind", "1L AS sites"), {"sites": "sum"}, by=["kind"])
+    totals = index.totals(probes).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sum(row.sites for row in totals) == (APART <= 2).sum()
+    assert len({(row.probe, row.task) for row in totals}) == (APART <= 2).any(axis=1).sum()
+
+
 def downtown(spark, count):
     """Distinct points, spread evenly over a square of about 4 km."""
     return spark.range(count, numPartitions=4).selectExpr(
