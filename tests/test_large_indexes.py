@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from nearstay.neighborhood.features import Neighborhoods
 from nearstay.operators import site_index
 from nearstay.operators.joins import measured
 from nearstay.operators.site_index import SiteIndex
@@ -35,3 +36,18 @@ def test_a_large_index_cuts_only_its_packed_cells(spark, large_levels):
         expected[home, site % 2] = expected.get((home, site % 2), 0) + site
     totals = index.totals(points_table(spark, HOMES, "home"))
     assert_rows(totals.select("home", "period", "site"), [(*key, total) for key, total in expected.items()])
+
+
+def test_a_home_outside_packed_cells_gets_all_radii_from_the_top_level(spark, large_levels, monkeypatch):
+    parts, combine, radii_m = [], site_index.combine, [500, 1000, 2000, 4000]
+
+    def recorded(found, *arguments):
+        parts.extend(found)
+        return combine(found, *arguments)
+
+    monkeypatch.setattr(site_index, "combine", recorded)
+    around = Neighborhoods(crimes=points_table(spark, POINTS, "site"), km=4)
+    described = around.describe_at(points_table(spark, HOMES, "home").where("home >= 0"), radii_m)
+    assert [part.where("latitude > 45").count() > 0 for part in parts] == [True, False, False, False, False]
+    expected = [(home, m, int((apart <= m / 1000).sum())) for home, apart in enumerate(APART) for m in radii_m]
+    assert_rows(described.select("home", "radius_m", "num_crimes_in_neighborhood"), expected)
