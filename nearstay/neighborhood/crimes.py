@@ -26,20 +26,21 @@ def crime_mix(listings: DataFrame, crimes: DataFrame, km: float = NEIGHBORHOOD_K
     index = SiteIndex.of_points(points, {"crimes": "sum"}, km, by=["mci", "offence"])
 
     def per_group(probes: DataFrame) -> DataFrame:
-        place = ", ".join(probes.columns)
+        # A place's totals lie in one task. Groupings leave them there, while each window would shuffle them again.
         return (
             index.totals(probes)
-            .selectExpr(
-                "*",
-                f"row_number() OVER (PARTITION BY {place}, mci ORDER BY crimes DESC, offence) AS standing",
-                f"sum(crimes) OVER (PARTITION BY {place}, mci) AS crime_count",
+            .groupBy(*probes.columns, "mci")
+            .agg(F.expr("sum(crimes) AS crime_count"), F.expr("min(struct(-crimes, offence)).offence AS top_offence"))
+            .groupBy(probes.columns)
+            .agg(
+                F.expr("sum(crime_count) AS near_crimes"),
+                F.expr("collect_list(struct(mci, crime_count, top_offence)) AS kinds"),
             )
-            .where("standing = 1")
-            .selectExpr("*", f"crime_count / sum(crime_count) OVER (PARTITION BY {place}) AS crime_share")
+            .selectExpr(*probes.columns, "near_crimes", "inline(kinds)")
         )
 
     mix = per_place(listings.select("id", *POINT), per_group, how="inner")
-    return mix.selectExpr("id", "mci", "crime_count", "crime_share", "offence AS top_offence")
+    return mix.selectExpr("id", "mci", "crime_count", "crime_count / near_crimes AS crime_share", "top_offence")
 
 
 def crime_trend(

@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from nearstay.neighborhood.crimes import crime_mix
 from nearstay.neighborhood.features import Neighborhoods
-from nearstay.operators import site_index
+from nearstay.operators import radius, site_index
 from nearstay.operators.joins import measured
 from nearstay.operators.site_index import SiteIndex
 from tests.helpers import assert_rows, distances, points_table
@@ -51,3 +52,22 @@ def test_a_home_outside_packed_cells_gets_all_radii_from_the_top_level(spark, la
     assert [part.where("latitude > 45").count() > 0 for part in parts] == [True, False, False, False, False]
     expected = [(home, m, int((apart <= m / 1000).sum())) for home, apart in enumerate(APART) for m in radii_m]
     assert_rows(described.select("home", "radius_m", "num_crimes_in_neighborhood"), expected)
+
+
+def test_the_crime_mix_does_not_shuffle_the_totals_of_a_place_again(spark, too_big_to_broadcast, monkeypatch, capsys):
+    shuffles, totals = [], SiteIndex.totals
+
+    def counted(rows):
+        rows.explain()
+        shuffles.append(capsys.readouterr().out.count("Exchange hashpartitioning"))
+        return rows
+
+    monkeypatch.setattr(SiteIndex, "totals", lambda index, probes: counted(totals(index, probes)))
+    monkeypatch.setattr(radius, "measured", lambda answers: measured(counted(answers)))
+    reports = points_table(spark, TOWN[:8], "site").selectExpr(
+        "*", "if(site < 5, 'Theft', 'Assault') AS mci", "substr('bBbBaxyy', int(site) + 1, 1) AS offence"
+    )
+    mix = crime_mix(points_table(spark, TOWN[:1], "id"), reports)
+    assert_rows(mix, [(0, "Theft", 5, 5 / 8, "B"), (0, "Assault", 3, 3 / 8, "y")])
+    of_totals, of_answers = shuffles
+    assert of_answers == of_totals > 0
