@@ -5,10 +5,10 @@ import pytest
 
 from nearstay.neighborhood.crimes import crime_mix
 from nearstay.neighborhood.features import Neighborhoods
-from nearstay.operators import radius, site_index
+from nearstay.operators import joins, radius, site_index, zones
 from nearstay.operators.joins import measured
 from nearstay.operators.site_index import SiteIndex
-from tests.helpers import assert_rows, distances, points_table
+from tests.helpers import INVALID_POINTS, assert_rows, awkward_points, distances, points_table
 
 DOWNTOWN = np.random.default_rng(1).normal((43.7, -79.4), 0.004, (300, 2))
 TOWN = np.random.default_rng(2).normal((45.2, -77.1), 0.0005, (60, 2))
@@ -24,6 +24,20 @@ def large_levels(crowded, too_big_to_broadcast, monkeypatch):
     monkeypatch.setattr(site_index, "PACKED_SITES", len(TOWN))
 
 
+@pytest.fixture
+def stored_answers(large_levels, monkeypatch):
+    """Make any number of homes count as many, and gather the answers that are stored on their way to them."""
+    stored = []
+
+    def recorded(answers):
+        stored.append(measured(answers))
+        return stored[-1]
+
+    monkeypatch.setattr(site_index, "FEW_ROWS", 0, raising=False)
+    monkeypatch.setattr(radius, "measured", recorded)
+    return stored
+
+
 def test_a_large_index_cuts_only_its_packed_cells(spark, large_levels):
     points = points_table(spark, POINTS, "site").selectExpr("*", "site % 2 AS period")
     index = SiteIndex.of_points(points, {"site": "sum"}, by=["period"])
@@ -54,6 +68,49 @@ def test_a_home_outside_packed_cells_gets_all_radii_from_the_top_level(spark, la
     assert_rows(described.select("home", "radius_m", "num_crimes_in_neighborhood"), expected)
 
 
+def test_the_totals_of_a_plain_town_are_neither_stored_nor_shuffled(spark, stored_answers, capsys):
+    radii_m = [500, 1000, 2000, 4000]
+    around = Neighborhoods(crimes=points_table(spark, POINTS, "site"), km=4)
+    described = around.describe_at(points_table(spark, HOMES, "home").where("home >= 0"), radii_m)
+    expected = [(home, m, int((apart <= m / 1000).sum())) for home, apart in enumerate(APART) for m in radii_m]
+    assert_rows(described.select("home", "radius_m", "num_crimes_in_neighborhood"), expected)
+
+    (stored,) = stored_answers
+    assert_rows(stored.rows.select("latitude", "longitude"), HOMES[HOMES[:, 0] < 45].tolist())
+    described.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert not any(zones.TASK in line for line in shuffles)
+
+
+@pytest.mark.parametrize("piece_bytes", [zones.PIECE_BYTES, 2**12])
+def test_homes_in_any_zone_or_none_keep_their_copies_and_columns(spark, stored_answers, monkeypatch, piece_bytes):
+    monkeypatch.setattr(zones, "PIECE_BYTES", piece_bytes)
+    sites, radii_m = np.concatenate([awkward_points(seed=2), TOWN]), [2000, 30, 4000]
+    tower, out_of_reach = [TOWN[0]] * 80, [TOWN[0] + (0.04, 0), (10, 10)]
+    points = np.concatenate([awkward_points(seed=1), tower, out_of_reach])
+    homes = points_table(spark, points, "x").selectExpr("*", "string(null) AS zone_id")
+    businesses = points_table(spark, sites, "site").selectExpr("*", "double(nullif(site % 5, 0)) AS stars")
+    described = Neighborhoods(businesses=businesses, km=4).describe_at(homes.union(homes), radii_m)
+
+    expected = [(-at, None, m, 0, None) for at in range(1, len(INVALID_POINTS) + 1) for m in radii_m]
+    for home, apart in enumerate(distances(points, sites)):
+        for m in radii_m:
+            stars = np.flatnonzero(apart <= m / 1000) % 5
+            expected.append((home, None, m, len(stars), float(stars[stars > 0].mean()) if stars.any() else None))
+    assert_rows(described.drop("latitude", "longitude"), expected * 2)
+
+
+def test_a_lone_downtown_is_searched_on_all_cores(spark, large_levels, monkeypatch):
+    monkeypatch.setattr(joins, "LEFT_PIECE_ROWS", len(DOWNTOWN))
+    monkeypatch.setattr(zones, "FEW_PROBES", 1, raising=False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    index = SiteIndex(points_table(spark, DOWNTOWN[:8], "site"), {}, 4.0)
+    (found,) = index.matches(points_table(spark, DOWNTOWN, "home"))
+    tasks = found.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert len(tasks) == 4
+    assert sum(task["count"] for task in tasks) == (distances(DOWNTOWN, DOWNTOWN[:8]) <= 4).sum()
+
+
 def test_the_crime_mix_does_not_shuffle_the_totals_of_a_place_again(spark, too_big_to_broadcast, monkeypatch, capsys):
     shuffles, totals = [], SiteIndex.totals
 
